@@ -34,16 +34,16 @@ def control_trim(c: Column | str) -> Column:
 def lenient_date(c: Column | str) -> Column:
     """Date of a leading ``Y-M-D`` read leniently: January 1 of Y, plus M-1 months, plus D-1 days.
 
-    Trailing text is ignored; anything else gives null.
+    Trailing text is ignored; anything else gives null. One regular-expression
+    match finds the three parts, which are then split apart.
     """
-    text = _col(c)
-    matches = text.rlike(LENIENT_DATE_PATTERN)
-    y = F.regexp_extract(text, LENIENT_DATE_PATTERN, 1).cast("int")
-    m = F.regexp_extract(text, LENIENT_DATE_PATTERN, 2).cast("int")
-    d = F.regexp_extract(text, LENIENT_DATE_PATTERN, 3).cast("int")
-    start = F.make_date(F.when(matches, y).otherwise(F.lit(2000)), F.lit(1), F.lit(1))
-    value = F.date_add(F.add_months(start, m - 1), d - 1)
-    return F.when(matches, value)
+    head = F.regexp_extract(_col(c), LENIENT_DATE_PATTERN, 0)
+    parts = F.split(head, "-")
+    y = F.try_element_at(parts, F.lit(1)).cast("int")
+    m = F.try_element_at(parts, F.lit(2)).cast("int")
+    d = F.try_element_at(parts, F.lit(3)).cast("int")
+    start = F.make_date(F.coalesce(y, F.lit(2000)), F.lit(1), F.lit(1))
+    return F.when(head != "", F.date_add(F.add_months(start, m - 1), d - 1))
 
 
 def is_int32_text(c: Column | str) -> Column:

@@ -174,21 +174,29 @@ def route_month_totals(facts: DataFrame) -> DataFrame:
     )
 
 
-def seasonal_totals_single_scan(facts: DataFrame, labels: list[str], rule: str = INDEX_RULE) -> DataFrame:
-    """Monthly fare totals per class from one read of the offers and no join."""
+def classify_route_month_totals(rm: DataFrame, labels: list[str], rule: str = INDEX_RULE) -> DataFrame:
+    """Monthly fare totals per class from additive (route, month) sums.
+
+    A route's mean is its distance sum over its line count across months; the
+    bounds come from one scalar subquery over those means, and the sums are
+    rolled up to (month, class).
+    """
     k = len(labels)
     per_route = Window.partitionBy(*ROUTE_COLUMNS)
-    rm = route_month_totals(facts).withColumn(
-        AVG_DISTANCE, F.sum("distance_sum").over(per_route) / F.sum("n").over(per_route)
-    )
+    rm = rm.withColumn(AVG_DISTANCE, F.sum("distance_sum").over(per_route) / F.sum("n").over(per_route))
     lo, hi = _bounds_of(rm, AVG_DISTANCE)
     idx = class_index(F.col(AVG_DISTANCE), lo, _width(lo, hi, k), k, rule)
     classed = rm.select(F.col(FLIGHT_MONTH).alias("month"), _label(idx, labels).alias(DISTANCE_CLASS), "n", "fare_sum")
     return classed.groupBy("month", DISTANCE_CLASS).agg(
-        F.sum("fare_sum").cast(FARE_SUM_TYPE).alias("fare_sum"), F.sum("n").alias("n")
+        F.sum("fare_sum").cast(FARE_SUM_TYPE).alias("fare_sum"), F.sum("n").cast("long").alias("n")
     )
 
 
+def seasonal_totals_single_scan(facts: DataFrame, labels: list[str], rule: str = INDEX_RULE) -> DataFrame:
+    """Monthly fare totals per class from one read of the offers and no join."""
+    return classify_route_month_totals(route_month_totals(facts), labels, rule)
+
+
 def seasonal_fares_single_scan(facts: DataFrame, labels: list[str], rule: str = INDEX_RULE) -> DataFrame:
     """Job 2: the same rows as ``seasonal_fares`` from a single scan of the offers."""
     return monthly_avg_fare(seasonal_totals_single_scan(facts, labels, rule))

@@ -292,9 +292,21 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     return _rows_from_struct_array(agg, structs)
 
 
-def approx_distinct_values(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-null values of every column (HyperLogLog++, one pass)."""
-    agg = df.agg(*[F.approx_count_distinct(F.col(c), rsd).alias(f"c{i}") for i, c in enumerate(df.columns)])
+def approx_distinct_values(df: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct non-null values of every column, from mergeable HLL sketches.
+
+    Values are compared as text (a constant prefix keeps the empty string a
+    value). Each task builds one small sketch per column and only sketches are
+    shuffled; with ``lg_config_k`` 14 the relative standard error is about 0.8%.
+    """
+    agg = df.agg(
+        *[
+            F.hll_sketch_estimate(
+                F.hll_sketch_agg(F.concat(F.lit("v"), F.col(c).cast("string")), lg_config_k)
+            ).alias(f"c{i}")
+            for i, c in enumerate(df.columns)
+        ]
+    )
     structs = [
         F.struct(F.lit(c).alias("column_name"), F.col(f"c{i}").cast("long").alias("n_distinct"))
         for i, c in enumerate(df.columns)

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from farelens.operators import fares
 from farelens.operators.ingest import ingest_offer_lines
 from farelens.plans.seasonal_job import RESULT_SCHEMA, run_seasonal_job
-from farelens.session import fresh_folder, use_utc
+from farelens.session import fresh_folder, prepare_session
 from farelens.sources.tables import read_distance_labels, read_itineraries, read_offer_lines
 
 
 def _facts(spark: SparkSession, tables_dir: str, keep: list[str] | None = None) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     offers = ingest_offer_lines(read_offer_lines(spark, tables_dir), keep)
     return fares.route_facts(offers, keep)
 
@@ -95,7 +95,7 @@ def seasonal_fares_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def seasonal_fares_itineraries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The seasonal fare job over the typed offer table instead of raw lines."""
-    use_utc(spark)
+    prepare_session(spark)
     facts = fares.usable_offer_facts(read_itineraries(spark, tables_dir))
     return fares.seasonal_fares_single_scan(facts, _labels(spark, tables_dir))
 
@@ -114,7 +114,7 @@ def fare_seasonality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _run_job(spark: SparkSession, tables_dir: str, job: int) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     out = fresh_folder(spark, f"seasonal-fares-job{job}")
     run_seasonal_job(
         spark,

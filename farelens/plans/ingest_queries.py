@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from farelens.operators import ingest
 from farelens.plans.fare_queries import VALID_LINES_SQL
 from farelens.schema import LINE_KEY
-from farelens.session import fresh_folder, use_utc
+from farelens.session import fresh_folder, prepare_session
 from farelens.sources.sinks import write_table
 from farelens.sources.tables import read_offer_lines
 
 
 def ingest_offer_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bulk ingest: the typed offers of every valid line, written as a table and read back."""
-    use_utc(spark)
+    prepare_session(spark)
     out = fresh_folder(spark, "offers")
     write_table(ingest.ingest_offer_lines(read_offer_lines(spark, tables_dir), LINE_KEY), out)
     return spark.read.parquet(out)
@@ -22,7 +22,7 @@ def ingest_offer_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rejected_offer_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine of the lines the ingest drops, written to a folder and read back."""
-    use_utc(spark)
+    prepare_session(spark)
     out = fresh_folder(spark, "quarantine")
     write_table(ingest.rejected_offer_lines(read_offer_lines(spark, tables_dir)), out)
     return spark.read.parquet(out)
@@ -30,13 +30,13 @@ def rejected_offer_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def valid_line_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All landed lines and the valid ones."""
-    use_utc(spark)
+    prepare_session(spark)
     return ingest.valid_line_count(read_offer_lines(spark, tables_dir))
 
 
 def valid_line_count_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed file: landing time, lines and valid lines."""
-    use_utc(spark)
+    prepare_session(spark)
     return ingest.valid_line_count_by_file(read_offer_lines(spark, tables_dir))
 
 

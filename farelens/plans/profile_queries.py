@@ -24,12 +24,12 @@ from farelens.schema import (
     SEGMENT_NUMBER_COLUMNS,
     SEGMENT_TIME_COLUMNS,
 )
-from farelens.session import use_utc
+from farelens.session import prepare_session
 from farelens.sources.tables import read_itineraries
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return read_itineraries(spark, tables_dir)
 
 

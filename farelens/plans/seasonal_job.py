@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from farelens.operators import fares
 from farelens.operators.ingest import ingest_offer_lines
-from farelens.session import use_utc
+from farelens.session import prepare_session
 from farelens.sources.landed import scan_lines
 from farelens.sources.sinks import write_result_csv
 
@@ -55,7 +55,7 @@ def run_seasonal_job(
     rule: str = fares.INDEX_RULE,
 ) -> None:
     """Compute the seasonal fares and overwrite ``output_uri`` with one headerless CSV file."""
-    use_utc(spark)
+    prepare_session(spark)
     label_list = labels if isinstance(labels, list) else fares.class_labels(labels)
     result = seasonal_result(lines, label_list, job, rule)
     write_result_csv(result.select("month", "distance_class", "avg_fare"), output_uri)

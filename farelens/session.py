@@ -11,9 +11,23 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Times are reported in UTC; dates become UTC midnight."""
+# Bytecode size above which HotSpot never JIT-compiles a method.
+_JIT_METHOD_LIMIT = "8000"
+_SPARK_DEFAULT_METHOD_LIMIT = "65535"
+
+
+def prepare_session(spark: SparkSession) -> None:
+    """Times are reported in UTC; dates become UTC midnight.
+
+    Also keeps generated code JIT-compilable: the offer parser's projections
+    are wide, and a whole-stage method larger than HotSpot's 8000-byte limit
+    would run interpreted. Above the limit Spark generates code per operator
+    instead. A value the user has set is left alone.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    limit_key = "spark.sql.codegen.hugeMethodLimit"
+    if spark.conf.get(limit_key, _SPARK_DEFAULT_METHOD_LIMIT) == _SPARK_DEFAULT_METHOD_LIMIT:
+        spark.conf.set(limit_key, _JIT_METHOD_LIMIT)
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -1,0 +1,26 @@
+"""Structured Streaming jobs over landed offer lines.
+
+Landed lines arrive as files of (file_name, line_no, landed_at, value) rows in
+a landing folder. Every job keeps its progress in a checkpoint folder, so a
+stopped job restarts where it left off: no line is lost and none is counted
+twice. No watermark drops data: a file that lands late is processed like any
+other.
+"""
+
+from farelens.streaming.jobs import (
+    daily_landed_counts,
+    landed_lines_stream,
+    start_daily_landed_counts,
+    start_monthly_volume,
+    start_offer_ingest,
+    start_seasonal_fares,
+)
+
+__all__ = [
+    "daily_landed_counts",
+    "landed_lines_stream",
+    "start_daily_landed_counts",
+    "start_monthly_volume",
+    "start_offer_ingest",
+    "start_seasonal_fares",
+]
