@@ -34,16 +34,22 @@ def control_trim(c: Column | str) -> Column:
 def lenient_date(c: Column | str) -> Column:
     """Date of a leading ``Y-M-D`` read leniently: January 1 of Y, plus M-1 months, plus D-1 days.
 
-    Trailing text is ignored; anything else gives null. One regular-expression
-    match finds the three parts, which are then split apart.
+    Trailing text is ignored; anything else gives null. Canonical
+    ``yyyy-MM-dd`` text of a real calendar date, nearly every value, takes
+    Spark's native date cast, which gives the same date; only other text goes
+    through the pattern match and the month and day arithmetic.
     """
-    head = F.regexp_extract(_col(c), LENIENT_DATE_PATTERN, 0)
+    text = _col(c)
+    canonical = (F.length(text) == 10) & (F.substring(text, 5, 1) == "-") & (F.substring(text, 8, 1) == "-")
+    fast = F.when(canonical, text.try_cast("date"))
+    head = F.regexp_extract(text, LENIENT_DATE_PATTERN, 0)
     parts = F.split(head, "-")
     y = F.try_element_at(parts, F.lit(1)).cast("int")
     m = F.try_element_at(parts, F.lit(2)).cast("int")
     d = F.try_element_at(parts, F.lit(3)).cast("int")
     start = F.make_date(F.coalesce(y, F.lit(2000)), F.lit(1), F.lit(1))
-    return F.when(head != "", F.date_add(F.add_months(start, m - 1), d - 1))
+    slow = F.when(head != "", F.date_add(F.add_months(start, m - 1), d - 1))
+    return F.coalesce(fast, slow)
 
 
 def is_int32_text(c: Column | str) -> Column:

@@ -27,7 +27,8 @@ VALID = "is_valid"
 
 
 def _split_line(value: Column) -> Column:
-    return F.split(F.regexp_replace(value, ",+$", ""), ",")
+    """Fields of a line, cut at every comma once trailing commas are removed."""
+    return F.split(F.rtrim(value, F.lit(",")), ",")
 
 
 def _field(i: int) -> Column:
@@ -73,10 +74,22 @@ def parse_offer_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFr
     )
 
 
+def _keep_where(flagged: DataFrame, flag: Column, cols: list[str]) -> DataFrame:
+    """Rows of ``cols`` where ``flag`` holds, as a table function yielding 0 or 1 row per line.
+
+    A plain filter on the flag would be pushed below the projection that
+    splits the line, repeating the split and every conversion inside the
+    predicate; a generator is a boundary the optimizer keeps.
+    """
+    one = F.array(F.struct(*[F.col(c) for c in cols]))
+    return flagged.select(F.inline(F.when(flag, one)))
+
+
 def ingest_offer_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Typed offers of the valid lines, keyed by file_name and line_no; repeats kept."""
+    keep = LINE_KEY if keep is None else keep
     parsed = parse_offer_lines(lines, keep)
-    return parsed.filter(F.col(VALID)).drop(VALID)
+    return _keep_where(parsed, F.col(VALID), [*keep, *[name for name, _ in OFFER_FIELDS]])
 
 
 def line_validity(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -87,7 +100,8 @@ def line_validity(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
 def rejected_offer_lines(lines: DataFrame) -> DataFrame:
     """Quarantine: the lines the ingest drops, with their text unchanged."""
-    return line_validity(lines, ["file_name", "line_no", "value"]).filter(~F.col(VALID)).drop(VALID)
+    flagged = line_validity(lines, ["file_name", "line_no", "value"])
+    return _keep_where(flagged, ~F.col(VALID), ["file_name", "line_no", "value"])
 
 
 def valid_line_count(lines: DataFrame) -> DataFrame:
