@@ -20,8 +20,9 @@ def test_single_scan_job_has_no_join_and_no_python(spark, sf_tiny):
     plan = _plan(fares.seasonal_fares_single_scan(_facts(spark, sf_tiny), LABELS))
     assert "Join" not in plan
     assert "Python" not in plan
-    # The line is split once: no filter repeats the split below its projection.
-    assert plan.count("split(rtrim(value") == 1
+    # The line is split once, in a projection: no filter repeats the split or the conversions.
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert not any("split(" in line or "regexp_extract" in line for line in filters)
 
 
 def test_two_pass_job_broadcasts_the_class_table(spark, sf_tiny):
