@@ -14,9 +14,6 @@ LENIENT_DATE_PATTERN = r"^(\d{1,4})-(\d{1,4})-(\d{1,4})(?!\d)"
 # Optional sign and ASCII digits.
 INT_PATTERN = r"^[+-]?[0-9]+$"
 
-# A decimal number with optional sign, fraction and exponent (no NaN, Infinity or hex forms).
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-
 # Whole-field tokens that the profile loader reads as missing.
 NULL_TOKENS = ["NA", "N/A", "NULL", "null", "NaN", "nan", "None", "n/a"]
 
@@ -27,8 +24,14 @@ _INT_MAX = 2**31 - 1
 
 
 def control_trim(c: Column | str) -> Column:
-    """Strip characters U+0000-U+0020 from both ends; ``trim`` alone leaves tabs."""
-    return F.btrim(_col(c), F.lit(CONTROL_AND_SPACE))
+    """Strip characters U+0000-U+0020 from both ends; ``trim`` alone leaves tabs.
+
+    Most fields need no trimming, which two first- and last-character checks
+    establish more cheaply than the trim itself.
+    """
+    text = _col(c)
+    padded = (F.ascii(text) <= 32) | (F.ascii(F.substring(text, -1, 1)) <= 32)
+    return F.when(padded, F.btrim(text, F.lit(CONTROL_AND_SPACE))).otherwise(text)
 
 
 def lenient_date(c: Column | str) -> Column:
@@ -52,13 +55,24 @@ def lenient_date(c: Column | str) -> Column:
     return F.coalesce(fast, slow)
 
 
+def to_int32(c: Column | str) -> Column:
+    """An optionally signed ASCII integer that fits in 32 bits; anything else is null.
+
+    Spark's integer cast accepts exactly that form, around surrounding white
+    space, which the pattern check rules out.
+    """
+    text = _col(c)
+    return F.when(text.rlike(INT_PATTERN), text.try_cast("int"))
+
+
+def to_int32_trimmed(c: Column | str) -> Column:
+    """``to_int32`` for text already trimmed of control characters and spaces."""
+    return _col(c).try_cast("int")
+
+
 def is_int32_text(c: Column | str) -> Column:
     """True when the text is an optionally signed integer that fits in 32 bits."""
-    text = _col(c)
-    as_long = text.try_cast("long")
-    return F.coalesce(
-        text.rlike(INT_PATTERN) & as_long.between(_INT_MIN, _INT_MAX), F.lit(False)
-    )
+    return F.coalesce(to_int32(c).isNotNull(), F.lit(False))
 
 
 def strict_bool(c: Column | str) -> Column:
@@ -68,10 +82,23 @@ def strict_bool(c: Column | str) -> Column:
 
 
 def to_finite_double(c: Column | str) -> Column:
-    """Double of a finite decimal number; null for NaN, Infinity, overflow or junk."""
+    """Double of a finite decimal number (optional sign, fraction and exponent); else null.
+
+    Spark's double cast also reads NaN, Infinity, hexadecimal and ``1.5d``-style
+    text and ignores surrounding white space. A decimal number starts with a
+    sign, a digit or a point, ends with a digit or a point and has no ``x``,
+    so checking those characters and finiteness leaves exactly the decimal forms.
+    """
     text = _col(c)
-    value = F.when(text.rlike(DECIMAL_PATTERN), text).try_cast("double")
-    return F.when(F.abs(value) < F.lit(float("inf")), value)
+    value = text.try_cast("double")
+    first, last = F.ascii(text), F.ascii(F.substring(text, -1, 1))
+    decimal_form = (
+        (((first >= 48) & (first <= 57)) | first.isin(43, 45, 46))
+        & (((last >= 48) & (last <= 57)) | (last == 46))
+        & ~text.contains("x")
+        & ~text.contains("X")
+    )
+    return F.when(decimal_form & (F.abs(value) < F.lit(float("inf"))), value)
 
 
 def is_finite_decimal(c: Column | str) -> Column:

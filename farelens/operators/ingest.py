@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from farelens.functions.text import (
     control_trim,
-    is_int32_text,
     lenient_date,
     strict_bool,
     to_finite_double,
+    to_int32_trimmed,
 )
 from farelens.schema import FLIGHT_MONTH, LINE_KEY, N_OFFER_FIELDS, OFFER_FIELDS
 
@@ -39,7 +39,7 @@ def _typed(kind: str, text: Column) -> Column:
     if kind == "date":
         return lenient_date(text)
     if kind == "int":
-        return F.when(is_int32_text(text), text.try_cast("long").cast("int"))
+        return to_int32_trimmed(text)
     if kind == "boolean":
         return strict_bool(text)
     if kind == "double":

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelens.functions.text import INT_PATTERN, null_tokens_to_null, strict_bool, to_finite_double
+from farelens.functions.text import null_tokens_to_null, strict_bool, to_finite_double, to_int32
 from farelens.schema import LINE_KEY, OFFER_FIELDS
 
 _RAW_SCHEMA = ", ".join(f"`{name}` STRING" for name, _ in OFFER_FIELDS)
@@ -32,7 +32,7 @@ def _convert(kind: str, text: Column) -> Column:
     if kind == "date":
         return F.try_to_date(text, CALENDAR_DATE_FORMAT)
     if kind == "int":
-        return F.when(text.rlike(INT_PATTERN), text).try_cast("int")
+        return to_int32(text)
     if kind == "boolean":
         return strict_bool(text)
     if kind == "double":

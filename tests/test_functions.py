@@ -30,8 +30,8 @@ def test_lenient_dates_roll_over_and_ignore_trailing_text(spark):
 
 
 def test_integer_text_is_signed_ascii_and_fits_32_bits(spark):
-    got = _one(spark, is_int32_text, ["7", "+5", "-3", "7.0", "x", "", "2147483647", "2147483648", " 7"])
-    assert got == [True, True, True, False, False, False, True, False, False]
+    got = _one(spark, is_int32_text, ["7", "+5", "-3", "7.0", "x", "", "2147483647", "2147483648", " 7", "1e3", "0007"])
+    assert got == [True, True, True, False, False, False, True, False, False, False, True]
 
 
 def test_flags_are_true_or_false_in_any_case(spark):
@@ -39,8 +39,10 @@ def test_flags_are_true_or_false_in_any_case(spark):
 
 
 def test_doubles_are_finite_decimal_numbers(spark):
-    got = _one(spark, to_finite_double, ["190", "1.5", ".5", "-2e3", "NaN", "Infinity", "1e999", "0x10", "1.5d", ""])
-    assert got == [190.0, 1.5, 0.5, -2000.0, None, None, None, None, None, None]
+    got = _one(spark, to_finite_double, ["190", "1.5", ".5", "-2e3", "NaN", "Infinity", "1e999", "0x10", "1.5d", "",
+                                         "5.", "+.5e-3", "0x1p3", "1 2", " 2", "-Infinity", ".", "1e", "1.5D"])
+    assert got == [190.0, 1.5, 0.5, -2000.0, None, None, None, None, None, None,
+                   5.0, 0.0005, None, None, None, None, None, None, None]
 
 
 def test_iso_durations_to_seconds(spark):
