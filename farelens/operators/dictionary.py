@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelens.operators.profile import unpivot_values
+from farelens.session import enable_checkpoints
 
 
 def category_dictionary(df: DataFrame, cols: list[str], checkpoint: bool = True) -> DataFrame:
@@ -31,6 +32,7 @@ def category_dictionary(df: DataFrame, cols: list[str], checkpoint: bool = True)
     )
     # Partition ids and positions are fixed by writing the sorted values once.
     if checkpoint:
+        enable_checkpoints(df.sparkSession)
         ranged = ranged.checkpoint(eager=True)
     per_part = ranged.groupBy("_part", "column_name").agg(
         F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n")

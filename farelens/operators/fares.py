@@ -18,11 +18,11 @@ Two plans give the same rows:
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelens.operators.joins import join_small_side
+from farelens.session import enable_checkpoints
 from farelens.schema import DISTANCE, FARE, FLIGHT_MONTH, ROUTE_COLUMNS
 
 AVG_DISTANCE = "avg_distance"
@@ -181,13 +181,14 @@ def classify_route_month_totals(rm: DataFrame, labels: list[str], rule: str = IN
     A route's mean is its distance sum over its line count across months; the
     bounds come from one scalar subquery over those means, and the sums are
     rolled up to (month, class). The (route, month) sums, at most twelve rows
-    per route, are kept in memory so that the bounds and the roll-up share
-    one read of the input.
+    per route, are checkpointed to the shared folder, so the bounds and the
+    roll-up share one read of the input and later stages never recompute it.
     """
     k = len(labels)
     per_route = Window.partitionBy(*ROUTE_COLUMNS)
     rm = rm.withColumn(AVG_DISTANCE, F.sum("distance_sum").over(per_route) / F.sum("n").over(per_route))
-    rm = rm.persist(StorageLevel.MEMORY_AND_DISK)
+    enable_checkpoints(rm.sparkSession)
+    rm = rm.checkpoint(eager=True)
     lo, hi = _bounds_of(rm, AVG_DISTANCE)
     idx = class_index(F.col(AVG_DISTANCE), lo, _width(lo, hi, k), k, rule)
     classed = rm.select(F.col(FLIGHT_MONTH).alias("month"), _label(idx, labels).alias(DISTANCE_CLASS), "n", "fare_sum")

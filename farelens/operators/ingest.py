@@ -79,10 +79,12 @@ def _keep_where(flagged: DataFrame, flag: Column, cols: list[str]) -> DataFrame:
 
     A plain filter on the flag would be pushed below the projection that
     splits the line, repeating the split and every conversion inside the
-    predicate; a generator is a boundary the optimizer keeps.
+    predicate; a generator is a boundary the optimizer keeps. The generator
+    only emits a marker, so columns nobody reads downstream are pruned and
+    never computed.
     """
-    one = F.array(F.struct(*[F.col(c) for c in cols]))
-    return flagged.select(F.inline(F.when(flag, one)))
+    marker = F.explode(F.when(flag, F.array(F.lit(True))))
+    return flagged.select(*cols, marker.alias("_kept")).drop("_kept")
 
 
 def ingest_offer_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelens.session import enable_checkpoints
+
 # Largest dimension side, in rows, that is ever shipped whole to every task.
 DEFAULT_MAX_BROADCAST_ROWS = 200_000
 
@@ -18,12 +20,13 @@ def join_small_side(
 ) -> DataFrame:
     """Join ``big`` with a side that is usually small, broadcasting it only when it is.
 
-    The small side is cached and counted first. Within ``max_broadcast_rows``
-    it is broadcast, so ``big`` is joined where it lies and never shuffled;
-    beyond that, a regular shuffle join runs, with adaptive execution left to
-    split skewed keys.
+    The small side is checkpointed to the shared folder and counted first.
+    Within ``max_broadcast_rows`` it is broadcast, so ``big`` is joined where
+    it lies and never shuffled; beyond that, a regular shuffle join runs, with
+    adaptive execution left to split skewed keys.
     """
-    small = small.cache()
+    enable_checkpoints(small.sparkSession)
+    small = small.checkpoint(eager=True)
     n = small.count()
     side = F.broadcast(small) if n <= max_broadcast_rows else small
     return big.join(side, on, how)

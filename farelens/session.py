@@ -51,6 +51,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return folder
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Points ``DataFrame.checkpoint`` at the shared checkpoint folder."""
+    root = checkpoint_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+
+
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
