@@ -15,12 +15,17 @@ from farelens.operators import fares
 from farelens.operators.ingest import ingest_offer_lines
 from farelens.plans.seasonal_job import RESULT_SCHEMA, run_seasonal_job
 from farelens.session import fresh_folder, prepare_session
-from farelens.sources.tables import read_distance_labels, read_itineraries, read_offer_lines
+from farelens.sources.tables import (
+    read_distance_labels,
+    read_itineraries,
+    read_offer_lines,
+    spread_small_input,
+)
 
 
 def _facts(spark: SparkSession, tables_dir: str, keep: list[str] | None = None) -> DataFrame:
     prepare_session(spark)
-    offers = ingest_offer_lines(read_offer_lines(spark, tables_dir), keep)
+    offers = ingest_offer_lines(spread_small_input(read_offer_lines(spark, tables_dir)), keep)
     return fares.route_facts(offers, keep)
 
 
@@ -119,7 +124,7 @@ def _run_job(spark: SparkSession, tables_dir: str, job: int) -> DataFrame:
     run_seasonal_job(
         spark,
         job=job,
-        lines=read_offer_lines(spark, tables_dir),
+        lines=spread_small_input(read_offer_lines(spark, tables_dir)),
         labels=read_distance_labels(spark, tables_dir),
         output_uri=out,
     )

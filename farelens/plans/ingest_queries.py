@@ -9,14 +9,14 @@ from farelens.plans.fare_queries import VALID_LINES_SQL
 from farelens.schema import LINE_KEY
 from farelens.session import fresh_folder, prepare_session
 from farelens.sources.sinks import write_table
-from farelens.sources.tables import read_offer_lines
+from farelens.sources.tables import read_offer_lines, spread_small_input
 
 
 def ingest_offer_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bulk ingest: the typed offers of every valid line, written as a table and read back."""
     prepare_session(spark)
     out = fresh_folder(spark, "offers")
-    write_table(ingest.ingest_offer_lines(read_offer_lines(spark, tables_dir), LINE_KEY), out)
+    write_table(ingest.ingest_offer_lines(spread_small_input(read_offer_lines(spark, tables_dir)), LINE_KEY), out)
     return spark.read.parquet(out)
 
 
@@ -24,20 +24,20 @@ def rejected_offer_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine of the lines the ingest drops, written to a folder and read back."""
     prepare_session(spark)
     out = fresh_folder(spark, "quarantine")
-    write_table(ingest.rejected_offer_lines(read_offer_lines(spark, tables_dir)), out)
+    write_table(ingest.rejected_offer_lines(spread_small_input(read_offer_lines(spark, tables_dir))), out)
     return spark.read.parquet(out)
 
 
 def valid_line_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All landed lines and the valid ones."""
     prepare_session(spark)
-    return ingest.valid_line_count(read_offer_lines(spark, tables_dir))
+    return ingest.valid_line_count(spread_small_input(read_offer_lines(spark, tables_dir)))
 
 
 def valid_line_count_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed file: landing time, lines and valid lines."""
     prepare_session(spark)
-    return ingest.valid_line_count_by_file(read_offer_lines(spark, tables_dir))
+    return ingest.valid_line_count_by_file(spread_small_input(read_offer_lines(spark, tables_dir)))
 
 
 # Reference SQL (DuckDB) for the queries above.

@@ -10,7 +10,7 @@ from farelens.schema import OFFER_COLUMNS
 from farelens.session import fresh_folder, prepare_session
 from farelens.sources.csv_table import load_itinerary_csv as _load_itinerary_csv
 from farelens.sources.sinks import write_table
-from farelens.sources.tables import read_offer_lines, table_path
+from farelens.sources.tables import read_offer_lines, spread_small_input, table_path
 
 # The extracts the jobs were timed on, as fractions of all offers.
 SAMPLE_FRACTIONS = (0.02, 0.16, 0.33)
@@ -20,7 +20,7 @@ SAMPLE_SEED = 42
 def load_itinerary_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landed lines loaded as the nullable offer table, quote-aware."""
     prepare_session(spark)
-    return _load_itinerary_csv(read_offer_lines(spark, tables_dir))
+    return _load_itinerary_csv(spread_small_input(read_offer_lines(spark, tables_dir)))
 
 
 def write_samples(

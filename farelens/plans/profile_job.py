@@ -19,7 +19,7 @@ from farelens.operators import prepare, profile, segments
 from farelens.schema import AIRPORT_COLUMNS, CORRELATION_COLUMNS, FLAG_COLUMNS, MAX_LEGS
 from farelens.session import fresh_folder, prepare_session
 from farelens.sources.sinks import write_table
-from farelens.sources.tables import read_itineraries
+from farelens.sources.tables import read_itineraries, spread_small_input
 
 REPORT_COLUMNS = ["section", "column_name", "item", "value"]
 
@@ -93,7 +93,7 @@ def profile_report(raw: DataFrame, wide: DataFrame) -> DataFrame:
 def itinerary_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The exploration run over the folder's offer table."""
     prepare_session(spark)
-    raw = read_itineraries(spark, tables_dir)
+    raw = spread_small_input(read_itineraries(spark, tables_dir))
     work = fresh_folder(spark, "profile")
     write_table(prepare.prepare_itineraries(raw, MAX_LEGS), f"{work}/wide")
     return profile_report(raw, spark.read.parquet(f"{work}/wide"))

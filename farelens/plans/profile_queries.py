@@ -25,7 +25,7 @@ from farelens.schema import (
     SEGMENT_TIME_COLUMNS,
 )
 from farelens.session import prepare_session
-from farelens.sources.tables import read_itineraries
+from farelens.sources.tables import read_itineraries, spread_small_input
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _wide(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return prepare.prepare_itineraries(_raw(spark, tables_dir), MAX_LEGS)
+    return prepare.prepare_itineraries(spread_small_input(_raw(spark, tables_dir)), MAX_LEGS)
 
 
 def numeric_wide_columns(wide: DataFrame) -> list[str]:
