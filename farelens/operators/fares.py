@@ -47,6 +47,10 @@ def class_labels(labels: DataFrame) -> list[str]:
     return [r["label"] for r in rows]
 
 
+# Offer fields the fare job reads.
+FACT_FIELDS = [*ROUTE_COLUMNS, DISTANCE, "flightDate", FARE]
+
+
 def route_facts(offers: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """The five fields the fare job uses: route, distance, flight month and total fare."""
     keep = keep or []
@@ -130,7 +134,14 @@ def classify_routes(routes: DataFrame, labels: list[str], rule: str = INDEX_RULE
 
 
 def route_distance_classes(facts: DataFrame, labels: list[str], rule: str = INDEX_RULE) -> DataFrame:
-    return classify_routes(route_avg_distance(facts), labels, rule)
+    """Route means and classes from one read of the offers.
+
+    The route means, one row per route, are checkpointed to the shared folder
+    so the bounds and the classification read them instead of the offers.
+    """
+    enable_checkpoints(facts.sparkSession)
+    routes = route_avg_distance(facts).checkpoint(eager=True)
+    return classify_routes(routes, labels, rule)
 
 
 def attach_distance_class(facts: DataFrame, classes: DataFrame) -> DataFrame:

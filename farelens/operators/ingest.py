@@ -77,21 +77,27 @@ def parse_offer_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFr
 def _keep_where(flagged: DataFrame, flag: Column, cols: list[str]) -> DataFrame:
     """Rows of ``cols`` where ``flag`` holds, as a table function yielding 0 or 1 row per line.
 
-    A plain filter on the flag would be pushed below the projection that
-    splits the line, repeating the split and every conversion inside the
-    predicate; a generator is a boundary the optimizer keeps. The generator
-    only emits a marker, so columns nobody reads downstream are pruned and
-    never computed.
+    The kept values are the generator's own output, so no later filter (one
+    written by a user, or one the optimizer infers for a join) can be pushed
+    below it into the projection that splits the line, which would repeat the
+    split and the conversions inside the predicate.
     """
-    marker = F.explode(F.when(flag, F.array(F.lit(True))))
-    return flagged.select(*cols, marker.alias("_kept")).drop("_kept")
+    one = F.array(F.struct(*[F.col(c) for c in cols]))
+    return flagged.select(F.inline(F.when(flag, one)))
 
 
-def ingest_offer_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Typed offers of the valid lines, keyed by file_name and line_no; repeats kept."""
+def ingest_offer_lines(
+    lines: DataFrame, keep: list[str] | None = None, fields: list[str] | None = None
+) -> DataFrame:
+    """Typed offers of the valid lines, keyed by file_name and line_no; repeats kept.
+
+    ``fields`` limits the offer fields returned (all 27 by default); validation
+    always checks every field, but only returned fields are converted for output.
+    """
     keep = LINE_KEY if keep is None else keep
+    fields = [name for name, _ in OFFER_FIELDS] if fields is None else fields
     parsed = parse_offer_lines(lines, keep)
-    return _keep_where(parsed, F.col(VALID), [*keep, *[name for name, _ in OFFER_FIELDS]])
+    return _keep_where(parsed, F.col(VALID), [*keep, *fields])
 
 
 def line_validity(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -25,7 +25,7 @@ from farelens.sources.tables import (
 
 def _facts(spark: SparkSession, tables_dir: str, keep: list[str] | None = None) -> DataFrame:
     prepare_session(spark)
-    offers = ingest_offer_lines(spread_small_input(read_offer_lines(spark, tables_dir)), keep)
+    offers = ingest_offer_lines(spread_small_input(read_offer_lines(spark, tables_dir)), keep, fares.FACT_FIELDS)
     return fares.route_facts(offers, keep)
 
 

@@ -38,7 +38,7 @@ DEFAULT_LABELS = ["short", "medium", "long"]
 
 def seasonal_result(lines: DataFrame, labels: list[str], job: int, rule: str = fares.INDEX_RULE) -> DataFrame:
     """The (month, distance_class, avg_fare) rows of job 1 or job 2 over landed lines."""
-    facts = fares.route_facts(ingest_offer_lines(lines, []))
+    facts = fares.route_facts(ingest_offer_lines(lines, [], fares.FACT_FIELDS))
     if job == 1:
         return fares.seasonal_fares(facts, labels, rule)
     if job == 2:

@@ -73,7 +73,7 @@ def start_monthly_volume(
     The counts live in the state store (one row per month); each batch
     overwrites the published table with the complete, current counts.
     """
-    months = ingest_offer_lines(lines, []).select(year_month("flightDate").alias("year_month"))
+    months = ingest_offer_lines(lines, [], ["flightDate"]).select(year_month("flightDate").alias("year_month"))
     counts = months.groupBy("year_month").agg(F.count(F.lit(1)).alias("n"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -103,7 +103,7 @@ def start_seasonal_fares(
     route classes are recomputed from those sums, because a new route can move
     the bounds, and the published result is replaced.
     """
-    facts = fares.route_facts(ingest_offer_lines(lines, []))
+    facts = fares.route_facts(ingest_offer_lines(lines, [], fares.FACT_FIELDS))
     sums = fares.route_month_totals(facts)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
