@@ -13,7 +13,7 @@ def _plan(df) -> str:
 
 
 def _facts(spark, sf):
-    return fares.route_facts(ingest_offer_lines(read_offer_lines(spark, sf), []))
+    return fares.route_facts(ingest_offer_lines(read_offer_lines(spark, sf), [], fares.FACT_FIELDS))
 
 
 def test_single_scan_job_has_no_join_and_no_python(spark, sf_tiny):
@@ -29,6 +29,9 @@ def test_two_pass_job_broadcasts_the_class_table(spark, sf_tiny):
     plan = _plan(fares.seasonal_fares(_facts(spark, sf_tiny), LABELS))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     assert "Python" not in plan
+    # Null checks inferred for the join stay above the parsing generator.
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert not any("split(" in line or "element_at" in line for line in filters)
 
 
 def test_profile_plans_stay_in_the_jvm(spark, sf_tiny):
