@@ -131,6 +131,6 @@ def valid_line_count_by_file(lines: DataFrame) -> DataFrame:
     )
 
 
-def with_flight_month(offers: DataFrame) -> DataFrame:
-    """Adds the calendar month (1-12) of the flight date; the year is discarded."""
-    return offers.withColumn(FLIGHT_MONTH, F.month("flightDate"))
+def extract_months(offers: DataFrame) -> DataFrame:
+    """Adds searchMonth and flightMonth, the calendar months (1-12) of the two dates; years are discarded."""
+    return offers.withColumn("searchMonth", F.month("searchDate")).withColumn(FLIGHT_MONTH, F.month("flightDate"))

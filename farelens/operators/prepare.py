@@ -96,6 +96,12 @@ def wide_columns_of(wide: DataFrame, kind: str) -> list[str]:
     return names
 
 
+def select_by_type(df: DataFrame, kind: str) -> DataFrame:
+    """Keeps the columns of one kind: ``numeric`` (durations included, booleans not), ``string``,
+    ``boolean`` or ``timestamp``."""
+    return df.select(*wide_columns_of(df, kind))
+
+
 def exclude_columns(df: DataFrame, names: list[str] = (), pattern: str | None = None) -> DataFrame:
     """Drops columns by name or by an unanchored regular expression; the rest come back sorted."""
     import re

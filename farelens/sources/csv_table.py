@@ -9,8 +9,9 @@ line. Line 1 of each file is its header and is skipped, as are blank lines.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from farelens.functions.text import null_tokens_to_null, strict_bool, to_finite_double, to_int32
 from farelens.schema import LINE_KEY, OFFER_FIELDS
@@ -48,3 +49,25 @@ def load_itinerary_csv(lines: DataFrame) -> DataFrame:
         *LINE_KEY,
         *[_convert(kind, null_tokens_to_null(F.col(f"_r.{name}"))).alias(name) for name, kind in OFFER_FIELDS],
     )
+
+
+def read_itinerary_csv(spark: SparkSession, uri: str) -> DataFrame:
+    """The nullable 27-column offer table from headered CSV files, by Spark's CSV reader.
+
+    The same rules as ``load_itinerary_csv`` apply to each value (missing-value
+    tokens, typed conversion to null on failure); the reader skips each file's
+    header line and blank lines, and splits the files across the cluster.
+    """
+    raw_schema = T.StructType([T.StructField(name, T.StringType(), True) for name, _ in OFFER_FIELDS])
+    raw = (
+        spark.read.schema(raw_schema)
+        .option("header", "true")
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("mode", "PERMISSIVE")
+        .option("nullValue", "")
+        .csv(uri)
+    )
+    return raw.select(
+        *[_convert(kind, null_tokens_to_null(F.col(name))).alias(name) for name, kind in OFFER_FIELDS]
+    )

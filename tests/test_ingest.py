@@ -96,3 +96,10 @@ def test_ingest_and_quarantine_cover_every_line_once(spark):
 def test_empty_input_counts_zero(spark):
     empty = _lines(spark, []).filter(F.lit(False))
     assert valid_line_count(empty).first().asDict() == {"n_lines": 0, "n_valid": 0}
+
+
+def test_months_drop_the_year(spark):
+    from farelens.operators.ingest import extract_months
+
+    rows = extract_months(ingest_offer_lines(_lines(spark, [with_field(2, "2022-13-01")]))).first()
+    assert (rows.searchMonth, rows.flightMonth) == (4, 1)

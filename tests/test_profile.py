@@ -157,3 +157,12 @@ def test_itinerary_legs_long_form(spark):
     missing = [r for r in legs if r.leg == 2 and r.distance is None]
     assert missing and missing[0].equipment == "x"
     assert not any(isinstance(r.distance, float) and math.isnan(r.distance) for r in legs)
+
+
+def test_select_by_type_and_exclusion(spark):
+    wide = prepare.prepare_itineraries(_offers(spark, [offer_row()]))
+    numeric = prepare.select_by_type(wide, "numeric").columns
+    assert "travelDuration" in numeric and "isNonStop" not in numeric and "searchDate" not in numeric
+    kept = prepare.exclude_columns(wide, ["legId"], pattern="_[2-5]$").columns
+    assert kept == sorted(kept) and "legId" not in kept and "segmentsDistance_2" not in kept
+    assert "segmentsDistance_1" in kept

@@ -89,3 +89,17 @@ def test_sample_edges(spark, sf_tiny, fraction):
     src = spark.read.parquet(table_path(sf_tiny, "itineraries"))
     k = sampling.sample_rows(src, fraction, 1, sampling.file_position_key()).count()
     assert k == (0 if fraction == 0.0 else src.count())
+
+
+def test_csv_files_load_like_the_landed_lines(spark, tmp_dir):
+    from farelens.sources.csv_table import read_itinerary_csv
+
+    folder = os.path.join(tmp_dir, "csv")
+    os.makedirs(folder)
+    quoted = with_field(5, '"KX,1"')
+    with open(os.path.join(folder, "a.csv"), "w") as fh:
+        fh.write("\n".join([HEADER_LINE, VALID_LINE, "", quoted, with_field(13, "x")]) + "\n")
+    rows = read_itinerary_csv(spark, folder).collect()
+    assert len(rows) == 3
+    assert sorted(r.fareBasisCode for r in rows) == ["KX,1", "X1", "X1"]
+    assert sorted((r.seatsRemaining is None) for r in rows) == [False, False, True]
