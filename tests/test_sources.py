@@ -33,24 +33,60 @@ def test_line_numbers_are_exact_across_splits(spark, tmp_dir):
         assert expected[k][r.line_no - 1] == r.value
 
 
+_TOKENS = {"", "NA", "N/A", "NULL", "null", "NaN", "nan", "None", "n/a"}
+
+
 def _csv_reference(value):
     """Brute-force reading of one CSV line with Python's csv module."""
     fields = next(csv.reader(io.StringIO(value)))
     return fields + [None] * (27 - len(fields))
 
 
-def test_quote_aware_load_matches_pythons_csv_reader(spark, sf_small):
+def _convert_reference(kind, v):
+    """The loader's value rules written out in plain Python."""
+    import datetime as dt
+    import math
+    import re
+
+    if v is None or v in _TOKENS:
+        return None
+    if kind == "date":
+        m = re.fullmatch(r"(\d{4})-(\d{1,2})-(\d{1,2})", v)
+        if not m:
+            return None
+        try:
+            return dt.date(int(m[1]), int(m[2]), int(m[3]))
+        except ValueError:
+            return None
+    if kind == "int":
+        if not re.fullmatch(r"[+-]?[0-9]+", v):
+            return None
+        x = int(v)
+        return x if -(2**31) <= x < 2**31 else None
+    if kind == "boolean":
+        return {"true": True, "false": False}.get(v.lower())
+    if kind == "double":
+        if not re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", v):
+            return None
+        x = float(v)
+        return x if math.isfinite(x) else None
+    return v
+
+
+def test_quote_aware_load_matches_a_brute_force_reading(spark, sf_small):
+    from farelens.schema import OFFER_FIELDS
+
     lines = read_offer_lines(spark, sf_small)
     got = {(r.file_name, r.line_no): r for r in load_itinerary_csv(lines).collect()}
-    tokens = {"", "NA", "N/A", "NULL", "null", "NaN", "nan", "None", "n/a"}
     checked = 0
-    for line in lines.filter((F.col("line_no") != 1) & (F.col("value") != "")).collect():
+    for line in lines.collect():
+        if line.line_no == 1 or line.value == "":
+            assert (line.file_name, line.line_no) not in got
+            continue
         want = _csv_reference(line.value)
         row = got[(line.file_name, line.line_no)]
-        for i, name in enumerate(["legId", "startingAirport", "fareBasisCode", "segmentsEquipmentDescription"]):
-            idx = {"legId": 0, "startingAirport": 3, "fareBasisCode": 5, "segmentsEquipmentDescription": 23}[name]
-            w = want[idx]
-            assert row[name] == (None if w is None or w in tokens else w), (line.value, name)
+        for i, (name, kind) in enumerate(OFFER_FIELDS):
+            assert row[name] == _convert_reference(kind, want[i]), (line.value, name)
         checked += 1
     assert checked == len(got)
 
