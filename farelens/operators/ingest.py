@@ -10,6 +10,8 @@ complete offers.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,12 +68,14 @@ def parse_offer_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFr
     """
     keep = LINE_KEY if keep is None else keep
     staged = lines.select(*keep, _split_line(F.col("value")).alias(_FIELDS))
+    return staged.select(*keep, *_typed_projection())
+
+
+@lru_cache(maxsize=1)
+def _typed_projection() -> tuple[Column, ...]:
+    """The 27 typed fields and the validity flag, built once: they depend on nothing but the layout."""
     typed = {name: _typed(kind, _field(i)) for i, (name, kind) in enumerate(OFFER_FIELDS)}
-    return staged.select(
-        *keep,
-        *[typed[name].alias(name) for name, _ in OFFER_FIELDS],
-        _validity(typed).alias(VALID),
-    )
+    return (*[typed[name].alias(name) for name, _ in OFFER_FIELDS], _validity(typed).alias(VALID))
 
 
 def _keep_where(flagged: DataFrame, flag: Column, cols: list[str]) -> DataFrame:

@@ -9,6 +9,8 @@ becomes whole seconds. With five positions the table has 65 columns.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,6 +68,12 @@ def prepare_itineraries(df: DataFrame, width: int | dict[str, int] | None = MAX_
         widths = {c: width for c in SEGMENT_COLUMNS}
     else:
         widths = width
+    return df.select(*_wide_projection(tuple(widths[c] for c in SEGMENT_COLUMNS)))
+
+
+@lru_cache(maxsize=16)
+def _wide_projection(widths: tuple[int, ...]) -> tuple[Column, ...]:
+    """The wide table's column expressions; they depend only on the widths, so they are built once."""
     scalars = [c for c in OFFER_COLUMNS if c not in REDUNDANT_COLUMNS and c not in SEGMENT_COLUMNS]
     out: list[Column] = []
     for c in scalars:
@@ -75,9 +83,9 @@ def prepare_itineraries(df: DataFrame, width: int | dict[str, int] | None = MAX_
             out.append(iso_duration_seconds(c).alias(c))
         else:
             out.append(F.col(c))
-    for c in SEGMENT_COLUMNS:
-        out.extend(widened_columns(c, widths[c]))
-    return df.select(*out)
+    for c, width in zip(SEGMENT_COLUMNS, widths):
+        out.extend(widened_columns(c, width))
+    return tuple(out)
 
 
 def wide_columns_of(wide: DataFrame, kind: str) -> list[str]:

@@ -9,6 +9,8 @@ then turned into one row per column, so a 65-column table costs one pass, not
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,16 +27,19 @@ def _rows_from_struct_array(agg_row: DataFrame, structs: list[Column]) -> DataFr
     return agg_row.select(F.inline(F.array(*structs)))
 
 
-def _is_missing(df: DataFrame, c: str) -> Column:
-    t = df.schema[c].dataType.simpleString()
+def _kinds(df: DataFrame, cols: list[str]) -> tuple[tuple[str, str], ...]:
+    """(name, type name) of each column: the key the expression builders are cached by."""
+    return tuple((c, df.schema[c].dataType.simpleString()) for c in cols)
+
+
+def _is_missing(c: str, t: str) -> Column:
     if t in ("double", "float"):
         return F.col(c).isNull() | F.isnan(F.col(c))
     return F.col(c).isNull()
 
 
-def _present(df: DataFrame, c: str) -> Column:
+def _present(c: str, t: str) -> Column:
     """The column's value, with NaN read as missing."""
-    t = df.schema[c].dataType.simpleString()
     if t in ("double", "float"):
         return F.when(~F.isnan(F.col(c)), F.col(c))
     return F.col(c)
@@ -57,17 +62,23 @@ def table_shape(raw: DataFrame, wide: DataFrame) -> DataFrame:
 
 def column_info(df: DataFrame) -> DataFrame:
     """Position, name, lower-case type name and non-null count of every column."""
-    counts = df.agg(*[F.count(F.col(c)).alias(f"c{i}") for i, c in enumerate(df.columns)])
-    structs = [
+    aggs, structs = _column_info_exprs(_kinds(df, df.columns))
+    return _rows_from_struct_array(df.agg(*aggs), list(structs))
+
+
+@lru_cache(maxsize=64)
+def _column_info_exprs(kinds):
+    aggs = tuple(F.count(F.col(c)).alias(f"c{i}") for i, (c, _) in enumerate(kinds))
+    structs = tuple(
         F.struct(
             F.lit(i).alias("position"),
-            F.lit(f.name).alias("column_name"),
-            F.lit(f.dataType.simpleString()).alias("data_type"),
+            F.lit(c).alias("column_name"),
+            F.lit(t).alias("data_type"),
             F.col(f"c{i}").alias("n_non_null"),
         )
-        for i, f in enumerate(df.schema.fields)
-    ]
-    return _rows_from_struct_array(counts, structs)
+        for i, (c, t) in enumerate(kinds)
+    )
+    return aggs, structs
 
 
 def duplicate_count(df: DataFrame) -> DataFrame:
@@ -82,12 +93,17 @@ def duplicate_count(df: DataFrame) -> DataFrame:
 
 def null_counts(df: DataFrame) -> DataFrame:
     """Missing values per column: null, or NaN for doubles."""
-    counts = df.agg(*[F.count_if(_is_missing(df, c)).alias(f"c{i}") for i, c in enumerate(df.columns)])
-    structs = [
-        F.struct(F.lit(c).alias("column_name"), F.col(f"c{i}").alias("n_null"))
-        for i, c in enumerate(df.columns)
-    ]
-    return _rows_from_struct_array(counts, structs)
+    aggs, structs = _null_count_exprs(_kinds(df, df.columns))
+    return _rows_from_struct_array(df.agg(*aggs), list(structs))
+
+
+@lru_cache(maxsize=64)
+def _null_count_exprs(kinds):
+    aggs = tuple(F.count_if(_is_missing(c, t)).alias(f"c{i}") for i, (c, t) in enumerate(kinds))
+    structs = tuple(
+        F.struct(F.lit(c).alias("column_name"), F.col(f"c{i}").alias("n_null")) for i, (c, _) in enumerate(kinds)
+    )
+    return aggs, structs
 
 
 def describe_columns(df: DataFrame, cols: list[str], exact: bool = True) -> DataFrame:
@@ -98,9 +114,15 @@ def describe_columns(df: DataFrame, cols: list[str], exact: bool = True) -> Data
     days. ``exact=False`` uses ``percentile_approx`` (rank error <= n / 10000)
     for columns with unbounded distinct values.
     """
+    aggs, structs = _describe_exprs(_kinds(df, cols), exact)
+    return _rows_from_struct_array(df.agg(*aggs), list(structs))
+
+
+@lru_cache(maxsize=64)
+def _describe_exprs(kinds, exact: bool):
     aggs = []
-    for i, c in enumerate(cols):
-        v = _present(df, c).cast("double")
+    for i, (c, t) in enumerate(kinds):
+        v = _present(c, t).cast("double")
         q = F.percentile(v, QUANTILES) if exact else F.percentile_approx(v, QUANTILES, APPROX_ACCURACY)
         aggs += [
             F.count(v).alias(f"n{i}"),
@@ -110,7 +132,6 @@ def describe_columns(df: DataFrame, cols: list[str], exact: bool = True) -> Data
             q.alias(f"q{i}"),
             F.max(v).alias(f"max{i}"),
         ]
-    agg = df.agg(*aggs)
     structs = [
         F.struct(
             F.lit(c).alias("column_name"),
@@ -123,19 +144,22 @@ def describe_columns(df: DataFrame, cols: list[str], exact: bool = True) -> Data
             F.col(f"q{i}")[2].cast("double").alias("p75"),
             F.col(f"max{i}").alias("max"),
         )
-        for i, c in enumerate(cols)
+        for i, (c, _) in enumerate(kinds)
     ]
-    return _rows_from_struct_array(agg, structs)
+    return tuple(aggs), tuple(structs)
 
 
 def numeric_value(df: DataFrame, c: str) -> Column:
     """A column as a double for binning: timestamps as epoch seconds, NaN as missing."""
-    t = df.schema[c].dataType.simpleString()
+    return _numeric_value(c, df.schema[c].dataType.simpleString())
+
+
+def _numeric_value(c: str, t: str) -> Column:
     if t.startswith("timestamp"):
         return F.unix_micros(F.col(c)) / F.lit(1_000_000.0)
     if t == "date":
         return F.unix_date(F.col(c)).cast("double") * F.lit(86400.0)
-    return _present(df, c).cast("double")
+    return _present(c, t).cast("double")
 
 
 def unpivot_values(df: DataFrame, cols: list[str], value_of=None) -> DataFrame:
@@ -269,7 +293,14 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     is exactly symmetric. A pair with fewer than two complete rows or a
     constant column on them gives null; a defined diagonal entry is 1.
     """
-    vals = {c: _present(df, c).cast("double") for c in cols}
+    aggs, structs = _correlation_exprs(_kinds(df, cols))
+    return _rows_from_struct_array(df.agg(*aggs), list(structs))
+
+
+@lru_cache(maxsize=16)
+def _correlation_exprs(kinds):
+    cols = [c for c, _ in kinds]
+    vals = {c: _present(c, t).cast("double") for c, t in kinds}
     aggs, pairs = [], []
     for i, a in enumerate(cols):
         for j in range(i, len(cols)):
@@ -283,13 +314,12 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
                 r = F.when((sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
             aggs.append(r.alias(f"r{i}_{j}"))
             pairs.append((i, j))
-    agg = df.agg(*aggs)
     structs = []
     for i, j in pairs:
         structs.append(F.struct(F.lit(cols[i]).alias("column_a"), F.lit(cols[j]).alias("column_b"), F.col(f"r{i}_{j}").alias("r")))
         if i != j:
             structs.append(F.struct(F.lit(cols[j]).alias("column_a"), F.lit(cols[i]).alias("column_b"), F.col(f"r{i}_{j}").alias("r")))
-    return _rows_from_struct_array(agg, structs)
+    return tuple(aggs), tuple(structs)
 
 
 def approx_distinct_values(df: DataFrame, lg_config_k: int = 14) -> DataFrame:
