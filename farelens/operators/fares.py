@@ -144,10 +144,14 @@ def route_distance_classes(facts: DataFrame, labels: list[str], rule: str = INDE
     return classify_routes(routes, labels, rule)
 
 
-def attach_distance_class(facts: DataFrame, classes: DataFrame) -> DataFrame:
-    """Every offer with its route's class; each offer matches exactly one route."""
+def attach_distance_class(facts: DataFrame, classes: DataFrame, materialize: bool = True) -> DataFrame:
+    """Every offer with its route's class; each offer matches exactly one route.
+
+    Classes from ``route_distance_classes`` are read from checkpointed route
+    means and need no second checkpoint (``materialize=False``).
+    """
     side = classes.select(*ROUTE_COLUMNS, DISTANCE_CLASS)
-    return join_small_side(facts, side, ROUTE_COLUMNS)
+    return join_small_side(facts, side, ROUTE_COLUMNS, materialize=materialize)
 
 
 def fare_cents(c: Column | str = FARE) -> Column:
@@ -174,7 +178,7 @@ def monthly_avg_fare(totals: DataFrame) -> DataFrame:
 def seasonal_fares(facts: DataFrame, labels: list[str], rule: str = INDEX_RULE) -> DataFrame:
     """Job 1: classify routes, attach each offer's class, average fares per month and class."""
     classes = route_distance_classes(facts, labels, rule)
-    return monthly_avg_fare(monthly_fare_totals(attach_distance_class(facts, classes)))
+    return monthly_avg_fare(monthly_fare_totals(attach_distance_class(facts, classes, materialize=False)))
 
 
 def route_month_totals(facts: DataFrame) -> DataFrame:

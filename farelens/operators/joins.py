@@ -17,16 +17,20 @@ def join_small_side(
     on: list[str],
     how: str = "inner",
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    materialize: bool = True,
 ) -> DataFrame:
     """Join ``big`` with a side that is usually small, broadcasting it only when it is.
 
-    The small side is checkpointed to the shared folder and counted first.
-    Within ``max_broadcast_rows`` it is broadcast, so ``big`` is joined where
-    it lies and never shuffled; beyond that, a regular shuffle join runs, with
-    adaptive execution left to split skewed keys.
+    The small side is counted first; with ``materialize`` it is checkpointed to
+    the shared folder before, so counting and joining read it once (pass False
+    when it is already cheap to recompute). Within ``max_broadcast_rows`` it is
+    broadcast, so ``big`` is joined where it lies and never shuffled; beyond
+    that, a regular shuffle join runs, with adaptive execution left to split
+    skewed keys.
     """
-    enable_checkpoints(small.sparkSession)
-    small = small.checkpoint(eager=True)
+    if materialize:
+        enable_checkpoints(small.sparkSession)
+        small = small.checkpoint(eager=True)
     n = small.count()
     side = F.broadcast(small) if n <= max_broadcast_rows else small
     return big.join(side, on, how)

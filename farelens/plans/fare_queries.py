@@ -70,7 +70,7 @@ def classified_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = _labels(spark, tables_dir)
     facts = _facts(spark, tables_dir, ["file_name", "line_no"])
     classes = fares.route_distance_classes(facts.drop("file_name", "line_no"), labels)
-    return fares.attach_distance_class(facts, classes).select(
+    return fares.attach_distance_class(facts, classes, materialize=False).select(
         "file_name", "line_no", "startingAirport", "destinationAirport",
         "totalTravelDistance", "flightMonth", "totalFare", "distance_class",
     )
