@@ -190,14 +190,13 @@ def route_month_totals(facts: DataFrame) -> DataFrame:
     )
 
 
-def classify_route_month_totals(rm: DataFrame, labels: list[str], rule: str = INDEX_RULE) -> DataFrame:
-    """Monthly fare totals per class from additive (route, month) sums.
+def classify_route_months(rm: DataFrame, labels: list[str], rule: str = INDEX_RULE) -> DataFrame:
+    """Additive (route, month) sums with each route's mean distance and class.
 
-    A route's mean is its distance sum over its line count across months; the
-    bounds come from one scalar subquery over those means, and the sums are
-    rolled up to (month, class). The (route, month) sums, at most twelve rows
-    per route, are checkpointed to the shared folder, so the bounds and the
-    roll-up share one read of the input and later stages never recompute it.
+    A route's mean is its distance sum over its line count across months. The
+    rows, at most twelve per route, are checkpointed to the shared folder, so
+    the bounds (one scalar subquery over the means) and every later use share
+    one read of the input.
     """
     k = len(labels)
     per_route = Window.partitionBy(*ROUTE_COLUMNS)
@@ -206,12 +205,31 @@ def classify_route_month_totals(rm: DataFrame, labels: list[str], rule: str = IN
     rm = rm.checkpoint(eager=True)
     lo, hi = _bounds_of(rm, AVG_DISTANCE)
     idx = class_index(F.col(AVG_DISTANCE), lo, _width(lo, hi, k), k, rule)
-    classed = rm.select(F.col(FLIGHT_MONTH).alias("month"), _label(idx, labels).alias(DISTANCE_CLASS), "n", "fare_sum")
+    return rm.withColumn(DISTANCE_CLASS, _label(idx, labels))
+
+
+def classify_route_month_totals(rm: DataFrame, labels: list[str], rule: str = INDEX_RULE) -> DataFrame:
+    """Monthly fare totals per class from additive (route, month) sums, rolled up to (month, class)."""
+    classed = classify_route_months(rm, labels, rule).select(
+        F.col(FLIGHT_MONTH).alias("month"), DISTANCE_CLASS, "n", "fare_sum"
+    )
     return classed.groupBy("month", DISTANCE_CLASS).agg(
         F.sum("fare_sum").cast(FARE_SUM_TYPE).alias("fare_sum"), F.sum("n").cast("long").alias("n")
     )
 
 
+def route_monthly_fares(facts: DataFrame, labels: list[str], rule: str = INDEX_RULE) -> DataFrame:
+    """Per route and flight month: its class, offer count and average fare (cents summed exactly)."""
+    classed = classify_route_months(route_month_totals(facts), labels, rule)
+    return classed.select(
+        *ROUTE_COLUMNS,
+        F.col(FLIGHT_MONTH).alias("month"),
+        DISTANCE_CLASS,
+        F.col("n").cast("long").alias("n"),
+        (F.col("fare_sum").cast("double") / F.col("n")).alias("avg_fare"),
+    )
+
+
 def seasonal_totals_single_scan(facts: DataFrame, labels: list[str], rule: str = INDEX_RULE) -> DataFrame:
     """Monthly fare totals per class from one read of the offers and no join."""
     return classify_route_month_totals(route_month_totals(facts), labels, rule)

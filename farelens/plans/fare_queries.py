@@ -105,6 +105,11 @@ def seasonal_fares_itineraries(spark: SparkSession, tables_dir: str) -> DataFram
     return fares.seasonal_fares_single_scan(facts, _labels(spark, tables_dir))
 
 
+def route_monthly_fares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drill-down behind the seasonal curves: each route's class, offers and average fare per month."""
+    return fares.route_monthly_fares(_facts(spark, tables_dir), _labels(spark, tables_dir))
+
+
 def fare_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Months by class of the seasonal average fares."""
     labels = _labels(spark, tables_dir)
@@ -256,6 +261,13 @@ GROUP BY f.flightMonth, l.label"""
 SEASONAL_FARES_SQL = _seasonal_sql("idx")
 SEASONAL_FARES_THRESHOLD_SQL = _seasonal_sql("idx_threshold")
 
+ROUTE_MONTHLY_FARES_SQL = f"""WITH {VALID_LINES_SQL}, {_ROUTE_CLASSES_SQL}
+SELECT f.startingAirport, f.destinationAirport, f.flightMonth AS month, l.label AS distance_class,
+       count(*) AS n, CAST(sum({_CENTS}) AS DOUBLE) / count(*) AS avg_fare
+FROM facts f JOIN classes c USING (startingAirport, destinationAirport)
+JOIN distance_labels l ON l.ordinal = c.idx
+GROUP BY f.startingAirport, f.destinationAirport, f.flightMonth, l.label"""
+
 FARE_MATRIX_SQL = f"""WITH result AS ({SEASONAL_FARES_SQL})
 SELECT month,
        max(avg_fare) FILTER (WHERE distance_class = 'short') AS short,

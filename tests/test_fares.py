@@ -139,3 +139,15 @@ def test_job_writes_one_headerless_csv_and_overwrites(spark, tmp_dir):
     assert len(text) == 6 and not text[0].startswith("month")
     back = _result(spark.read.schema(RESULT_SCHEMA).csv(out))
     assert back == pytest.approx(EXPECTED)
+
+
+def test_route_monthly_fares_add_up_to_the_seasonal_result(spark):
+    facts = _facts(spark, CASE)
+    per_route = fares.route_monthly_fares(facts, LABELS).collect()
+    assert {(r.startingAirport, r.month): r.distance_class for r in per_route}[("JFK", 4)] == "long"
+    totals = {}
+    for r in per_route:
+        s, n = totals.get((r.month, r.distance_class), (0.0, 0))
+        totals[(r.month, r.distance_class)] = (s + r.avg_fare * r.n, n + r.n)
+    for k, (s, n) in totals.items():
+        assert s / n == pytest.approx(EXPECTED[k])

@@ -30,6 +30,7 @@ CASES = [
     (FQ.seasonal_fares_itineraries, FQ.SEASONAL_FARES_ITINERARIES_SQL),
     (FQ.fare_matrix, FQ.FARE_MATRIX_SQL),
     (FQ.fare_seasonality, FQ.FARE_SEASONALITY_SQL),
+    (FQ.route_monthly_fares, FQ.ROUTE_MONTHLY_FARES_SQL),
     (PQ.prepare_itineraries, PQ.WIDE_SQL),
     (PQ.table_shape, PQ.TABLE_SHAPE_SQL),
     (PQ.column_info, PQ.COLUMN_INFO_SQL),
