@@ -59,7 +59,7 @@ def route_facts(offers: DataFrame, keep: list[str] | None = None) -> DataFrame:
     )
 
 
-def usable_offer_facts(itineraries: DataFrame) -> DataFrame:
+def usable_offer_facts(itineraries: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Route facts of typed offers that have every field the fare job needs.
 
     Codes are taken as stored; distance and fare must be finite.
@@ -72,7 +72,8 @@ def usable_offer_facts(itineraries: DataFrame) -> DataFrame:
             & F.col("flightDate").isNotNull()
             & (F.abs(F.col(DISTANCE)) < finite)
             & (F.abs(F.col(FARE)) < finite)
-        )
+        ),
+        keep,
     )
 
 
@@ -261,3 +262,28 @@ def fare_seasonality(result: DataFrame) -> DataFrame:
 def preview_routes(classes: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` classified routes in origin, then destination order."""
     return classes.orderBy(*ROUTE_COLUMNS).limit(n)
+
+
+def lead_time_fares(itineraries: DataFrame, labels: list[str], rule: str = INDEX_RULE) -> DataFrame:
+    """Average fare by booking lead time (days from search to flight) and route distance class.
+
+    Uses the typed offers that have both dates and every field the fare job
+    needs. Routes are classed by their mean distance over those offers; the
+    additive (route, lead) sums are classified and rolled up like the monthly
+    ones, so only aggregated rows are shuffled.
+    """
+    usable = usable_offer_facts(itineraries.filter(F.col("searchDate").isNotNull()).withColumn(
+        "lead_days", F.datediff("flightDate", "searchDate")
+    ), keep=["lead_days"])
+    sums = usable.groupBy(*ROUTE_COLUMNS, "lead_days").agg(
+        F.sum(DISTANCE).alias("distance_sum"),
+        F.count(F.lit(1)).alias("n"),
+        F.sum(fare_cents().cast(_RUNNING_SUM_TYPE)).alias("fare_sum"),
+    )
+    classed = classify_route_months(sums, labels, rule)
+    totals = classed.groupBy("lead_days", DISTANCE_CLASS).agg(
+        F.sum("fare_sum").alias("fare_sum"), F.sum("n").cast("long").alias("n")
+    )
+    return totals.select(
+        "lead_days", DISTANCE_CLASS, "n", (F.col("fare_sum").cast("double") / F.col("n")).alias("avg_fare")
+    )

@@ -110,6 +110,12 @@ def route_monthly_fares(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fares.route_monthly_fares(_facts(spark, tables_dir), _labels(spark, tables_dir))
 
 
+def lead_time_fares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average fare by booking lead time in days and route distance class, over the typed offers."""
+    prepare_session(spark)
+    return fares.lead_time_fares(read_itineraries(spark, tables_dir), _labels(spark, tables_dir))
+
+
 def fare_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Months by class of the seasonal average fares."""
     labels = _labels(spark, tables_dir)
@@ -309,3 +315,31 @@ FROM facts f JOIN classes c USING (startingAirport, destinationAirport)
 JOIN distance_labels l ON l.ordinal = c.idx
 GROUP BY f.flightMonth, l.label
 """
+
+LEAD_TIME_FARES_SQL = """
+WITH facts AS (
+  SELECT startingAirport, destinationAirport, totalTravelDistance, totalFare,
+         date_diff('day', searchDate, flightDate) AS lead_days
+  FROM itineraries
+  WHERE startingAirport IS NOT NULL AND destinationAirport IS NOT NULL AND flightDate IS NOT NULL
+    AND searchDate IS NOT NULL AND isfinite(totalTravelDistance) AND isfinite(totalFare)
+),
+routes AS (
+  SELECT startingAirport, destinationAirport, sum(totalTravelDistance) / count(*) AS avg_distance
+  FROM facts GROUP BY startingAirport, destinationAirport
+),
+bounds AS (
+  SELECT min(avg_distance) AS lo, (max(avg_distance) - min(avg_distance)) / 3.0 AS width FROM routes
+),
+classes AS (
+  SELECT r.startingAirport, r.destinationAirport,
+         CASE WHEN b.width = 0 THEN 0
+              ELSE CAST(least(floor((r.avg_distance - b.lo) / b.width), 2) AS INTEGER) END AS idx
+  FROM routes r, bounds b
+)
+SELECT CAST(f.lead_days AS INTEGER) AS lead_days, l.label AS distance_class, count(*) AS n,
+       CAST(sum(CAST(CAST(f.totalFare AS VARCHAR) AS DECIMAL(18,2))) AS DOUBLE) / count(*) AS avg_fare
+FROM facts f JOIN classes c USING (startingAirport, destinationAirport)
+JOIN distance_labels l ON l.ordinal = c.idx
+GROUP BY f.lead_days, l.label
+"""
