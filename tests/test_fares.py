@@ -151,3 +151,21 @@ def test_route_monthly_fares_add_up_to_the_seasonal_result(spark):
         totals[(r.month, r.distance_class)] = (s + r.avg_fare * r.n, n + r.n)
     for k, (s, n) in totals.items():
         assert s / n == pytest.approx(EXPECTED[k])
+
+
+def test_command_line_job_reads_landed_text_and_writes_one_csv(spark, tmp_dir):
+    from farelens.plans.seasonal_job import main
+
+    landing = os.path.join(tmp_dir, "landing")
+    os.makedirs(landing)
+    from rows import HEADER_LINE
+
+    half = len(CASE) // 2
+    for k, part in enumerate((CASE[:half], CASE[half:])):
+        with open(os.path.join(landing, f"itineraries_{k:03d}.csv"), "w") as fh:
+            fh.write("\n".join([HEADER_LINE] + [_line(*c) for c in part]) + "\n")
+    out = os.path.join(tmp_dir, "out")
+    for job in ("1", "2"):
+        assert main([job, landing, out]) == 0
+        assert _result(spark.read.schema(RESULT_SCHEMA).csv(out)) == pytest.approx(EXPECTED)
+    assert len(glob.glob(os.path.join(out, "part-*"))) == 1
