@@ -29,7 +29,8 @@ def _facts(spark: SparkSession, tables_dir: str, keep: list[str] | None = None)
     return fares.route_facts(offers, keep)
 
 
-def _labels(spark: SparkSession, tables_dir: str) -> list[str]:
+def label_list(spark: SparkSession, tables_dir: str) -> list[str]:
+    """The distance-class labels of the folder's label table, in ordinal order."""
     return fares.class_labels(read_distance_labels(spark, tables_dir))
 
 
@@ -50,13 +51,13 @@ def distance_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def route_distance_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Route means classed by the truncated band index."""
-    return fares.route_distance_classes(_facts(spark, tables_dir), _labels(spark, tables_dir))
+    return fares.route_distance_classes(_facts(spark, tables_dir), label_list(spark, tables_dir))
 
 
 def route_distance_classes_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Route means classed by strict less-than thresholds."""
     return fares.route_distance_classes(
-        _facts(spark, tables_dir), _labels(spark, tables_dir), fares.THRESHOLD_RULE
+        _facts(spark, tables_dir), label_list(spark, tables_dir), fares.THRESHOLD_RULE
     )
 
 
@@ -67,7 +68,7 @@ def preview_classified_routes(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def classified_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every valid line's route facts with its route's distance class."""
-    labels = _labels(spark, tables_dir)
+    labels = label_list(spark, tables_dir)
     facts = _facts(spark, tables_dir, ["file_name", "line_no"])
     classes = fares.route_distance_classes(facts.drop("file_name", "line_no"), labels)
     return fares.attach_distance_class(facts, classes, materialize=False).select(
@@ -78,7 +79,7 @@ def classified_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_fare_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact cent sums and line counts per flight month and distance class."""
-    return fares.seasonal_totals_single_scan(_facts(spark, tables_dir), _labels(spark, tables_dir))
+    return fares.seasonal_totals_single_scan(_facts(spark, tables_dir), label_list(spark, tables_dir))
 
 
 def seasonal_fares(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,7 +95,7 @@ def seasonal_fares_single_scan(spark: SparkSession, tables_dir: str) -> DataFram
 def seasonal_fares_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The seasonal fare job with routes classed by strict thresholds."""
     return fares.seasonal_fares_single_scan(
-        _facts(spark, tables_dir), _labels(spark, tables_dir), fares.THRESHOLD_RULE
+        _facts(spark, tables_dir), label_list(spark, tables_dir), fares.THRESHOLD_RULE
     )
 
 
@@ -102,30 +103,30 @@ def seasonal_fares_itineraries(spark: SparkSession, tables_dir: str) -> DataFram
     """The seasonal fare job over the typed offer table instead of raw lines."""
     prepare_session(spark)
     facts = fares.usable_offer_facts(read_itineraries(spark, tables_dir))
-    return fares.seasonal_fares_single_scan(facts, _labels(spark, tables_dir))
+    return fares.seasonal_fares_single_scan(facts, label_list(spark, tables_dir))
 
 
 def route_monthly_fares(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drill-down behind the seasonal curves: each route's class, offers and average fare per month."""
-    return fares.route_monthly_fares(_facts(spark, tables_dir), _labels(spark, tables_dir))
+    return fares.route_monthly_fares(_facts(spark, tables_dir), label_list(spark, tables_dir))
 
 
 def lead_time_fares(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Average fare by booking lead time in days and route distance class, over the typed offers."""
     prepare_session(spark)
-    return fares.lead_time_fares(read_itineraries(spark, tables_dir), _labels(spark, tables_dir))
+    return fares.lead_time_fares(read_itineraries(spark, tables_dir), label_list(spark, tables_dir))
 
 
 def fare_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Months by class of the seasonal average fares."""
-    labels = _labels(spark, tables_dir)
+    labels = label_list(spark, tables_dir)
     result = fares.seasonal_fares_single_scan(_facts(spark, tables_dir), labels)
     return fares.fare_matrix(result, labels)
 
 
 def fare_seasonality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per class: mean monthly fare, dearest and cheapest month, and spread."""
-    result = fares.seasonal_fares_single_scan(_facts(spark, tables_dir), _labels(spark, tables_dir))
+    result = fares.seasonal_fares_single_scan(_facts(spark, tables_dir), label_list(spark, tables_dir))
     return fares.fare_seasonality(result)
 
 

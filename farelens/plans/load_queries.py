@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farelens.operators import fares, sampling
-from farelens.plans.fare_queries import _labels
+from farelens.plans.fare_queries import label_list
 from farelens.schema import OFFER_COLUMNS
 from farelens.session import fresh_folder, prepare_session
 from farelens.sources.csv_table import load_itinerary_csv as _load_itinerary_csv
@@ -54,4 +54,4 @@ def seasonal_fares_on_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     src = spark.read.parquet(table_path(tables_dir, "itineraries"))
     picked = sampling.sample_rows(src, SAMPLE_FRACTIONS[0], SAMPLE_SEED, sampling.file_position_key())
     facts = fares.usable_offer_facts(picked.select(*OFFER_COLUMNS))
-    return fares.seasonal_fares_single_scan(facts, _labels(spark, tables_dir))
+    return fares.seasonal_fares_single_scan(facts, label_list(spark, tables_dir))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelens.plans.fare_queries import VALID_LINES_SQL, _labels
+from farelens.plans.fare_queries import VALID_LINES_SQL, label_list
 from farelens.session import fresh_folder, prepare_session
 from farelens.sources.tables import table_path
 from farelens.streaming import jobs
@@ -37,7 +37,7 @@ def streaming_monthly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def streaming_seasonal_fares(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seasonal fare averages as last published by the streaming job."""
-    labels = _labels(spark, tables_dir)
+    labels = label_list(spark, tables_dir)
     out, ckpt = fresh_folder(spark, "seasonal-fares-stream"), fresh_folder(spark, "seasonal-fares-checkpoint")
     jobs.start_seasonal_fares(_landed(spark, tables_dir), labels, out, ckpt).awaitTermination()
     return spark.read.parquet(out)
