@@ -68,4 +68,5 @@ def add_from_text(
                 out = pa.RecordBatch.from_arrays([*(part.column(i) for i in positions), *values], out_names)
                 yield out if keep is None else out.filter(keep(values))
 
-    return df.mapInArrow(run, schema)
+    # Columns are taken by place, since a name may hold dots.
+    return df.toDF(*(f"c{i}" for i in range(len(df.columns)))).mapInArrow(run, schema)
