@@ -103,6 +103,32 @@ def _fit_linear(matrix: np.ndarray, labels: np.ndarray, steps: int = 400, penalt
     return weights
 
 
+def _telling_features(rows: DataFrame) -> np.ndarray:
+    """Hashes of the features most typical of toxic texts, the most telling first."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, "text"):
+                owner, found, _ = _present(part.column(0))
+                toxic = part.column(1).to_numpy()[owner] > 0.5
+                hashes, place = np.unique(found, return_inverse=True)
+                counts = [np.bincount(place[chosen], minlength=len(hashes)) for chosen in (toxic, ~toxic)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(hashes.astype(np.int64)), *(pa.array(c) for c in counts)], ["feature", "toxic", "clean"]
+                )
+
+    totals = rows.agg(F.sum((F.col("label") > 0.5).cast("long")).alias("t"), F.count("label").alias("n")).first()
+    n_toxic, n_clean = totals.t or 0, totals.n - (totals.t or 0)
+    counted = rows.mapInArrow(count, "feature long, toxic long, clean long").groupBy("feature")
+    lift = F.log((F.col("toxic") + 0.5) / (n_toxic + 1)) - F.log((F.col("clean") + 0.5) / (n_clean + 1))
+    best = (
+        counted.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+        .select("feature", (lift * F.sqrt("toxic")).alias("strength"))
+        .where("strength > 0").orderBy(F.desc("strength"), "feature").limit(_FEATURES)
+    )
+    return np.array([r.feature for r in best.collect()], np.uint32)
+
+
 def learn_toxicity(
     labelled: DataFrame,
     text: str = "text",
@@ -121,38 +147,28 @@ def learn_toxicity(
     share = min(1.0, max_texts / max(1, rows.count()))
     rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)))
 
-    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    lexical = np.unique((hash_words(pa.array(list(lexicon), pa.string())).hashes >> np.uint64(32)).astype(np.uint32))
+    telling = _telling_features(rows)
+    features = np.unique(np.concatenate([lexical, telling]))
+    voters = np.isin(features, np.concatenate([lexical, telling[:_VOTERS]]))
+
+    def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text"):
-                owner, found, n = _present(part.column(0))
+                owner, found, n = _present(part.column(0), features)
                 cuts = np.searchsorted(owner, np.arange(n + 1))
                 lists = [found[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays([part.column(1), pa.array(lists, pa.binary())], ["label", "found"])
 
-    sample = rows.mapInArrow(features, "label double, found binary").toPandas()
-    lexical = np.unique((hash_words(pa.array(list(lexicon), pa.string())).hashes >> np.uint64(32)).astype(np.uint32))
+    sample = rows.mapInArrow(votes, "label double, found binary").toPandas()
     if sample.empty:
         return ToxicityModel(lexical, np.full(len(lexical), 3.0, np.float32), -3.0)
     labels = (sample["label"].to_numpy() > 0.5).astype(np.float64)
-    lists = [np.frombuffer(x, np.uint32) for x in sample["found"]]
-    owner = np.repeat(np.arange(len(lists)), [len(x) for x in lists])
-    known, column = np.unique(np.concatenate(lists), return_inverse=True)
-    toxic = np.bincount(column, weights=labels[owner], minlength=len(known))
-    clean = np.bincount(column, minlength=len(known)) - toxic
-    n_toxic, n_clean = max(labels.sum(), 1), max(len(labels) - labels.sum(), 1)
-    lift = np.log((toxic + 0.5) / (n_toxic + 1)) - np.log((clean + 0.5) / (n_clean + 1))
-    strength = lift * np.sqrt(np.where(lift > 0, toxic, clean))
-    strength[np.isin(known, lexical)] += 1e6
-    chosen = np.argsort(-strength, kind="stable")[:_FEATURES]
-    chosen = np.sort(chosen[strength[chosen] > 0])
-    place = np.full(len(known), -1)
-    place[chosen] = np.arange(len(chosen))
-    matrix = np.zeros((len(lists), len(chosen)), np.float32)
-    hit = place[column] >= 0
-    matrix[owner[hit], place[column[hit]]] = 1
-    voters = np.argsort(-strength[chosen], kind="stable")[:_VOTERS]
+    matrix = np.zeros((len(sample), len(features)), np.float32)
+    for row, found in enumerate(sample["found"]):
+        matrix[row, np.frombuffer(found, np.uint32)] = 1
     weights = _fit_linear(matrix, posterior_labels(matrix[:, voters], labels))
-    return ToxicityModel(known[chosen], weights[:-1], float(weights[-1]))
+    return ToxicityModel(features, weights[:-1], float(weights[-1]))
 
 
 def score_toxicity(
