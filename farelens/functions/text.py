@@ -12,7 +12,7 @@ CONTROL_AND_SPACE = "".join(chr(code) for code in range(0x21))
 LENIENT_DATE_PATTERN = r"^(\d{1,4})-(\d{1,4})-(\d{1,4})(?!\d)"
 
 # Optional sign and ASCII digits.
-INT_PATTERN = r"^[+-]?[0-9]+$"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
 
 # Whole-field tokens that the profile loader reads as missing.
 NULL_TOKENS = ["NA", "N/A", "NULL", "null", "NaN", "nan", "None", "n/a"]
@@ -66,8 +66,12 @@ def to_int32(c: Column | str) -> Column:
 
 
 def to_int32_trimmed(c: Column | str) -> Column:
-    """``to_int32`` for text already trimmed of control characters and spaces."""
-    return _col(c).try_cast("int")
+    """``to_int32`` for text already trimmed of control characters and spaces.
+
+    The cast would also ignore a DEL character, the one control character beyond those.
+    """
+    text = _col(c)
+    return F.when(~text.contains("\x7f"), text.try_cast("int"))
 
 
 def is_int32_text(c: Column | str) -> Column:

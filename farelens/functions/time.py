@@ -6,15 +6,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ISO-8601 duration: P, optional days, then optional T with hours, minutes, seconds in order.
-ISO_DURATION_PATTERN = r"^P(?=.*[0-9])(?:([0-9]+)D)?(?:T(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+)S)?)?$"
+ISO_DURATION_PATTERN = r"^P(?=.*[0-9])(?:([0-9]+)D)?(?:T(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+)S)?)?\z"
+
+
+# ISO-8601 local time with its offset.
+ISO_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})\z"
 
 
 def iso_to_utc(c: Column | str) -> Column:
     """ISO local time with an offset (``2022-04-17T12:57:00.000-04:00``) as a UTC instant.
 
-    Text that does not read as a time gives null.
+    Date, time and offset must all be there; any other text gives null.
     """
-    return _col(c).try_cast("timestamp")
+    text = _col(c)
+    return F.when(text.rlike(ISO_TIME_PATTERN), text.try_cast("timestamp"))
 
 
 def iso_duration_seconds(c: Column | str) -> Column:

@@ -21,15 +21,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelens.operators.joins import join_small_side
-from farelens.session import enable_checkpoints
+from farelens.session import settled
 from farelens.schema import DISTANCE, FARE, FLIGHT_MONTH, ROUTE_COLUMNS
 
 AVG_DISTANCE = "avg_distance"
 DISTANCE_CLASS = "distance_class"
 FARE_SUM_TYPE = "decimal(18,2)"
-# Wider running type for the cent sums; narrowed to FARE_SUM_TYPE on output.
-_RUNNING_SUM_TYPE = "decimal(28,2)"
+# Type of one fare in cents: any fare a line can hold, and sums of many. Reports narrow sums to FARE_SUM_TYPE.
+_CENTS_TYPE = "decimal(28,2)"
+# Distances are summed exactly too, so that no mean depends on the order of the rows.
+_MILES_TYPE = "decimal(28,6)"
 # A label table is small by construction; refuse anything that is not.
 MAX_LABELS = 1000
 
@@ -77,10 +78,14 @@ def usable_offer_facts(itineraries: DataFrame, keep: list[str] | None = None) ->
     )
 
 
+def _miles_sum() -> Column:
+    return F.sum(F.col(DISTANCE).try_cast(_MILES_TYPE))
+
+
 def route_avg_distance(facts: DataFrame) -> DataFrame:
     """Mean distance of every directed route, each offer weighing once."""
     return facts.groupBy(*ROUTE_COLUMNS).agg(
-        (F.sum(DISTANCE) / F.count(F.lit(1))).alias(AVG_DISTANCE)
+        (_miles_sum().cast("double") / F.count(F.lit(1))).alias(AVG_DISTANCE)
     )
 
 
@@ -137,34 +142,31 @@ def classify_routes(routes: DataFrame, labels: list[str], rule: str = INDEX_RULE
 def route_distance_classes(facts: DataFrame, labels: list[str], rule: str = INDEX_RULE) -> DataFrame:
     """Route means and classes from one read of the offers.
 
-    The route means, one row per route, are checkpointed to the shared folder
-    so the bounds and the classification read them instead of the offers.
+    The route means, one row per route, are written to the shared folder, so
+    the bounds and the classification read them instead of the offers, and Spark
+    knows their size when they are joined.
     """
-    enable_checkpoints(facts.sparkSession)
-    routes = route_avg_distance(facts).checkpoint(eager=True)
-    return classify_routes(routes, labels, rule)
+    return classify_routes(settled(route_avg_distance(facts), "route-means"), labels, rule)
 
 
-def attach_distance_class(facts: DataFrame, classes: DataFrame, materialize: bool = True) -> DataFrame:
+def attach_distance_class(facts: DataFrame, classes: DataFrame) -> DataFrame:
     """Every offer with its route's class; each offer matches exactly one route.
 
-    Classes from ``route_distance_classes`` are read from checkpointed route
-    means and need no second checkpoint (``materialize=False``).
+    Spark broadcasts the classes if their size allows it and shuffles otherwise.
     """
-    side = classes.select(*ROUTE_COLUMNS, DISTANCE_CLASS)
-    return join_small_side(facts, side, ROUTE_COLUMNS, materialize=materialize)
+    return facts.join(classes.select(*ROUTE_COLUMNS, DISTANCE_CLASS), ROUTE_COLUMNS)
 
 
 def fare_cents(c: Column | str = FARE) -> Column:
     """The fare rounded half-up to cents, as an exact decimal."""
     col = F.col(c) if isinstance(c, str) else c
-    return col.cast(FARE_SUM_TYPE)
+    return col.try_cast(_CENTS_TYPE)
 
 
 def monthly_fare_totals(classified: DataFrame) -> DataFrame:
     """Exact cent sum and offer count per flight month and distance class."""
     return classified.groupBy(F.col(FLIGHT_MONTH).alias("month"), DISTANCE_CLASS).agg(
-        F.sum(fare_cents().cast(_RUNNING_SUM_TYPE)).cast(FARE_SUM_TYPE).alias("fare_sum"),
+        F.sum(fare_cents()).alias("fare_sum"),
         F.count(F.lit(1)).alias("n"),
     )
 
@@ -179,15 +181,15 @@ def monthly_avg_fare(totals: DataFrame) -> DataFrame:
 def seasonal_fares(facts: DataFrame, labels: list[str], rule: str = INDEX_RULE) -> DataFrame:
     """Job 1: classify routes, attach each offer's class, average fares per month and class."""
     classes = route_distance_classes(facts, labels, rule)
-    return monthly_avg_fare(monthly_fare_totals(attach_distance_class(facts, classes, materialize=False)))
+    return monthly_avg_fare(monthly_fare_totals(attach_distance_class(facts, classes)))
 
 
 def route_month_totals(facts: DataFrame) -> DataFrame:
     """Additive sums per (route, month): distance sum, offer count and fare cent sum."""
     return facts.groupBy(*ROUTE_COLUMNS, FLIGHT_MONTH).agg(
-        F.sum(DISTANCE).alias("distance_sum"),
+        _miles_sum().alias("distance_sum"),
         F.count(F.lit(1)).alias("n"),
-        F.sum(fare_cents().cast(_RUNNING_SUM_TYPE)).alias("fare_sum"),
+        F.sum(fare_cents()).alias("fare_sum"),
     )
 
 
@@ -195,15 +197,14 @@ def classify_route_months(rm: DataFrame, labels: list[str], rule: str = INDEX_RU
     """Additive (route, month) sums with each route's mean distance and class.
 
     A route's mean is its distance sum over its line count across months. The
-    rows, at most twelve per route, are checkpointed to the shared folder, so
+    rows, at most twelve per route, are written to the shared folder, so
     the bounds (one scalar subquery over the means) and every later use share
     one read of the input.
     """
     k = len(labels)
     per_route = Window.partitionBy(*ROUTE_COLUMNS)
-    rm = rm.withColumn(AVG_DISTANCE, F.sum("distance_sum").over(per_route) / F.sum("n").over(per_route))
-    enable_checkpoints(rm.sparkSession)
-    rm = rm.checkpoint(eager=True)
+    rm = rm.withColumn(AVG_DISTANCE, F.sum("distance_sum").over(per_route).cast("double") / F.sum("n").over(per_route))
+    rm = settled(rm, "route-months")
     lo, hi = _bounds_of(rm, AVG_DISTANCE)
     idx = class_index(F.col(AVG_DISTANCE), lo, _width(lo, hi, k), k, rule)
     return rm.withColumn(DISTANCE_CLASS, _label(idx, labels))
@@ -215,7 +216,7 @@ def classify_route_month_totals(rm: DataFrame, labels: list[str], rule: str = IN
         F.col(FLIGHT_MONTH).alias("month"), DISTANCE_CLASS, "n", "fare_sum"
     )
     return classed.groupBy("month", DISTANCE_CLASS).agg(
-        F.sum("fare_sum").cast(FARE_SUM_TYPE).alias("fare_sum"), F.sum("n").cast("long").alias("n")
+        F.sum("fare_sum").alias("fare_sum"), F.sum("n").cast("long").alias("n")
     )
 
 
@@ -276,9 +277,9 @@ def lead_time_fares(itineraries: DataFrame, labels: list[str], rule: str = INDEX
         "lead_days", F.datediff("flightDate", "searchDate")
     ), keep=["lead_days"])
     sums = usable.groupBy(*ROUTE_COLUMNS, "lead_days").agg(
-        F.sum(DISTANCE).alias("distance_sum"),
+        _miles_sum().alias("distance_sum"),
         F.count(F.lit(1)).alias("n"),
-        F.sum(fare_cents().cast(_RUNNING_SUM_TYPE)).alias("fare_sum"),
+        F.sum(fare_cents()).alias("fare_sum"),
     )
     classed = classify_route_months(sums, labels, rule)
     totals = classed.groupBy("lead_days", DISTANCE_CLASS).agg(

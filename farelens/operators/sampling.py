@@ -1,9 +1,8 @@
 """Repeatable random extracts of a table.
 
-Each row is kept independently with probability ``fraction``, decided by a
-64-bit hash of the seed and the row's stable position key, so the same input,
-fraction and seed give the same rows however the data is partitioned, and
-copies of a row (which have different positions) are drawn separately.
+Equal rows are counted first, and every copy of a row is then drawn by a hash of the
+seed, the row's values and the copy's number. So the same rows, fraction and seed give
+the same extract, in whatever files, order or partitions the rows come.
 """
 
 from __future__ import annotations
@@ -16,17 +15,26 @@ _MANTISSA = 2**53
 
 def row_uniform(seed: int, key: list[Column]) -> Column:
     """A number in [0, 1) fixed by the seed and the key, spread uniformly."""
-    h = F.xxhash64(F.lit(seed).cast("long"), *key)
+    # A null would leave the hash as it was, so every column also says whether it is one.
+    h = F.xxhash64(F.lit(seed).cast("long"), *key, *[k.isNull() for k in key])
     return F.pmod(h, F.lit(_MANTISSA)).cast("double") / F.lit(float(_MANTISSA))
 
 
-def sample_rows(df: DataFrame, fraction: float, seed: int, key: list[Column]) -> DataFrame:
-    """Keep each row with probability ``fraction``; ``key`` must tell every row apart."""
-    if not 0.0 <= fraction <= 1.0:
-        raise ValueError("fraction must lie in [0, 1]")
-    return df.filter(row_uniform(seed, key) < F.lit(fraction))
+def sample_extracts(df: DataFrame, fractions: list[float], seed: int) -> DataFrame:
+    """One extract per fraction, in one pass: the kept rows with their ``fraction``.
 
+    Each copy of a row is kept independently with the extract's probability.
+    """
+    if not all(0.0 <= f <= 1.0 for f in fractions):
+        raise ValueError("a fraction must lie in [0, 1]")
+    columns = [F.col(c) for c in df.columns]
+    copies = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    each = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies")))
+    drawn = each.withColumn("_draw", row_uniform(seed, [*columns, F.col("_copy")]))
+    kept = F.filter(F.array(*[F.lit(float(f)) for f in fractions]), lambda f: F.col("_draw") < f)
+    return drawn.select(F.explode(kept).alias("fraction"), *columns)
 
-def file_position_key() -> list[Column]:
-    """Stable key of a row read from files: its file and its index within the file."""
-    return [F.col("_metadata.file_path"), F.col("_metadata.row_index")]
+
+def sample_rows(df: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """Keeps each row with probability ``fraction``."""
+    return sample_extracts(df, [fraction], seed).drop("fraction")

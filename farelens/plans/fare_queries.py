@@ -19,13 +19,12 @@ from farelens.sources.tables import (
     read_distance_labels,
     read_itineraries,
     read_offer_lines,
-    spread_small_input,
 )
 
 
 def _facts(spark: SparkSession, tables_dir: str, keep: list[str] | None = None) -> DataFrame:
     prepare_session(spark)
-    offers = ingest_offer_lines(spread_small_input(read_offer_lines(spark, tables_dir)), keep, fares.FACT_FIELDS)
+    offers = ingest_offer_lines(read_offer_lines(spark, tables_dir), keep, fares.FACT_FIELDS)
     return fares.route_facts(offers, keep)
 
 
@@ -79,7 +78,8 @@ def classified_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_fare_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact cent sums and line counts per flight month and distance class."""
-    return fares.seasonal_totals_single_scan(_facts(spark, tables_dir), label_list(spark, tables_dir))
+    totals = fares.seasonal_totals_single_scan(_facts(spark, tables_dir), label_list(spark, tables_dir))
+    return totals.withColumn("fare_sum", totals.fare_sum.try_cast(fares.FARE_SUM_TYPE))
 
 
 def seasonal_fares(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,7 +136,7 @@ def _run_job(spark: SparkSession, tables_dir: str, job: int) -> DataFrame:
     run_seasonal_job(
         spark,
         job=job,
-        lines=spread_small_input(read_offer_lines(spark, tables_dir)),
+        lines=read_offer_lines(spark, tables_dir),
         labels=read_distance_labels(spark, tables_dir),
         output_uri=out,
     )

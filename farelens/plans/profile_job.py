@@ -12,14 +12,13 @@ Report rows are (section, column_name, item, value): for example
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.operators import prepare, profile, segments
-from farelens.schema import AIRPORT_COLUMNS, CORRELATION_COLUMNS, FLAG_COLUMNS, MAX_LEGS
-from farelens.session import fresh_folder, prepare_session
-from farelens.sources.sinks import write_table
-from farelens.sources.tables import read_itineraries, spread_small_input
+from farelens.schema import AIRPORT_COLUMNS, CORRELATION_COLUMNS, FLAG_COLUMNS
+from farelens.session import prepare_session, settled
+from farelens.sources.tables import read_itineraries
 
 REPORT_COLUMNS = ["section", "column_name", "item", "value"]
 
@@ -44,24 +43,36 @@ def _stats(df: DataFrame, section: str, stats: list[str]) -> DataFrame:
     )
 
 
+def _items(df: DataFrame, section: str, values: list[tuple[Column, Column]]) -> DataFrame:
+    """Several report rows for each row of ``df``, from one reading of it."""
+    pairs = [F.struct(item.alias("item"), value.cast("double").alias("value")) for item, value in values]
+    return df.select(F.lit(section).alias("section"), "column_name", F.inline(F.array(*pairs)))
+
+
 def profile_report(raw: DataFrame, wide: DataFrame) -> DataFrame:
     """Every profile section of an offer table and its wide form, as report rows."""
     numeric = prepare.wide_columns_of(wide, "numeric")
     timestamps = prepare.wide_columns_of(wide, "timestamp")
     hist_cols = [c for c in wide.columns if c in numeric + timestamps and c != "travelDuration"]
+    legs = sum(c.startswith("segmentsDepartureAirportCode_") for c in wide.columns)
     parts = [
         _long(profile.table_shape(raw, wide), "shape", F.col("stage"), "n_rows", F.col("n_rows")),
+        _long(profile.table_shape(raw, wide), "shape", F.col("stage"), "n_columns", F.col("n_columns")),
+        *[
+            _long(profile.column_info(table), f"{stage}_type", F.col("column_name"), F.col("data_type"), F.col("n_non_null"))
+            for stage, table in (("raw", raw), ("wide", wide))
+        ],
         _long(profile.duplicate_count(raw), "duplicates", None, "n_duplicates", F.col("n_duplicates")),
         _long(profile.null_counts(wide), "null_count", F.col("column_name"), "n_null", F.col("n_null")),
         _stats(profile.describe_columns(wide, numeric), "describe", ["n", "mean", "std", "min", "p25", "p50", "p75", "max"]),
-        _long(
-            profile.histograms(wide, hist_cols),
-            "histogram",
-            F.col("column_name"),
-            F.concat(F.lit("bin "), F.col("bin").cast("string")),
-            F.col("n"),
+        _items(
+            profile.histograms(wide, hist_cols), "histogram",
+            [(F.concat_ws(" ", F.lit("bin"), "bin", F.lit(x)), F.col(x)) for x in ("lo", "hi", "n")],
+        ),
+        _items(
+            profile.value_shares(raw, FLAG_COLUMNS + AIRPORT_COLUMNS), "value_frequency",
+            [(F.concat_ws(" ", "value", F.lit(x)), F.col(x)) for x in ("n", "pct")],
         ),
-        _long(profile.value_shares(raw, FLAG_COLUMNS + AIRPORT_COLUMNS), "value_share", F.col("column_name"), F.col("value"), F.col("pct")),
         _long(
             profile.rank_frequencies(profile.airport_counts(raw, AIRPORT_COLUMNS)),
             "airport_rank",
@@ -70,7 +81,7 @@ def profile_report(raw: DataFrame, wide: DataFrame) -> DataFrame:
             F.col("rank"),
         ),
         _long(
-            segments.top_segment_routes(segments.segment_route_counts(wide, MAX_LEGS), 10),
+            segments.top_segment_routes(segments.segment_route_counts(wide, legs), 10),
             "top_segment_route",
             F.concat(F.lit("segment "), F.col("segment").cast("string")),
             F.col("route"),
@@ -93,7 +104,6 @@ def profile_report(raw: DataFrame, wide: DataFrame) -> DataFrame:
 def itinerary_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The exploration run over the folder's offer table."""
     prepare_session(spark)
-    raw = spread_small_input(read_itineraries(spark, tables_dir))
-    work = fresh_folder(spark, "profile")
-    write_table(prepare.prepare_itineraries(raw, MAX_LEGS), f"{work}/wide")
-    return profile_report(raw, spark.read.parquet(f"{work}/wide"))
+    raw = read_itineraries(spark, tables_dir)
+    longest = max(prepare.list_widths(raw).values())
+    return profile_report(raw, settled(prepare.prepare_itineraries(raw, longest), "wide-offers"))

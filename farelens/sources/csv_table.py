@@ -16,15 +16,8 @@ from pyspark.sql import types as T
 from farelens.functions.text import null_tokens_to_null, strict_bool, to_finite_double, to_int32
 from farelens.schema import LINE_KEY, OFFER_FIELDS
 
-_RAW_SCHEMA = ", ".join(f"`{name}` STRING" for name, _ in OFFER_FIELDS)
-_CSV_OPTIONS = {
-    "sep": ",",
-    "quote": '"',
-    "escape": '"',
-    "mode": "PERMISSIVE",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+# Stands for a comma that separates fields while quoted ones are still in the line.
+_SEPARATOR = "\x00,\x00"
 # Calendar-date pattern for the profile loader: 4-digit year, 1- or 2-digit month and day.
 CALENDAR_DATE_FORMAT = "yyyy-M-d"
 
@@ -41,13 +34,35 @@ def _convert(kind: str, text: Column) -> Column:
     return text
 
 
+def split_quoted(line: Column) -> Column:
+    """Fields of a line, cut at the commas outside double quotes.
+
+    A quote may open or close anywhere in a field and is removed; a doubled quote
+    inside quotes is one quote. Of the pieces between quotes every second one is
+    quoted, and an empty unquoted piece between two of them is a doubled quote.
+    """
+    pieces = F.split(line, '"')
+
+    def unquoted(piece: Column, i: Column) -> Column:
+        doubled = (piece == "") & (i > 0) & (i < F.size(pieces) - 1)
+        return (
+            F.when(i % 2 == 1, piece)
+            .when(doubled, F.lit('"'))
+            .otherwise(F.replace(piece, F.lit(","), F.lit(_SEPARATOR)))
+        )
+
+    marked = F.array_join(F.transform(pieces, unquoted), "")
+    return F.when(line.contains('"'), F.split(marked, _SEPARATOR)).otherwise(F.split(line, ","))
+
+
 def load_itinerary_csv(lines: DataFrame) -> DataFrame:
     """(file_name, line_no, 27 offer columns) for every non-header, non-blank line."""
     body = lines.filter((F.col("line_no") != 1) & (F.col("value") != ""))
-    parsed = body.select(*LINE_KEY, F.from_csv(F.col("value"), _RAW_SCHEMA, _CSV_OPTIONS).alias("_r"))
+    parsed = body.select(*LINE_KEY, split_quoted(F.col("value")).alias("_r"))
     return parsed.select(
         *LINE_KEY,
-        *[_convert(kind, null_tokens_to_null(F.col(f"_r.{name}"))).alias(name) for name, kind in OFFER_FIELDS],
+        *[_convert(kind, null_tokens_to_null(F.get("_r", F.lit(i)))).alias(name)
+          for i, (name, kind) in enumerate(OFFER_FIELDS)],
     )
 
 

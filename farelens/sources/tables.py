@@ -26,17 +26,3 @@ def read_itineraries(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_distance_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ordered distance classes: ordinal, label."""
     return spark.read.parquet(table_path(tables_dir, "distance_labels")).select("ordinal", "label")
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Balances an input that would leave most cores idle before CPU-heavy parsing.
-
-    A small file can arrive as one or two read partitions; when fewer than
-    half of the cores would get work, its rows are spread round-robin over
-    all of them. Large inputs, already split many ways by the scan, are left
-    exactly as read, so no extra shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= cores:
-        return df.repartition(cores)
-    return df

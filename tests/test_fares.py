@@ -169,3 +169,18 @@ def test_command_line_job_reads_landed_text_and_writes_one_csv(spark, tmp_dir):
         assert main([job, landing, out]) == 0
         assert _result(spark.read.schema(RESULT_SCHEMA).csv(out)) == pytest.approx(EXPECTED)
     assert len(glob.glob(os.path.join(out, "part-*"))) == 1
+
+
+def test_jobs_agree_on_fractional_miles_and_huge_fares(spark):
+    from farelens.operators import fares
+
+    schema = "startingAirport string, destinationAirport string, totalTravelDistance double, flightMonth int, totalFare double"
+    rows = [("A", "B", d, m, 1e17) for m, d in enumerate((0.1, 0.2, 0.3, 0.7, 1e9 + 0.1), 1)]
+    rows += [("A", "C", 100.1, 1, 10.005), ("A", "D", 4e8, 2, 20.0)]
+    labels = ["short", "medium", "long"]
+    results = []
+    for order in (rows, rows[::-1]):
+        facts = spark.createDataFrame(order, schema)
+        results += [sorted(map(tuple, job(facts, labels).collect())) for job in (fares.seasonal_fares, fares.seasonal_fares_single_scan)]
+    assert all(r == results[0] for r in results)
+    assert max(r[2] for r in results[0]) == 1e17

@@ -54,3 +54,20 @@ def test_local_times_with_offsets_become_utc(spark):
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     got = _one(spark, iso_to_utc, ["2022-04-17T12:57:00.000-04:00", "bad", ""])
     assert got == [dt.datetime(2022, 4, 17, 16, 57), None, None]
+
+
+def test_times_need_date_time_and_offset(spark):
+    from farelens.functions.time import iso_duration_seconds, iso_to_utc
+
+    texts = ["2022-04-17T12:57:00.000-04:00", "12:57", "2022", "2022-04-17T12:57:00", "2022-04-17T12:57:00Z\n", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(iso_to_utc("t").cast("string").alias("u"))
+    assert [r.u for r in rows.collect()] == ["2022-04-17 16:57:00", None, None, None, None, None]
+    durations = spark.createDataFrame([("PT2H",), ("PT2H\n",)], "t string").select(iso_duration_seconds("t").alias("s"))
+    assert [r.s for r in durations.collect()] == [7200, None]
+
+
+def test_integers_hold_sign_and_digits_alone(spark):
+    from farelens.functions.text import to_int32, to_int32_trimmed
+
+    rows = spark.createDataFrame([("5",), ("5\x7f",), ("-7",)], "t string")
+    assert [tuple(r) for r in rows.select(to_int32("t"), to_int32_trimmed("t")).collect()] == [(5, 5), (None, None), (-7, -7)]

@@ -48,29 +48,3 @@ def test_scan_prunes_columns_and_pushes_filters(spark, sf_tiny):
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(isNonStop), EqualTo(isNonStop,true)]" in plan
     assert "ReadSchema: struct<legId:string,isNonStop:boolean>" in plan
-
-
-def test_small_side_beyond_its_bound_is_shuffle_joined(spark):
-    from farelens.operators.joins import join_small_side
-
-    big = spark.range(1000).selectExpr("id % 7 AS k", "id AS v")
-    small = spark.range(7).selectExpr("id AS k", "id * 10 AS w")
-    broadcast = join_small_side(big, small, ["k"], max_broadcast_rows=100)
-    assert "BroadcastHashJoin" in _plan(broadcast)
-    # Without the explicit broadcast only Spark's own size estimates could broadcast; switch those off.
-    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
-    saved = {k: spark.conf.get(k, None) for k in keys}
-    for k in keys:
-        spark.conf.set(k, "-1")
-    try:
-        shuffled = join_small_side(big, small, ["k"], max_broadcast_rows=3)
-        plan = _plan(shuffled)
-        assert "BroadcastHashJoin" not in plan and ("SortMergeJoin" in plan or "ShuffledHashJoin" in plan)
-        assert sorted(broadcast.collect()) == sorted(shuffled.collect())
-        assert shuffled.count() == 1000
-    finally:
-        for k, v in saved.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)

@@ -166,3 +166,27 @@ def test_select_by_type_and_exclusion(spark):
     kept = prepare.exclude_columns(wide, ["legId"], pattern="_[2-5]$").columns
     assert kept == sorted(kept) and "legId" not in kept and "segmentsDistance_2" not in kept
     assert "segmentsDistance_1" in kept
+
+
+def test_profile_report_has_every_section_and_every_leg(spark, sf_tiny):
+    from pyspark.sql import functions as F
+
+    from farelens.operators import prepare
+    from farelens.plans.profile_job import profile_report
+    from farelens.sources.tables import read_itineraries
+
+    # One offer of the table is given a sixth leg for the test.
+    raw = read_itineraries(spark, sf_tiny).limit(40).cache()
+    codes = ("segmentsDepartureAirportCode", "segmentsArrivalAirportCode")
+    longer = raw.limit(1).withColumns({c: F.lit("QQA||QQB||QQC||QQD||QQE||QQF") for c in codes})
+    raw = raw.unionByName(longer)
+    report = {(r.section, r.column_name, r["item"]): r.value for r in profile_report(raw, prepare.prepare_itineraries(raw, 6)).collect()}
+    assert report["shape", "raw", "n_rows"] == 41 and report["shape", "raw", "n_columns"] == 27
+    assert report["raw_type", "totalFare", "double"] == 41
+    assert report["top_segment_route", "segment 6", "QQF -> QQF"] == 1
+    fares = [r.totalFare for r in raw.collect()]
+    assert report["histogram", "totalFare", "bin 0 lo"] == min(fares)
+    assert abs(report["histogram", "totalFare", "bin 9 hi"] - max(fares)) < 1e-6
+    assert sum(report["histogram", "totalFare", f"bin {i} n"] for i in range(10)) == 41
+    flags = [v for (s, c, i), v in report.items() if s == "value_frequency" and c == "isNonStop" and i.endswith(" n")]
+    assert sum(flags) == 41

@@ -104,27 +104,47 @@ def test_quoted_comma_and_stray_header(spark):
     assert rows[5].searchDate is None and rows[5].segmentsCabinCode is None
 
 
-def test_sample_is_repeatable_whatever_the_partitioning(spark, sf_small):
-    src = spark.read.parquet(table_path(sf_small, "itineraries"))
-    a = sampling.sample_rows(src, 0.16, 7, sampling.file_position_key())
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
-    try:
-        b = sampling.sample_rows(spark.read.parquet(table_path(sf_small, "itineraries")), 0.16, 7,
-                                 sampling.file_position_key()).repartition(3)
-        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+def test_sample_depends_on_the_rows_alone(spark, sf_small, tmp_dir):
+    src = read_itineraries(spark, sf_small)
+    a = sampling.sample_rows(src, 0.16, 7).collect()
+    src.repartition(3).write.parquet(f"{tmp_dir}/copy")
+    b = sampling.sample_rows(spark.read.parquet(f"{tmp_dir}/copy"), 0.16, 7).collect()
+    assert sorted(map(repr, a)) == sorted(map(repr, b))
     n = src.count()
-    k = a.count()
-    assert abs(k - n * 0.16) <= 4 * (n * 0.16 * 0.84) ** 0.5
-    assert a.exceptAll(read_itineraries(spark, sf_small)).count() == 0
+    assert abs(len(a) - n * 0.16) <= 4 * (n * 0.16 * 0.84) ** 0.5
+
+
+def test_copies_of_a_row_are_drawn_separately(spark):
+    copies = spark.range(2000).selectExpr("1 AS a", "cast(null AS string) AS b")
+    assert 300 < sampling.sample_rows(copies, 0.2, 1).count() < 500
 
 
 @pytest.mark.parametrize("fraction", [0.0, 1.0])
 def test_sample_edges(spark, sf_tiny, fraction):
-    src = spark.read.parquet(table_path(sf_tiny, "itineraries"))
-    k = sampling.sample_rows(src, fraction, 1, sampling.file_position_key()).count()
-    assert k == (0 if fraction == 0.0 else src.count())
+    src = read_itineraries(spark, sf_tiny)
+    assert sampling.sample_rows(src, fraction, 1).count() == (0 if fraction == 0.0 else src.count())
+
+
+def test_the_three_extracts(spark, sf_tiny):
+    from farelens.plans.load_queries import sample_itineraries
+
+    found = sample_itineraries(spark, sf_tiny)
+    assert found.columns[0] == "fraction" and len(found.columns) == 28
+    n = {r.fraction: r["count"] for r in found.groupBy("fraction").count().collect()}
+    assert n[0.02] < n[0.16] < n[0.33]
+
+
+def test_quotes_may_open_and_close_inside_a_field(spark):
+    from farelens.sources.csv_table import split_quoted
+
+    # Made-up lines with their expected fields.
+    cases = {
+        'K"X,1",z': ["KX,1", "z"], '"a"b,1': ["ab", "1"], '"a""b",c': ['a"b', "c"], '"",x,': ["", "x", ""],
+        "a,b": ["a", "b"], '"open,x': ["open,x"],
+    }
+    rows = spark.createDataFrame([(c,) for c in cases], "line string")
+    found = rows.select("line", split_quoted(rows.line).alias("f")).collect()
+    assert {r.line: r.f for r in found} == cases
 
 
 def test_csv_files_load_like_the_landed_lines(spark, tmp_dir):
