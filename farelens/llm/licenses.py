@@ -196,9 +196,12 @@ def find_licenses(
 
 
 def background_paragraphs(docs: DataFrame, text: str = "text", max_texts: int = BACKGROUND_TEXTS) -> list[str]:
-    """One ordinary paragraph of each of at most ``max_texts`` documents, chosen by a hash of the text."""
+    """The first paragraph of about ``max_texts`` documents, chosen by a hash of it."""
     lines = docs.select(F.split(F.col(quoted(text)), "\n")[0].alias("line")).where("length(line) between 20 and 1000")
-    return [r.line for r in lines.orderBy(F.xxhash64("line"), "line").limit(max_texts).collect()]
+    lines = lines.distinct()
+    share = min(1.0, max_texts / max(1, lines.count()))
+    chosen = lines.where(F.pmod(F.xxhash64("line"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    return sorted(r.line for r in chosen.collect())
 
 
 def list_document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farelens.llm.columns import add_from_text
+from farelens.session import settled
 from farelens.sources.tables import table_path
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -67,6 +68,7 @@ def length_table(counted: DataFrame, length: str = "n_tokens") -> DataFrame:
         .agg(F.count(F.lit(1)).alias("documents"))
         .withColumn("span", F.expr(f"length div {_SPAN}"))
     )
+    lengths = settled(lengths, "token-lengths")
     # Running sums in two steps, so that no task orders all lengths.
     tokens = F.col("length") * F.col("documents")
     spans = lengths.groupBy("span").agg(F.sum("documents").alias("d"), F.sum(tokens).alias("t"))
