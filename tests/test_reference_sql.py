@@ -6,6 +6,7 @@ import pytest
 
 from conftest import data_root
 from farelens.plans import fare_queries as FQ
+from farelens.plans import flight_queries as HQ
 from farelens.plans import ingest_queries as IQ
 from farelens.plans import profile_queries as PQ
 from farelens.plans import stream_queries as SQ
@@ -32,6 +33,8 @@ CASES = [
     (FQ.fare_seasonality, FQ.FARE_SEASONALITY_SQL),
     (FQ.route_monthly_fares, FQ.ROUTE_MONTHLY_FARES_SQL),
     (FQ.lead_time_fares, FQ.LEAD_TIME_FARES_SQL),
+    (HQ.airline_fare_summary, HQ.AIRLINE_FARE_SUMMARY_SQL),
+    (HQ.flight_fare_history, HQ.FLIGHT_FARE_HISTORY_SQL),
     (PQ.prepare_itineraries, PQ.WIDE_SQL),
     (PQ.table_shape, PQ.TABLE_SHAPE_SQL),
     (PQ.column_info, PQ.COLUMN_INFO_SQL),
@@ -69,7 +72,7 @@ def test_query_matches_reference_sql(spark, sf_small, query, sql):
 
 ODD_CASES = [c for c in CASES if c[0] in (
     IQ.ingest_offer_lines, IQ.valid_line_count_by_file, FQ.seasonal_fares, FQ.seasonal_fares_single_scan,
-    FQ.seasonal_fares_itineraries, FQ.lead_time_fares, PQ.duplicate_count, PQ.null_counts, PQ.describe_columns, PQ.histograms,
+    FQ.seasonal_fares_itineraries, FQ.lead_time_fares, HQ.airline_fare_summary, HQ.flight_fare_history, PQ.duplicate_count, PQ.null_counts, PQ.describe_columns, PQ.histograms,
     PQ.correlation_matrix, PQ.value_shares, PQ.category_dictionary, PQ.segment_route_counts,
 )]
 
