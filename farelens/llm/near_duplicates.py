@@ -19,12 +19,11 @@ from math import ceil, comb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farelens.llm.columns import add_from_text, quoted, text_slices
+from farelens.llm.columns import add_from_text, quoted
 from farelens.llm.components import connected_components
 from farelens.llm.words import hash_words, mix, runs_of_words
 from farelens.session import settled
@@ -39,7 +38,6 @@ _STEP = 25
 _LOOSE, _CLOSE = 0.5, 0.7
 _BLOCK = 4096
 _CELLS = 1 << 22
-_FILTER_BITS = 1 << 27
 
 
 @cache
@@ -261,36 +259,15 @@ def _verify(similarity: float):
     return run
 
 
-def _membership_bits(nodes: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size in which every node has its bit; others rarely have one."""
-    bit = F.pmod("node", F.lit(_FILTER_BITS))
-    words = nodes.groupBy(F.shiftright(bit, 6).alias("word")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(node, {_FILTER_BITS}) & 63 as int))")).alias("bits")
-    )
-    bits = np.zeros(_FILTER_BITS // 64, np.int64)
-    found = words.toPandas()
-    bits[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
-    return bits.view(np.uint64)
-
+def _with_runs(texts: DataFrame) -> DataFrame:
+    """Replaces the text by ``runs``, its distinct n-gram hashes in ascending order."""
 
-def _runs_of(texts: DataFrame, nodes: DataFrame) -> DataFrame:
-    """(node, runs): the distinct n-gram hashes, ascending, of the texts (node, text) among ``nodes``.
-
-    A bitmap of the nodes leaves out most other texts where they are read, so that
-    they are never shuffled. The few that slip through find no partner later.
-    """
-    shared = texts.sparkSession.sparkContext.broadcast(_membership_bits(nodes))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            place = batch.column(0).to_numpy().astype(np.int64) % _FILTER_BITS
-            bits = shared.value[place >> 6] >> (place & 63).astype(np.uint64)
-            for part in text_slices(batch.filter(pa.array((bits & np.uint64(1)).astype(bool))), "text"):
-                runs, bounds = runs_of_words(hash_words(pc.fill_null(part.column(1), "")), NGRAM_WORDS)
-                lists = [np.unique(runs[a:b]).tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(lists, pa.binary())], ["node", "runs"])
+    def compute(values: pa.Array) -> list[pa.Array]:
+        runs, bounds = runs_of_words(hash_words(values), NGRAM_WORDS)
+        lists = [np.unique(runs[a:b]).tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+        return [pa.array(lists, pa.binary())]
 
-    return texts.mapInArrow(run, "node long, runs binary")
+    return add_from_text(texts, "text", [T.StructField("runs", T.BinaryType())], compute, keep_text=False)
 
 
 def _label_rows(docs: DataFrame, key: str, text: str, similarity: float) -> DataFrame:
@@ -301,7 +278,9 @@ def _label_rows(docs: DataFrame, key: str, text: str, similarity: float) -> Data
     grouped = groups.join(blocks, "root").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     members = settled(grouped.join(classes.select("node", "members", "signature"), "node"), "candidate-texts")
     texts = docs.select(F.xxhash64(F.col(quoted(key)), F.col(quoted(text))).alias("node"), F.col(quoted(text)).alias("text"))
-    known = _runs_of(texts, members.select("node")).join(members, "node")
+    # Texts are moved as they are, since their n-gram hashes are larger, and by the same join at every size.
+    # A row that is repeated whole is one text.
+    known = _with_runs(texts.join(members.hint("merge"), "node").dropDuplicates(["node"]))
     # A large group is verified block against block, each pair of blocks in a task of its own.
     paired = known.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     paired = paired.withColumn("low", F.least("block", "partner")).withColumn("high", F.greatest("block", "partner"))
