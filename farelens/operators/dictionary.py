@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelens.operators.profile import unpivot_values
-from farelens.session import enable_checkpoints
+from farelens.session import enable_checkpoints, settled
 
 
 def category_dictionary(df: DataFrame, cols: list[str], checkpoint: bool = True) -> DataFrame:
@@ -41,6 +41,9 @@ def category_dictionary(df: DataFrame, cols: list[str], checkpoint: bool = True)
     offsets = per_part.select(
         "_part", "column_name", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
     )
+    # One row per partition and column: written, so that Spark knows how small it is and moves no value for the join.
+    if checkpoint:
+        offsets = settled(offsets, "code-offsets")
     return ranged.join(offsets, ["_part", "column_name"]).select(
         "column_name",
         "value",

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelens.functions.time import lead_days, year_month
+from farelens.operators.quantiles import approximate_quantiles, exact_quantiles, merge_group
 
 # Quartile positions reported by the summaries and the box plot.
 QUANTILES = [0.25, 0.5, 0.75]
@@ -81,13 +82,28 @@ def _column_info_exprs(kinds):
     return aggs, structs
 
 
+def _row_text(df: DataFrame) -> Column:
+    """All values of a row as one text, equal for equal rows only."""
+
+    def value(i: int, t: str) -> Column:
+        c = F.col(f"`{df.columns[i].replace('`', '``')}`")
+        if t in ("double", "float"):
+            c = F.when(c == 0, F.lit(0.0).cast(t)).otherwise(c)  # -0.0 equals 0.0
+        elif t == "timestamp":
+            c = F.unix_micros(c)
+        return c.alias(f"c{i}")
+
+    return F.to_json(F.struct(*[value(i, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)]))
+
+
 def duplicate_count(df: DataFrame) -> DataFrame:
     """Rows minus distinct rows over all columns; nulls (and NaNs) equal each other.
 
-    Copies of a row are combined map-side before the shuffle, so a group of
-    copies however large never reaches one task whole.
+    Rows are compared by the SHA-256 of their values, so 32 bytes a row are shuffled
+    and not the row. Copies are combined map-side first, so a group of copies
+    however large never reaches one task whole.
     """
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+    groups = df.select(F.unhex(F.sha2(_row_text(df), 256)).alias("row")).groupBy("row").agg(F.count(F.lit(1)).alias("n"))
     return groups.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("n_duplicates"))
 
 
@@ -107,43 +123,34 @@ def _null_count_exprs(kinds):
 
 
 def describe_columns(df: DataFrame, cols: list[str], exact: bool = True) -> DataFrame:
-    """Count, mean, sample deviation, min, quartiles and max of each column, in one aggregate.
+    """Count, mean, sample deviation, min, quartiles and max of each column.
 
-    Exact quartiles interpolate linearly at (n - 1) * q; Spark's ``percentile``
-    keeps one counter per distinct value, which suits cents, miles, seconds and
-    days. ``exact=False`` uses ``percentile_approx`` (rank error <= n / 10000)
-    for columns with unbounded distinct values.
+    Exact quartiles interpolate linearly at (n - 1) * q and come from a sort
+    across the cluster. With ``exact=False`` they are values of the column whose rank
+    is within 1% of the rows, from mergeable sketches.
     """
-    aggs, structs = _describe_exprs(_kinds(df, cols), exact)
-    return _rows_from_struct_array(df.agg(*aggs), list(structs))
+    kinds = _kinds(df, cols)
+    aggs, structs = _describe_exprs(kinds)
+    numbers = {c: _present(c, t).cast("double") for c, t in kinds}
+    if exact:
+        quartiles = exact_quantiles(unpivot_values(df, cols, numbers.get), QUANTILES)
+    else:
+        quartiles = approximate_quantiles(df, numbers, QUANTILES)
+    return _rows_from_struct_array(df.agg(*aggs), list(structs)).join(quartiles, "column_name", "left").select(
+        "column_name", "n", "mean", "std", "min", *[F.col("q")[i].alias(p) for i, p in enumerate(("p25", "p50", "p75"))], "max"
+    )
 
 
 @lru_cache(maxsize=64)
-def _describe_exprs(kinds, exact: bool):
-    aggs = []
-    for i, (c, t) in enumerate(kinds):
-        v = _present(c, t).cast("double")
-        q = F.percentile(v, QUANTILES) if exact else F.percentile_approx(v, QUANTILES, APPROX_ACCURACY)
-        aggs += [
-            F.count(v).alias(f"n{i}"),
-            F.avg(v).alias(f"mean{i}"),
-            F.stddev_samp(v).alias(f"std{i}"),
-            F.min(v).alias(f"min{i}"),
-            q.alias(f"q{i}"),
-            F.max(v).alias(f"max{i}"),
-        ]
+def _describe_exprs(kinds):
+    measures = {"n": F.count, "mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max}
+    aggs = [
+        measure(_present(c, t).cast("double")).alias(f"{name}{i}")
+        for i, (c, t) in enumerate(kinds)
+        for name, measure in measures.items()
+    ]
     structs = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.col(f"n{i}").alias("n"),
-            F.col(f"mean{i}").alias("mean"),
-            F.col(f"std{i}").alias("std"),
-            F.col(f"min{i}").alias("min"),
-            F.col(f"q{i}")[0].cast("double").alias("p25"),
-            F.col(f"q{i}")[1].cast("double").alias("p50"),
-            F.col(f"q{i}")[2].cast("double").alias("p75"),
-            F.col(f"max{i}").alias("max"),
-        )
+        F.struct(F.lit(c).alias("column_name"), *[F.col(f"{name}{i}").alias(name) for name in measures])
         for i, (c, _) in enumerate(kinds)
     ]
     return tuple(aggs), tuple(structs)
@@ -176,13 +183,20 @@ def histograms(df: DataFrame, cols: list[str], bins: int = 10) -> DataFrame:
 
     Bins are closed on the left and the last bin also holds the maximum; a
     constant column spans value +- 0.5. Empty bins are kept. The first pass
-    finds each column's bounds (one row per column, broadcast); the second
+    finds all bounds in one aggregate (one row per column, broadcast); the second
     assigns bins by comparing with the edges ``lo + i * step`` and counts them
     with a map-side combine.
     """
     values = unpivot_values(df, cols, lambda c: numeric_value(df, c))
-    bounds = values.groupBy("column_name").agg(F.min("value").alias("vmin"), F.max("value").alias("vmax"))
-    bounds = bounds.select(
+    ends = df.agg(*[f(numeric_value(df, c)).alias(f"{f.__name__}{i}") for i, c in enumerate(cols) for f in (F.min, F.max)])
+    bounds = _rows_from_struct_array(
+        ends,
+        [
+            F.struct(F.lit(c).alias("column_name"), F.col(f"min{i}").alias("vmin"), F.col(f"max{i}").alias("vmax"))
+            for i, c in enumerate(cols)
+        ],
+    )
+    bounds = bounds.where("vmin is not null").select(
         "column_name",
         F.when(F.col("vmin") == F.col("vmax"), F.col("vmin") - 0.5).otherwise(F.col("vmin")).alias("start"),
         F.when(F.col("vmin") == F.col("vmax"), F.lit(1.0 / bins))
@@ -327,16 +341,21 @@ def approx_distinct_values(df: DataFrame, lg_config_k: int = 14) -> DataFrame:
 
     Values are compared as text (a constant prefix keeps the empty string a
     value). Each task builds one small sketch per column and only sketches are
-    shuffled; with ``lg_config_k`` 14 the relative standard error is about 0.8%.
+    shuffled, to be merged in two steps; with ``lg_config_k`` 14 the relative standard
+    error is about 0.8%.
     """
-    agg = df.agg(
+    sketches = df.withColumn("_group", merge_group()).groupBy("_group").agg(
         *[
-            F.hll_sketch_estimate(
-                F.hll_sketch_agg(F.concat(F.lit("v"), F.col(c).cast("string")), lg_config_k)
-            ).alias(f"c{i}")
+            F.hll_sketch_agg(F.concat(F.lit("v"), F.col(c).cast("string")), lg_config_k).alias(f"s{i}")
             for i, c in enumerate(df.columns)
         ]
     )
+    agg = sketches.agg(
+        *[
+            F.coalesce(F.hll_sketch_estimate(F.hll_union_agg(f"s{i}")), F.lit(0)).alias(f"c{i}")
+            for i in range(len(df.columns))
+        ]
+    )
     structs = [
         F.struct(F.lit(c).alias("column_name"), F.col(f"c{i}").cast("long").alias("n_distinct"))
         for i, c in enumerate(df.columns)

@@ -70,6 +70,37 @@ def test_approximate_quartiles_are_values_of_the_column(spark):
         assert got in vals and abs(vals.index(got) - 999 * q) <= 0.01 * 1000
 
 
+def test_exact_quartiles_of_a_column_sorted_over_many_partitions(spark):
+    # Values with very different counts, so that quartiles fall inside and between partitions.
+    rows = [(float(i * i % 997), float(i) if i % 3 else None) for i in range(4000)] + [(5.0, 1.5)] * 2000
+    df = spark.createDataFrame(rows, "x double, y double").repartition(6)
+    for r in profile.describe_columns(df, ["x", "y"]).collect():
+        ordered = sorted(row["xy".index(r.column_name)] for row in rows if row["xy".index(r.column_name)] is not None)
+        for got, q in ((r.p25, 0.25), (r.p50, 0.5), (r.p75, 0.75)):
+            place = (len(ordered) - 1) * q
+            low, high = ordered[math.floor(place)], ordered[math.ceil(place)]
+            assert got == pytest.approx(low + (place - math.floor(place)) * (high - low))
+
+
+def test_duplicates_differ_in_any_value(spark):
+    t = dt.datetime(2022, 4, 1, 0, 0, 0, 1)
+    rows = [(None, "a", 0.0, t), ("a", None, 0.0, t), ("a", None, -0.0, t), ("a", "", 0.0, t), ("a", "null", 0.0, t),
+            ("a", None, 0.0, t.replace(microsecond=2)), ("a", None, float("nan"), t), ("a", None, float("nan"), t)]
+    df = spark.createDataFrame(rows, "`x.1` string, b string, d double, t timestamp")
+    assert profile.duplicate_count(df).first().n_duplicates == 2
+
+
+def test_approximate_box_plot(spark):
+    start = dt.date(2022, 4, 1)
+    leads = [i % 61 for i in range(610)] + [400]
+    # One offer per lead time.
+    rows = [offer_row(searchDate=start, flightDate=start + dt.timedelta(days=d)) for d in leads]
+    r = profile.lead_time_box(_offers(spark, rows), exact=False).first()
+    assert r.n == 611 and (r.whisker_lo, r.whisker_hi, r.n_outliers) == (0.0, 60.0, 1)
+    for got, q in ((r.q1, 0.25), (r.median, 0.5), (r.q3, 0.75)):
+        assert abs(sorted(leads).index(got) - 610 * q) <= 0.01 * 611 + leads.count(got)
+
+
 def test_box_plot_whiskers_and_outliers(spark):
     searches = [dt.date(2022, 4, 1)] * 5
     leads = [1, 2, 4, 9, 100]
