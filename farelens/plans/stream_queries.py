@@ -14,6 +14,7 @@ from farelens.plans.fare_queries import VALID_LINES_SQL, label_list
 from farelens.session import fresh_folder, prepare_session
 from farelens.sources.tables import table_path
 from farelens.streaming import jobs
+from farelens.streaming.publishing import read_published
 
 
 def _landed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -32,7 +33,7 @@ def streaming_monthly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running valid-line counts per year and month of flight, as last published."""
     out, ckpt = fresh_folder(spark, "monthly-volume"), fresh_folder(spark, "monthly-volume-checkpoint")
     jobs.start_monthly_volume(_landed(spark, tables_dir), out, ckpt).awaitTermination()
-    return spark.read.parquet(out)
+    return read_published(spark, out)
 
 
 def streaming_seasonal_fares(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,7 +41,7 @@ def streaming_seasonal_fares(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = label_list(spark, tables_dir)
     out, ckpt = fresh_folder(spark, "seasonal-fares-stream"), fresh_folder(spark, "seasonal-fares-checkpoint")
     jobs.start_seasonal_fares(_landed(spark, tables_dir), labels, out, ckpt).awaitTermination()
-    return spark.read.parquet(out)
+    return read_published(spark, out)
 
 
 def daily_landed_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,11 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -63,18 +67,48 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def hadoop_path(spark: SparkSession, uri: str) -> tuple[JavaObject, JavaObject]:
+    """A path and its file system, as the cluster's storage settings define it."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(uri)
+    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary_tables", default=None)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Removes the settled tables made inside the block when it ends.
+
+    For work that long-running jobs repeat; results must be written before the end.
+    """
+    made: list[str] = []
+    token = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        for folder in made:
+            path, files = hadoop_path(spark, folder)
+            files.delete(path, True)
+            files.cancelDeleteOnExit(path)
+
+
 def settled(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once to the shared folder and read back.
 
     Later steps neither repeat its work nor depend on an executor that may be
     lost, and Spark knows its true size when it chooses between join strategies.
-    The folder is removed when the session's JVM ends.
+    The folder is removed at the end of the ``temporary_tables`` block around the
+    call, or else when the session's JVM ends.
     """
     spark = df.sparkSession
     folder = fresh_folder(spark, purpose)
     df.write.parquet(folder)
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(path)
+    path, files = hadoop_path(spark, folder)
+    files.deleteOnExit(path)
+    if (made := _temporary.get()) is not None:
+        made.append(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
 

@@ -15,10 +15,12 @@ from farelens.streaming.jobs import (
     start_offer_ingest,
     start_seasonal_fares,
 )
+from farelens.streaming.publishing import read_published
 
 __all__ = [
     "daily_landed_counts",
     "landed_lines_stream",
+    "read_published",
     "start_daily_landed_counts",
     "start_monthly_volume",
     "start_offer_ingest",

@@ -10,6 +10,8 @@ from farelens.functions.time import year_month
 from farelens.operators import fares
 from farelens.operators.ingest import VALID, ingest_offer_lines, line_validity
 from farelens.schema import LANDED_LINES_SCHEMA, LINE_KEY
+from farelens.session import temporary_tables
+from farelens.streaming.publishing import Publisher
 
 
 def landed_lines_stream(
@@ -71,13 +73,15 @@ def start_monthly_volume(
     """Running count of valid lines per year and month of flight, republished after each batch.
 
     The counts live in the state store (one row per month); each batch
-    overwrites the published table with the complete, current counts.
+    publishes the complete, current counts, which ``read_published`` reads.
     """
     months = ingest_offer_lines(lines, [], ["flightDate"]).select(year_month("flightDate").alias("year_month"))
     counts = months.groupBy("year_month").agg(F.count(F.lit(1)).alias("n"))
 
+    publisher = Publisher(result_uri)
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_uri)
+        publisher.publish(batch)
 
     writer = (
         counts.writeStream.outputMode("complete")
@@ -101,14 +105,17 @@ def start_seasonal_fares(
     The state holds the additive (route, month) sums: distance sum, line count
     and fare cent sum, one row per route and month. After each batch the
     route classes are recomputed from those sums, because a new route can move
-    the bounds, and the published result is replaced.
+    the bounds, and the result is published anew for ``read_published``.
     """
     facts = fares.route_facts(ingest_offer_lines(lines, [], fares.FACT_FIELDS))
     sums = fares.route_month_totals(facts)
 
+    publisher = Publisher(result_uri)
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        totals = fares.classify_route_month_totals(batch, labels, rule)
-        fares.monthly_avg_fare(totals).write.mode("overwrite").parquet(result_uri)
+        with temporary_tables(batch.sparkSession):
+            totals = fares.classify_route_month_totals(batch, labels, rule)
+            publisher.publish(fares.monthly_avg_fare(totals))
 
     writer = (
         sums.writeStream.outputMode("complete")

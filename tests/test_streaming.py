@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from farelens.operators.ingest import ingest_offer_lines
 from farelens.plans.seasonal_job import seasonal_result
 from farelens.schema import LINE_KEY
+from farelens.session import settled, temporary_tables
 from farelens.sources.tables import read_offer_lines
 from farelens.streaming import jobs
+from farelens.streaming.publishing import KEPT_VERSIONS, Publisher, read_published
 
 LABELS = ["short", "medium", "long"]
 
@@ -50,7 +52,7 @@ def test_streaming_fares_equal_the_batch_job_after_restarts(spark, sf_tiny, tmp_
     for stage in thirds:
         _land(spark, lines, landing, stage)
         _run(jobs.start_seasonal_fares, spark, landing, LABELS, out, ckpt)
-    got = {(r.month, r.distance_class): r.avg_fare for r in spark.read.parquet(out).collect()}
+    got = {(r.month, r.distance_class): r.avg_fare for r in read_published(spark, out).collect()}
     want = {(r.month, r.distance_class): r.avg_fare for r in seasonal_result(lines, LABELS, 2).collect()}
     assert got == want
 
@@ -65,9 +67,32 @@ def test_counts_survive_restarts(spark, sf_tiny, tmp_dir):
         _run(jobs.start_daily_landed_counts, spark, landing, parts, parts_ckpt)
     valid = ingest_offer_lines(lines, [])
     want = {r.ym: r["count"] for r in valid.groupBy(F.date_format("flightDate", "yyyy-MM").alias("ym")).count().collect()}
-    assert {r.year_month: r.n for r in spark.read.parquet(vol).collect()} == want
+    assert {r.year_month: r.n for r in read_published(spark, vol).collect()} == want
     daily = jobs.daily_landed_counts(spark.read.parquet(parts)).agg(
         F.sum("n_files").alias("f"), F.sum("n_lines").alias("l")
     ).first()
     assert daily.l == lines.count()
     assert daily.f == lines.select("file_name").distinct().count()
+
+
+def test_readers_find_the_last_complete_version(spark, tmp_dir):
+    out = os.path.join(tmp_dir, "published")
+    publisher = Publisher(out)
+    for n in range(KEPT_VERSIONS + 2):
+        publisher.publish(spark.range(n, n + 1))
+    assert len(os.listdir(out)) == KEPT_VERSIONS
+    # A version whose writing was broken off has files but no completion mark.
+    spark.range(99).write.parquet(os.path.join(out, "000000000099-broken"))
+    os.remove(os.path.join(out, "000000000099-broken", "_SUCCESS"))
+    assert [r.id for r in read_published(spark, out).collect()] == [KEPT_VERSIONS + 1]
+    # A new publisher, as after a restart, goes on from there and leaves older folders alone.
+    Publisher(out).publish(spark.range(7, 8))
+    assert [r.id for r in read_published(spark, out).collect()] == [7]
+
+
+def test_temporary_tables_are_removed(spark):
+    with temporary_tables(spark):
+        table = settled(spark.range(3), "short-lived")
+        folder = os.path.dirname(table.inputFiles()[0].removeprefix("file://"))
+        assert table.count() == 3 and os.path.exists(folder)
+    assert not os.path.exists(folder)
