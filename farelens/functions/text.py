@@ -65,6 +65,12 @@ def to_int32(c: Column | str) -> Column:
     return F.when(text.rlike(INT_PATTERN), text.try_cast("int"))
 
 
+def to_int64(c: Column | str) -> Column:
+    """An optionally signed ASCII integer that fits in 64 bits; anything else is null."""
+    text = _col(c)
+    return F.when(text.rlike(INT_PATTERN), text.try_cast("long"))
+
+
 def to_int32_trimmed(c: Column | str) -> Column:
     """``to_int32`` for text already trimmed of control characters and spaces.
 

@@ -14,6 +14,7 @@ from farelens.plans.fare_queries import VALID_LINES_SQL, label_list
 from farelens.session import fresh_folder, prepare_session
 from farelens.sources.tables import table_path
 from farelens.streaming import jobs
+from farelens.streaming.alerts import read_fare_drops
 from farelens.streaming.publishing import read_published
 
 
@@ -51,6 +52,13 @@ def daily_landed_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.daily_landed_counts(spark.read.parquet(out))
 
 
+def fare_drop_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landing at which a flight became cheaper than ever before."""
+    out, ckpt = fresh_folder(spark, "fare-drops"), fresh_folder(spark, "fare-drops-checkpoint")
+    jobs.start_fare_drop_alerts(_landed(spark, tables_dir), out, ckpt).awaitTermination()
+    return read_fare_drops(spark.read.parquet(out))
+
+
 # Reference SQL (DuckDB): the final result of each stream equals a batch query.
 
 STREAMING_MONTHLY_VOLUME_SQL = f"""WITH {VALID_LINES_SQL}
@@ -60,3 +68,13 @@ DAILY_LANDED_COUNTS_SQL = f"""WITH {VALID_LINES_SQL}
 SELECT CAST(timezone('UTC', landed_at) AS DATE) AS landing_day, count(DISTINCT file_name) AS n_files,
        count(*) AS n_lines, count(*) FILTER (WHERE is_valid) AS n_valid
 FROM flagged GROUP BY 1"""
+
+FARE_DROP_ALERTS_SQL = f"""WITH {VALID_LINES_SQL},
+landings AS (
+  SELECT t[1] AS legId, flightDate, landed_at, min(totalFare) AS new_fare FROM valid GROUP BY ALL
+), beside AS (
+  SELECT *, min(new_fare) OVER (PARTITION BY legId, flightDate ORDER BY landed_at
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous_fare
+  FROM landings
+)
+SELECT * FROM beside WHERE new_fare < previous_fare"""

@@ -7,10 +7,12 @@ twice. No watermark drops data: a file that lands late is processed like any
 other.
 """
 
+from farelens.streaming.alerts import read_fare_drops
 from farelens.streaming.jobs import (
     daily_landed_counts,
     landed_lines_stream,
     start_daily_landed_counts,
+    start_fare_drop_alerts,
     start_monthly_volume,
     start_offer_ingest,
     start_seasonal_fares,
@@ -20,8 +22,10 @@ from farelens.streaming.publishing import read_published
 __all__ = [
     "daily_landed_counts",
     "landed_lines_stream",
+    "read_fare_drops",
     "read_published",
     "start_daily_landed_counts",
+    "start_fare_drop_alerts",
     "start_monthly_volume",
     "start_offer_ingest",
     "start_seasonal_fares",

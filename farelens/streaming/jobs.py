@@ -11,6 +11,7 @@ from farelens.operators import fares
 from farelens.operators.ingest import VALID, ingest_offer_lines, line_validity
 from farelens.schema import LANDED_LINES_SCHEMA, LINE_KEY
 from farelens.session import temporary_tables
+from farelens.streaming.alerts import FLIGHT, fare_drops
 from farelens.streaming.publishing import Publisher
 
 
@@ -63,6 +64,28 @@ def start_offer_ingest(
     return _start(writer, available_now, processing_time)
 
 
+def start_fare_drop_alerts(
+    lines: DataFrame,
+    table_uri: str,
+    checkpoint_uri: str,
+    available_now: bool = True,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Appends an alert to a Parquet table whenever a flight lands cheaper than in all earlier landings.
+
+    ``read_fare_drops`` reads the table. Prices live in the state store and the file sink
+    logs each micro-batch, so a restarted job neither loses nor repeats an alert.
+    """
+    offers = ingest_offer_lines(lines, ["landed_at"], [*FLIGHT, "totalFare"])
+    writer = (
+        fare_drops(offers).writeStream.format("parquet")
+        .outputMode("append")
+        .option("checkpointLocation", checkpoint_uri)
+        .option("path", table_uri)
+    )
+    return _start(writer, available_now, processing_time)
+
+
 def start_monthly_volume(
     lines: DataFrame,
     result_uri: str,

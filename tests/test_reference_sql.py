@@ -35,6 +35,8 @@ CASES = [
     (FQ.lead_time_fares, FQ.LEAD_TIME_FARES_SQL),
     (HQ.airline_fare_summary, HQ.AIRLINE_FARE_SUMMARY_SQL),
     (HQ.flight_fare_history, HQ.FLIGHT_FARE_HISTORY_SQL),
+    (HQ.split_ticket_fares, HQ.SPLIT_TICKET_FARES_SQL),
+    (HQ.itinerary_audit, HQ.ITINERARY_AUDIT_SQL),
     (PQ.prepare_itineraries, PQ.WIDE_SQL),
     (PQ.table_shape, PQ.TABLE_SHAPE_SQL),
     (PQ.column_info, PQ.COLUMN_INFO_SQL),
@@ -62,6 +64,7 @@ CASES = [
     (SQ.streaming_monthly_volume, SQ.STREAMING_MONTHLY_VOLUME_SQL),
     (SQ.streaming_seasonal_fares, FQ.SEASONAL_FARES_SQL),
     (SQ.daily_landed_counts, SQ.DAILY_LANDED_COUNTS_SQL),
+    (SQ.fare_drop_alerts, SQ.FARE_DROP_ALERTS_SQL),
 ]
 
 
@@ -72,7 +75,8 @@ def test_query_matches_reference_sql(spark, sf_small, query, sql):
 
 ODD_CASES = [c for c in CASES if c[0] in (
     IQ.ingest_offer_lines, IQ.valid_line_count_by_file, FQ.seasonal_fares, FQ.seasonal_fares_single_scan,
-    FQ.seasonal_fares_itineraries, FQ.lead_time_fares, HQ.airline_fare_summary, HQ.flight_fare_history, PQ.duplicate_count, PQ.null_counts, PQ.describe_columns, PQ.histograms,
+    FQ.seasonal_fares_itineraries, FQ.lead_time_fares, HQ.airline_fare_summary, HQ.flight_fare_history,
+    HQ.split_ticket_fares, HQ.itinerary_audit, SQ.fare_drop_alerts, PQ.duplicate_count, PQ.null_counts, PQ.describe_columns, PQ.histograms,
     PQ.correlation_matrix, PQ.value_shares, PQ.category_dictionary, PQ.segment_route_counts,
 )]
 

@@ -1,15 +1,19 @@
 """Streaming jobs: files landing in stages, stops and restarts."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
+from rows import VALID_FIELDS, with_field
+
 from farelens.operators.ingest import ingest_offer_lines
 from farelens.plans.seasonal_job import seasonal_result
-from farelens.schema import LINE_KEY
+from farelens.schema import LANDED_LINES_SCHEMA, LINE_KEY
 from farelens.session import settled, temporary_tables
 from farelens.sources.tables import read_offer_lines
 from farelens.streaming import jobs
+from farelens.streaming.alerts import read_fare_drops
 from farelens.streaming.publishing import KEPT_VERSIONS, Publisher, read_published
 
 LABELS = ["short", "medium", "long"]
@@ -75,6 +79,22 @@ def test_counts_survive_restarts(spark, sf_tiny, tmp_dir):
     assert daily.f == lines.select("file_name").distinct().count()
 
 
+def test_fare_drops_do_not_depend_on_batches_and_restarts(spark, tmp_dir):
+    landing, table, ckpt = (os.path.join(tmp_dir, name) for name in ("landing", "alerts", "ckpt"))
+    # Invented landings of one flight: (day, fares); the second day's lines come in two batches.
+    batches = [[(1, [200.0])], [(2, [190.0, 190.0])], [(2, [180.0]), (3, [180.0])], [(4, [185.0]), (5, [150.0, 170.0])]]
+    for number, batch in enumerate(batches):
+        lines = [
+            (f"file-{number}-{day}", i, dt.datetime(2022, 5, day), with_field(12, str(fare)))
+            for day, fares in batch for i, fare in enumerate(fares, 1)
+        ]
+        spark.createDataFrame(lines, LANDED_LINES_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, str(number)))
+        _run(jobs.start_fare_drop_alerts, spark, landing, table, ckpt)
+    written = spark.read.parquet(table)
+    got = sorted((r.legId, r.landed_at.day, r.new_fare, r.previous_fare) for r in read_fare_drops(written).collect())
+    assert got == [(VALID_FIELDS[0], 2, 180.0, 200.0), (VALID_FIELDS[0], 5, 150.0, 180.0)]
+
+
 def test_readers_find_the_last_complete_version(spark, tmp_dir):
     out = os.path.join(tmp_dir, "published")
     publisher = Publisher(out)
