@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from farelens.llm.columns import add_from_text, quoted, text_slices
 from farelens.llm.words import hash_words, text_of_each
+from farelens.session import settled
 from farelens.sources.tables import table_path
 
 TRAINING_TEXTS = 10_000
@@ -129,6 +130,20 @@ def _telling_features(rows: DataFrame) -> np.ndarray:
     return np.array([r.feature for r in best.collect()], np.uint32)
 
 
+def training_texts(labelled: DataFrame, text: str, label: str, max_texts: int) -> DataFrame:
+    """About ``max_texts`` different labelled texts at most, as (text, label), written once.
+
+    They are chosen by a hash, and copies count once, so however often a text is repeated
+    the sample keeps its bound.
+    """
+    rows = labelled.select(
+        F.coalesce(F.col(quoted(text)), F.lit("")).alias("text"), F.col(quoted(label)).cast("double").alias("label")
+    ).where("label is not null")
+    share = min(1.0, max_texts / max(1, rows.count()))
+    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    return settled(chosen.dropDuplicates(), "toxicity-training")
+
+
 def learn_toxicity(
     labelled: DataFrame,
     text: str = "text",
@@ -138,15 +153,10 @@ def learn_toxicity(
 ) -> ToxicityModel:
     """A scoring model from labelled texts.
 
-    Learns from about ``max_texts`` rows with a label, chosen by a hash of their text
-    (all, if there are no more). Without any row the model knows the lexicon alone.
+    Learns from about ``max_texts`` different texts with a label (all, if there are no
+    more). Without any the model knows the lexicon alone.
     """
-    rows = labelled.select(
-        F.coalesce(F.col(quoted(text)), F.lit("")).alias("text"), F.col(quoted(label)).cast("double").alias("label")
-    ).where("label is not null")
-    share = min(1.0, max_texts / max(1, rows.count()))
-    rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)))
-
+    rows = training_texts(labelled, text, label, max_texts)
     lexical = np.unique((hash_words(pa.array(list(lexicon), pa.string())).hashes >> np.uint64(32)).astype(np.uint32))
     telling = _telling_features(rows)
     features = np.unique(np.concatenate([lexical, telling]))

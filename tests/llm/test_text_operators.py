@@ -213,6 +213,12 @@ def test_toxicity_of_unseen_texts(spark):
     assert odd.columns.count("score") == 1
 
 
+def test_copies_do_not_fill_the_toxicity_sample(spark):
+    rows = [("the same words", 1)] * 500 + [(None, 0), ("", 0), ("unlabelled", None), ("other words", 0)]
+    sample = toxicity.training_texts(spark.createDataFrame(rows, "text string, toxic int"), "text", "toxic", 10_000)
+    assert sorted(map(tuple, sample.collect())) == [("", 0.0), ("other words", 0.0), ("the same words", 1.0)]
+
+
 def test_toxicity_without_labels_knows_the_lexicon(spark):
     model = toxicity.learn_toxicity(spark.createDataFrame([], "text string, toxic int"))
     found = toxicity.score_toxicity(table(spark, ["you idiot, you moron", "good day"]), model).collect()
