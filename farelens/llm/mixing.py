@@ -1,11 +1,13 @@
 """Mixing sources to target weights by fair scheduling of blocks.
 
 Each source's rows are cut into equal blocks, and one block is placed per slot.
-Within a cycle of ``n`` slots in which a source places ``c`` blocks, its block
-``j`` (from 1) is released at slot ``(j-1)*n/c`` and due by slot ``j*n/c``; the
-released block with the earliest deadline goes next. Such a schedule never drifts
-from the target by a whole block, and at the end of a cycle it is exact, so one
-computed cycle can be repeated for as long as the sources last.
+A source's share of a cycle is seldom a whole number of full blocks, so its blocks
+are made a little smaller: a share of 8.39 full blocks becomes 9 blocks of 0.93.
+Within a cycle of ``n`` rows in which a source places ``c`` blocks, its block ``j``
+(from 1) is released at row ``(j-1)*n/c`` and due by row ``j*n/c``; the released
+block with the earliest deadline goes next. Such a schedule stays within a full block
+of the target, and at the end of a cycle it is exact to the row, so one computed
+cycle can be repeated for as long as the sources last.
 """
 
 from __future__ import annotations
@@ -39,11 +41,11 @@ def mix_sources(
 ) -> DataFrame:
     """All rows of ``docs`` in mixed order, with ``mix_block`` and ``mix_row`` (place in the block).
 
-    ``weights`` holds one positive weight per source; they are rounded to whole
-    blocks per cycle, at least one. Every row appears once: a source that runs out
-    is spread evenly over its last cycle, and the others go on in their own
-    proportions. A null source is a source; one without a weight gets the smallest
-    share. Rows of a source are shuffled by a hash of ``order_by``, so ties, nulls
+    ``weights`` holds one positive weight per source. A block has ``block_rows`` rows
+    at most; a source with less than a row per cycle leaves some block numbers
+    unused. Every row appears once: a source that runs out is spread evenly over its
+    last cycle, and the others go on in their own proportions. A null source is a
+    source; one without a weight gets the smallest one. Rows of a source are shuffled by a hash of ``order_by``, so ties, nulls
     and repeated rows are fine. Input columns called mix_block or mix_row are
     replaced. An empty table stays empty.
     """
@@ -64,8 +66,8 @@ def mix_sources(
         grouped.withColumn("_number", F.row_number().over(in_group) - 1)
         .join(offsets, ["_key", "_group"])
         .withColumn("_number", F.col("_number") + F.col("_offset"))
-        .withColumn("_block", F.expr(f"_number div {int(block_rows)}"))
-        .join(F.broadcast(plan.select("_key", "per_cycle", "phases")), "_key")
+        .join(F.broadcast(plan.select("_key", "per_cycle", "block_size", "phases")), "_key")
+        .withColumn("_block", _block_of(F.col("_number"), F.col("block_size")))
         .withColumn("_cycle", F.expr("_block div per_cycle"))
     )
     phase = F.element_at(F.filter("phases", lambda p: p["first_cycle"] <= F.col("_cycle")), -1)
@@ -76,7 +78,7 @@ def mix_sources(
             + (F.col("_cycle") - F.col("_phase.first_cycle")) * F.col("_phase.size")
             + F.get("_phase.slots", F.expr("cast(_block % per_cycle as int)"))
         ).alias("mix_block"),
-        F.expr(f"cast(_number % {int(block_rows)} as int)").alias("mix_row"),
+        (F.col("_number") - _first_row(F.col("_block"), F.col("block_size"))).cast("int").alias("mix_row"),
     )
     return placed.orderBy("mix_block", "mix_row")
 
@@ -86,6 +88,17 @@ def _source_key(source: str) -> Column:
     return F.to_json(F.struct(F.col(quoted(source)).cast("string").alias("s")))
 
 
+def _first_row(block: Column, size: Column) -> Column:
+    """The number of a block's first row, when blocks have ``size`` rows on average."""
+    return F.ceil(block * size)
+
+
+def _block_of(number: Column, size: Column) -> Column:
+    """The block that holds a source's row ``number``."""
+    near = F.floor(number / size)  # a division may round across the border of two blocks
+    return near + (_first_row(near + 1, size) <= number).cast("long") - (_first_row(near, size) > number).cast("long")
+
+
 def _mixing_plan(docs: DataFrame, weights: DataFrame, block_rows: int, cycle_blocks: int) -> DataFrame:
     """Per source: its rows, its blocks per cycle and its slots in every phase.
 
@@ -97,21 +110,19 @@ def _mixing_plan(docs: DataFrame, weights: DataFrame, block_rows: int, cycle_blo
     everything = Window.partitionBy(F.lit(0))
     shares = (
         rows.join(wanted, "_key", "left")
-        .withColumn("weight", F.coalesce("weight", F.lit(0.0)))
-        .withColumn("share", F.col("weight") / F.greatest(F.sum("weight").over(everything), F.lit(1e-300)) * cycle_blocks)
-        .withColumn("whole", F.greatest(F.floor("share"), F.lit(1)))
-        .withColumn("missing", F.lit(cycle_blocks) - F.sum("whole").over(everything))
-        .withColumn(
-            "rank", F.row_number().over(everything.orderBy((F.col("share") - F.floor("share")).desc(), "_key"))
-        )
-        .withColumn("per_cycle", F.col("whole") + (F.col("rank") <= F.col("missing")).cast("long"))
-        .withColumn("blocks", F.ceil(F.col("rows") / block_rows))
+        .withColumn("weight", F.when(F.col("weight") > 0, F.col("weight")))
+        .withColumn("weight", F.coalesce("weight", F.min("weight").over(everything), F.lit(1.0)))
+        .withColumn("share", F.col("weight") / F.sum("weight").over(everything) * cycle_blocks)
+        .withColumn("per_cycle", F.greatest(F.ceil(F.col("share") - 1e-9), F.lit(1)))
+        .withColumn("fill", F.col("share") / F.col("per_cycle"))
+        .withColumn("block_size", F.when(F.abs(F.col("fill") - 1) < 1e-9, 1.0).otherwise(F.col("fill")) * block_rows)
+        .withColumn("blocks", _block_of(F.col("rows") - 1, F.col("block_size")) + 1)
     )
-    planned = settled(shares.select("_key", "rows", "per_cycle", "blocks"), "mixing-plan")
+    planned = settled(shares.select("_key", "rows", "per_cycle", "block_size", "blocks"), "mixing-plan")
     if planned.count() > MAX_SOURCES:
         raise ValueError(f"more than {MAX_SOURCES} sources to mix; group them into fewer")
 
-    source = F.struct("_key", "rows", "per_cycle", "blocks")
+    source = F.struct("_key", "rows", "per_cycle", "block_size", "blocks")
     together = planned.agg(F.sort_array(F.collect_list(source)).alias("sources"))
     ends = F.transform("sources", lambda s: F.floor(s["blocks"] / s["per_cycle"]))
     cycles = F.array_sort(
@@ -130,7 +141,7 @@ def _mixing_plan(docs: DataFrame, weights: DataFrame, block_rows: int, cycle_blo
         )
         .withColumn("size", F.aggregate("counts", F.lit(0).cast("long"), lambda total, n: total + n))
         .where("size > 0")
-        .withColumn("order", earliest_deadline_first(F.col("counts"), F.col("size")))
+        .withColumn("order", earliest_deadline_first(F.col("counts"), F.col("size"), F.col("sources.block_size")))
         .withColumn(
             "first_slot",
             F.aggregate(
@@ -146,29 +157,43 @@ def _mixing_plan(docs: DataFrame, weights: DataFrame, block_rows: int, cycle_blo
         )
     )
     return settled(
-        phases.groupBy("source._key", "source.rows", "source.per_cycle").agg(
+        phases.groupBy("source._key", "source.rows", "source.per_cycle", "source.block_size").agg(
             F.sort_array(F.collect_list(F.struct("first_cycle", "first_slot", "size", "slots"))).alias("phases")
         ),
         "mixing-phases",
     )
 
 
-def earliest_deadline_first(counts: Column, size: Column) -> Column:
-    """The source number placed in each of ``size`` slots; source ``i`` places ``counts[i]`` blocks."""
+def earliest_deadline_first(counts: Column, size: Column, lengths: Column | None = None) -> Column:
+    """The source number placed in each of ``size`` slots; source ``i`` places ``counts[i]`` blocks.
+
+    Its blocks have ``lengths[i]`` rows, or all blocks are equally long.
+    """
+    lengths = F.transform(counts, lambda n: F.lit(1.0)) if lengths is None else lengths
+    rows = F.aggregate(F.zip_with(counts, lengths, lambda n, length: n * length), F.lit(0.0), lambda a, b: a + b)
 
     def place(state: Column, slot: Column) -> Column:
         ready = F.transform(
-            counts,
-            lambda n, i: F.when(
-                (F.get(state["placed"], i) < n) & (F.get(state["placed"], i) * size <= slot * n + n - 1),
-                F.struct(F.ceil((F.get(state["placed"], i) + 1) * size / n).alias("due"), i.alias("source")),
+            state["left"],
+            lambda s, i: F.when(
+                (s["placed"] < s["count"])
+                & (s["placed"] * state["rows"] < (state["passed"] + s["length"]) * s["count"] - 1e-9),
+                F.struct(((s["placed"] + 1) / s["count"]).alias("due"), i.alias("source")),
             ),
         )
         return F.get(
             F.transform(
                 F.array(F.array_min(ready)["source"]),
                 lambda chosen: F.struct(
-                    F.transform(state["placed"], lambda done, i: done + (i == chosen).cast("long")).alias("placed"),
+                    F.transform(
+                        state["left"],
+                        lambda s, i: F.struct(
+                            s["count"].alias("count"), s["length"].alias("length"),
+                            (s["placed"] + (i == chosen).cast("long")).alias("placed"),
+                        ),
+                    ).alias("left"),
+                    state["rows"].alias("rows"),
+                    (state["passed"] + F.get(state["left"], chosen)["length"]).alias("passed"),
                     F.concat(state["order"], F.array(chosen)).alias("order"),
                 ),
             ),
@@ -176,7 +201,12 @@ def earliest_deadline_first(counts: Column, size: Column) -> Column:
         )
 
     start = F.struct(
-        F.transform(counts, lambda n: F.lit(0).cast("long")).alias("placed"),
+        F.zip_with(
+            counts, lengths,
+            lambda n, length: F.struct(n.alias("count"), length.alias("length"), F.lit(0).cast("long").alias("placed")),
+        ).alias("left"),
+        rows.alias("rows"),
+        F.lit(0.0).alias("passed"),
         F.array().cast("array<int>").alias("order"),
     )
     return F.aggregate(F.sequence(F.lit(0).cast("long"), size - 1), start, place)["order"]

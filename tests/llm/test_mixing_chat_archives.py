@@ -30,6 +30,26 @@ def test_mixing_stays_within_a_block_of_the_targets(spark):
             assert abs(order[:end].count(source) - end * share / 10) < 1
 
 
+@pytest.mark.parametrize(("small", "cycle_blocks"), [(19, 200), (60, 20)])
+def test_uneven_shares_do_not_add_up_to_a_drift(spark, small, cycle_blocks):
+    sizes = {"big": 9000} | {f"s{i}": 18_000 // small for i in range(small)}
+    docs = spark.createDataFrame([(f"{s}-{i}", s) for s, n in sizes.items() for i in range(n)], "doc_id string, source string")
+    weights = {s: n**0.7 for s, n in sizes.items()}
+    total = sum(weights.values())
+    mixed = mixing.mix_sources(docs, mixing.smoothed_weights(docs), cycle_blocks=cycle_blocks).collect()
+    assert len({r.doc_id for r in mixed}) == len(mixed) == sum(sizes.values())
+    assert all(0 <= r.mix_row < mixing.BLOCK_ROWS for r in mixed)
+    placed, worst = dict.fromkeys(sizes, 0), 0
+    # The small sources run out together; until a cycle before that, the targets are those given.
+    last = int(min(n * total / weights[s] for s, n in sizes.items())) - cycle_blocks * mixing.BLOCK_ROWS
+    for at, row in enumerate(mixed[:last], 1):
+        placed[row.source] += 1
+        if mixed[at].mix_block != row.mix_block:
+            worst = max(worst, *(abs(n - at * weights[s] / total) for s, n in placed.items()))
+    assert last > 3 * cycle_blocks * mixing.BLOCK_ROWS
+    assert 0 < worst < mixing.BLOCK_ROWS
+
+
 def test_mixing_handles_repeated_rows_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a", "x")] * 50 + [(None, "b", None)] * 9, "doc_id int, source string, text string")
     weights = mixing.smoothed_weights(docs)
