@@ -1,13 +1,16 @@
 """Finding licence notices with a trained paragraph classifier.
 
-A softmax regression over sparse word n-grams assigns every paragraph (line) to a
-licence family or to none. It is trained on known notices, cut and embedded in other
-text, and on ordinary paragraphs; its probabilities are calibrated on variants it has
-not seen. A predicted family counts once the paragraph also resembles one of its notices.
+A softmax regression over sparse word n-grams assigns a passage to a licence family or
+to none. It is trained on known notices, cut and embedded in other text, and on ordinary
+paragraphs; its probabilities are calibrated on variants it has not seen. A family counts
+once the passage also resembles one of its notices. Passages are single lines and
+overlapping windows of a paragraph's words, so that wrapped notices are found as well; a
+passage is read again without the names found in it, as it may cite several licences.
 """
 
 from __future__ import annotations
 
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farelens.llm.columns import add_from_text, quoted
-from farelens.llm.words import hash_words, runs_of_words, text_of_each
+from farelens.llm.words import Words, hash_words, runs_of_words, text_of_each
 from farelens.sources.tables import table_path
 
 UNKNOWN = "unknown"
@@ -59,6 +62,8 @@ OTHER_USES = (
 )
 BACKGROUND_TEXTS = 1000
 _VARIANTS = 24
+#: Words per window and between the starts of two; every notice fits into one whole.
+WINDOW_WORDS, WINDOW_STEP = 48, 16
 
 
 class LicenseModel(NamedTuple):
@@ -67,6 +72,17 @@ class LicenseModel(NamedTuple):
     weights: np.ndarray
     bias: np.ndarray
     notices: list[list[np.ndarray]]  # per family, the word pairs of each notice
+    known: np.ndarray  # the word pairs of all notices
+    naming: np.ndarray  # those that are more than a usual phrase
+    least: np.ndarray  # per naming pair, the number of pairs in the shortest notice that has it
+
+
+class Notice(NamedTuple):
+    family: int
+    probability: float
+    resemblance: float
+    words: np.ndarray  # places of the words shared with the known notice
+    name: np.ndarray  # those that name the licence
 
 
 def _ngrams(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -150,7 +166,60 @@ def learn_licenses(background: list[str]) -> LicenseModel:
         for heat in (0.5, 0.7, 1.0, 1.4, 2.0, 3.0)
     }
     weights /= max(likelihood, key=likelihood.get)
-    return LicenseModel(families, features, weights[:-1], weights[-1], [[], *pairs.values()])
+    phrases = np.concatenate([runs_of_words(hash_words(pa.array([p.format("\n")])), 2)[0] for p in PHRASES])
+    naming = np.setdiff1d(every, phrases)
+    least = np.full(len(naming), len(every))
+    for notice in (n for family in pairs.values() for n in family):
+        least[np.isin(naming, notice)] = np.minimum(least[np.isin(naming, notice)], len(notice))
+    return LicenseModel(families, features, weights[:-1], weights[-1], [[], *pairs.values()], every, naming, least)
+
+
+def _among(values: np.ndarray, ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each value in an ordered array, and whether it is there."""
+    at = np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)
+    return at, ordered[at] == values
+
+
+@cache
+def _word_set(texts: tuple[str, ...]) -> np.ndarray:
+    return np.unique(hash_words(pa.array(texts)).hashes)
+
+
+def _notices_in(
+    hashes: np.ndarray, model: LicenseModel, min_probability: float, min_resemblance: float
+) -> list[Notice]:
+    """The licences that a passage cites, each with its words' places in the passage."""
+    usual, joining = _word_set(PHRASES), _word_set(("and", "or"))
+    found: list[Notice] = []
+    places = np.arange(len(hashes))
+    while len(places) > 1:
+        words = Words(hashes[places], np.array([0, len(places)]), [])
+        pairs = runs_of_words(words, 2)[0]
+        grams = [words.hashes, pairs, runs_of_words(words, 3)[0]]
+        _, columns = _present([(g, np.zeros(len(g), np.int64)) for g in grams], model.features)
+        chances = _softmax((model.weights[columns].sum(axis=0) + model.bias)[None])[0]
+        names = np.isin(pairs, model.naming)
+        confirmed = None
+        for family in np.argsort(-chances, kind="stable"):
+            # Against no licence at all, since several licences share the rest.
+            probability = float(chances[family] / (chances[family] + chances[0]))
+            if family == 0 or probability < min_probability:
+                break
+            alike, known = max(((float(np.isin(n, pairs).mean()), i) for i, n in enumerate(model.notices[family])))
+            shared = np.isin(pairs, model.notices[family][known])
+            if alike >= min_resemblance and (shared & names).any():
+                at = np.flatnonzero(shared & names)
+                name = np.union1d(at, at + 1)
+                own = np.flatnonzero(~np.isin(words.hashes[name], usual))
+                if len(own):
+                    at = np.flatnonzero(shared)
+                    confirmed = Notice(int(family), probability, alike, places[np.union1d(at, at + 1)], places[name[own[0] :]])
+                    break
+        if confirmed is None:
+            break
+        found.append(confirmed)
+        places = places[~np.isin(places, confirmed.name) & ~np.isin(hashes[places], joining)]
+    return found
 
 
 def find_licenses(
@@ -158,35 +227,60 @@ def find_licenses(
 ) -> DataFrame:
     """``docs`` with ``licenses``: the notices found in each whole text, in order.
 
-    Each has the paragraph's number and text, the licence family, its probability and
-    the share of a known notice's word pairs that the paragraph has. Null and empty
-    texts have none. An input column called licenses is replaced.
+    Each has the number of the line it begins in, the licence family, its probability,
+    the share of a known notice's word pairs that it has, and the text of its lines. A
+    paragraph ends at a line without words. Null and empty texts have none. An input
+    column called licenses is replaced.
     """
 
     def compute(texts: pa.Array) -> list[pa.Array]:
         parts = pc.split_pattern(texts, "\n")
-        paragraphs, parents = pc.list_flatten(parts), pc.list_parent_indices(parts).to_numpy()
-        grams = _ngrams(paragraphs)
-        rows, columns = _present(grams, model.features)
-        candidates, row = np.unique(rows, return_inverse=True)
-        scores = np.zeros((len(candidates), len(model.families)), np.float32) + model.bias
-        np.add.at(scores, row, model.weights[columns])
+        lines, parents = pc.list_flatten(parts), pc.list_parent_indices(parts).to_numpy()
+        hashes, bounds, _ = hash_words(lines)
         found: list[list[dict[str, object]]] = [[] for _ in range(len(texts))]
-        if len(candidates):
-            chances = _softmax(scores)
-            best = chances.argmax(axis=1)
-            first = np.searchsorted(parents, np.arange(len(texts)))
-            for at in np.flatnonzero((best > 0) & (chances.max(axis=1) >= min_probability)):
-                number = int(candidates[at])
-                pairs = np.unique(runs_of_words(hash_words(paragraphs.slice(number, 1)), 2)[0])
-                alike = max(np.isin(n, pairs).mean() for n in model.notices[best[at]])
-                if alike >= min_resemblance:
-                    parent = int(parents[number])
-                    found[parent].append({
-                        "paragraph": number - int(first[parent]), "family": model.families[best[at]],
-                        "probability": float(chances[at, best[at]]), "resemblance": float(alike),
-                        "notice": paragraphs[number].as_py(),
-                    })
+        filled = np.diff(bounds) > 0
+        begins = filled.copy()
+        begins[1:] &= ~filled[:-1] | (parents[1:] != parents[:-1])
+        paragraphs = np.append(bounds[:-1][begins], len(hashes))
+        pairs, pair_bounds = runs_of_words(Words(hashes, paragraphs, []), 2)
+        # The place of each pair's first word; a paragraph's last word begins none.
+        places = np.arange(len(pairs)) + np.repeat(paragraphs[:-1] - pair_bounds[:-1], np.diff(pair_bounds))
+        # Only pairs with enough other known ones around them can belong to a notice.
+        known = np.flatnonzero(_among(pairs, model.known)[1])
+        at, names = _among(pairs[known], model.naming)
+        near = places[known]
+        around = np.searchsorted(near, near + WINDOW_WORDS, "right") - np.searchsorted(near, near - WINDOW_WORDS)
+        naming = near[names & (around >= min_resemblance * model.least[at] - 1e-9)]
+        taken: set[int] = set()
+
+        def read(start: int, end: int) -> None:
+            for notice in _notices_in(hashes[start:end], model, min_probability, min_resemblance):
+                name = range(start + int(notice.name[0]), start + int(notice.name[-1]) + 1)
+                if not taken.isdisjoint(name):
+                    continue
+                taken.update(name)
+                first, last = np.searchsorted(bounds, start + notice.words[[0, -1]], "right") - 1
+                parent = int(parents[first])
+                found[parent].append({
+                    "paragraph": int(first - np.searchsorted(parents, parent)), "family": model.families[notice.family],
+                    "probability": notice.probability, "resemblance": notice.resemblance,
+                    "notice": "\n".join(lines.slice(first, last - first + 1).to_pylist()),
+                })
+
+        for line in np.unique(np.searchsorted(bounds, naming, "right") - 1):
+            if bounds[line + 1] - bounds[line] <= WINDOW_WORDS:
+                read(int(bounds[line]), int(bounds[line + 1]))
+        left = np.array([p for p in naming.tolist() if p not in taken and p + 1 not in taken], np.int64)
+        windows: set[tuple[int, int]] = set()
+        for place, number in zip(left.tolist(), (np.searchsorted(paragraphs, left, "right") - 1).tolist(), strict=True):
+            low, high = int(paragraphs[number]), int(paragraphs[number + 1])
+            step = (place - low) // WINDOW_STEP
+            for start in range(max(0, step - WINDOW_WORDS // WINDOW_STEP + 1), step + 1):
+                windows.add((low + start * WINDOW_STEP, min(high, low + start * WINDOW_STEP + WINDOW_WORDS)))
+        for start, end in sorted(windows):
+            read(start, end)
+        for notices_found in found:
+            notices_found.sort(key=lambda n: n["paragraph"])
         fields = [("paragraph", pa.int32()), ("family", pa.string()), ("probability", pa.float64()),
                   ("resemblance", pa.float64()), ("notice", pa.string())]
         return [pa.array(found, pa.list_(pa.struct(fields)))]

@@ -267,3 +267,23 @@ def test_licence_notices(spark):
     found = licenses.find_licenses(table(spark, texts), model).select("doc_id", F.inline("licenses")).collect()
     assert [(r.doc_id, r.paragraph, r.family) for r in sorted(found)] == [(i, 2, f) for i, f in enumerate(lines)]
     assert [r.notice for r in sorted(found)] == list(lines.values())
+
+
+def test_wrapped_and_joint_licence_notices(spark):
+    draw = random.Random(6)
+    model = licenses.learn_licenses([sentence(draw, 12) for _ in range(200)])
+    wrapped = (
+        "Redistribution and use in source and binary forms, with or without\n"
+        "modification, are permitted provided that the following conditions are met:"
+    )
+    cases = {
+        f"{sentence(draw, 9)}\n\n{wrapped}\n\n{sentence(draw, 9)}": ["BSD"],
+        "Licensed under MIT or Apache-2.0": ["Apache", "MIT"],
+        "Licensed under the Apache License, Version 2.0 or the MIT License.": ["Apache", "MIT"],
+        "Licensed under the GNU Lesser General Public License, version 3.": ["LGPL"],
+        f"{sentence(draw, 300)} Released under the MIT License. {sentence(draw, 300)} "
+        f"Licensed under the Mozilla Public License, version 2.0. {sentence(draw, 90)}": ["MIT", "MPL"],
+    }
+    found = licenses.find_licenses(table(spark, list(cases)), model).select("doc_id", F.inline("licenses")).collect()
+    assert [sorted(r.family for r in found if r.doc_id == i) for i in range(len(cases))] == list(cases.values())
+    assert [(r.paragraph, r.notice) for r in found if r.doc_id == 0] == [(2, wrapped)]
