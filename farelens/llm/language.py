@@ -20,7 +20,7 @@ from farelens.llm.columns import add_from_text, quoted
 from farelens.sources.tables import table_path
 
 DIMENSIONS = 1024
-TRAINING_TEXTS = 20_000
+TRAINING_TEXTS = 20_000  # per language
 UNKNOWN = "und"
 _SYMBOLS = 128
 _TEXTS_AT_ONCE = 256
@@ -77,13 +77,18 @@ def learn_prototypes(
 ) -> dict[str, np.ndarray]:
     """A unit prototype vector per language.
 
-    Learns from about ``max_texts`` labelled rows, chosen by a hash of their text; all
-    of them if there are no more. Rows without text or language are left out.
+    Learns from about ``max_texts`` different texts of each language, chosen by a hash;
+    from all of them if there are no more, so that no language is lost in a large
+    table. Copies of a text count once. Rows without text or language are left out.
     """
     rows = labelled.select(F.col(quoted(text)).alias("text"), F.col(quoted(language)).cast("string").alias("lang"))
-    rows = rows.dropna()
-    share = min(1.0, max_texts / max(1, rows.count()))
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    rows = rows.dropna().withColumn("hash", F.xxhash64("text"))
+    shares = (
+        rows.select("lang", "hash").distinct().groupBy("lang").count()
+        .select("lang", (F.least(F.lit(1.0), max_texts / F.col("count")) * (1 << 30)).alias("below"))
+    )
+    drawn = rows.join(F.broadcast(shares), "lang").where(F.pmod("hash", F.lit(1 << 30)) < F.col("below"))
+    chosen = drawn.select("text", "lang").distinct()
 
     def bundle(batches):
         sums: dict[str, np.ndarray] = {}

@@ -253,6 +253,18 @@ def test_language_of_unseen_texts(spark):
     assert language.learn_prototypes(docs.limit(0)) == {}
 
 
+def test_rare_languages_and_copies_in_the_language_sample(spark):
+    draw = random.Random(4)
+    common = [("".join(draw.choices("abcdefgh ", k=60)), "common") for _ in range(3000)]
+    rare = [("".join(draw.choices("opqrstuv ", k=60)), "rare") for _ in range(3)]
+    docs = spark.createDataFrame(common + rare, "text string, lang string")
+    prototypes = language.learn_prototypes(docs, max_texts=20)
+    assert sorted(prototypes) == ["common", "rare"]
+    copied = spark.createDataFrame(common + rare + rare[:1] * 2000, "text string, lang string")
+    again = language.learn_prototypes(copied, max_texts=20)
+    assert all(abs(again[name] - prototypes[name]).max() < 1e-5 for name in prototypes)
+
+
 def test_licence_notices(spark):
     draw = random.Random(5)
     model = licenses.learn_licenses([sentence(draw, 12) for _ in range(200)])
