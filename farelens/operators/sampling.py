@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _MANTISSA = 2**53
+#: Copies of a row that one task expands at once; more of them are spread over the cluster.
+CHUNK_COPIES = 4096
 
 
 def row_uniform(seed: int, key: list[Column]) -> Column:
@@ -29,7 +31,12 @@ def sample_extracts(df: DataFrame, fractions: list[float], seed: int) -> DataFra
         raise ValueError("a fraction must lie in [0, 1]")
     columns = [F.col(c) for c in df.columns]
     copies = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
-    each = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies")))
+    few = copies.where(F.col("_copies") <= CHUNK_COPIES).withColumn("_first", F.lit(0).cast("long"))
+    chunks = F.sequence(F.lit(0).cast("long"), F.col("_copies") - 1, F.lit(CHUNK_COPIES).cast("long"))
+    many = copies.where(F.col("_copies") > CHUNK_COPIES).withColumn("_first", F.explode(chunks))
+    parts = few.unionByName(many.repartition("_first", *columns))
+    last = F.least(F.col("_first") + CHUNK_COPIES, F.col("_copies"))
+    each = parts.withColumn("_copy", F.explode(F.sequence(F.col("_first") + 1, last)))
     drawn = each.withColumn("_draw", row_uniform(seed, [*columns, F.col("_copy")]))
     kept = F.filter(F.array(*[F.lit(float(f)) for f in fractions]), lambda f: F.col("_draw") < f)
     return drawn.select(F.explode(kept).alias("fraction"), *columns)

@@ -159,3 +159,14 @@ def test_csv_files_load_like_the_landed_lines(spark, tmp_dir):
     assert len(rows) == 3
     assert sorted(r.fareBasisCode for r in rows) == ["KX,1", "X1", "X1"]
     assert sorted((r.seatsRemaining is None) for r in rows) == [False, False, True]
+
+
+def test_many_copies_of_a_row_are_drawn_in_several_tasks(spark):
+    copies = spark.range(50_000).selectExpr("'x' AS a", "cast(NULL AS int) AS b")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        drawn = sampling.sample_rows(copies, 1.0, 1).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(r["count"] for r in drawn) == 50_000
+    assert len(drawn) > 1
