@@ -25,12 +25,12 @@ def without(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return df.select(*[F.col(quoted(c)) for c in df.columns if c.lower() not in taken])
 
 
-def text_slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Cuts a batch into runs of rows with at most SLICE_BYTES of text (one row at least)."""
+def text_slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cuts a batch into runs of rows with at most ``most`` bytes of text (one row at least)."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()
     start, held = 0, 0
     for row, size in enumerate(sizes):
-        if row > start and held + size > SLICE_BYTES:
+        if row > start and held + size > most:
             yield batch.slice(start, row - start)
             start, held = row, 0
         held += size
