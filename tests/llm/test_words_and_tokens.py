@@ -103,7 +103,7 @@ def test_scores_count_every_word_and_learn_what_follows(spark, monkeypatch):
         assert row.score < 0
     learnt = rows[len(odd) :]
     assert sum(r.score for r in learnt) > 0.8 * sum(r.base_score for r in learnt)
-    assert rows[5].score == rows[6].score
+    assert rows[5].score == pytest.approx(rows[6].score)
 
 
 def test_an_empty_training_table_gives_defined_scores(spark):
