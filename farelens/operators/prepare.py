@@ -68,7 +68,7 @@ def prepare_itineraries(df: DataFrame, width: int | dict[str, int] | None = MAX_
         widths = {c: width for c in SEGMENT_COLUMNS}
     else:
         widths = width
-    return df.select(*_wide_projection(tuple(widths[c] for c in SEGMENT_COLUMNS)))
+    return drop_redundant_columns(df).select(*_wide_projection(tuple(widths[c] for c in SEGMENT_COLUMNS)))
 
 
 @lru_cache(maxsize=16)

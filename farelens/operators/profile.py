@@ -183,50 +183,36 @@ def histograms(df: DataFrame, cols: list[str], bins: int = 10) -> DataFrame:
 
     Bins are closed on the left and the last bin also holds the maximum; a
     constant column spans value +- 0.5. Empty bins are kept. The first pass
-    finds all bounds in one aggregate (one row per column, broadcast); the second
-    assigns bins by comparing with the edges ``lo + i * step`` and counts them
-    with a map-side combine.
+    finds all bounds in one aggregate. The second turns each row into the numbers of
+    its bins, found by comparing with the edges ``lo + i * step``, and counts those;
+    values are neither copied nor joined, and a task passes on one row per bin.
     """
-    values = unpivot_values(df, cols, lambda c: numeric_value(df, c))
-    ends = df.agg(*[f(numeric_value(df, c)).alias(f"{f.__name__}{i}") for i, c in enumerate(cols) for f in (F.min, F.max)])
-    bounds = _rows_from_struct_array(
-        ends,
-        [
-            F.struct(F.lit(c).alias("column_name"), F.col(f"min{i}").alias("vmin"), F.col(f"max{i}").alias("vmax"))
-            for i, c in enumerate(cols)
-        ],
-    )
-    bounds = bounds.where("vmin is not null").select(
-        "column_name",
-        F.when(F.col("vmin") == F.col("vmax"), F.col("vmin") - 0.5).otherwise(F.col("vmin")).alias("start"),
-        F.when(F.col("vmin") == F.col("vmax"), F.lit(1.0 / bins))
-        .otherwise((F.col("vmax") - F.col("vmin")) / F.lit(float(bins)))
-        .alias("step"),
-    )
-    v, start, step = F.col("value"), F.col("start"), F.col("step")
-    guess = F.floor((v - start) / step).cast("int")
-
-    def edge(i: Column) -> Column:
-        return start + i.cast("double") * step
-
-    fixed = (
-        F.when(edge(guess) > v, guess - 1)
-        .when(edge(guess + 1) <= v, guess + 1)
-        .otherwise(guess)
-    )
-    # The bounds table has one row per profiled column, so broadcasting it is always cheap.
-    binned = values.join(F.broadcast(bounds), "column_name").select(
-        "column_name", F.greatest(F.lit(0), F.least(F.lit(bins - 1), fixed)).alias("bin")
-    )
-    counts = binned.groupBy("column_name", "bin").agg(F.count(F.lit(1)).alias("n"))
-    grid = bounds.select("column_name", "start", "step", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
-    return grid.join(counts, ["column_name", "bin"], "left").select(
-        "column_name",
-        "bin",
-        (start + F.col("bin").cast("double") * step).alias("lo"),
-        (start + (F.col("bin") + 1).cast("double") * step).alias("hi"),
-        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
-    )
+    values = df.select(*[numeric_value(df, c).alias(f"v{i}") for i, c in enumerate(cols)])
+    ends = values.agg(*[f(v).alias(f"{f.__name__}_{v}") for v in values.columns for f in (F.min, F.max)]).first()
+    grid, places = [], []
+    for i, name in enumerate(cols):
+        low, high = ends[f"min_v{i}"], ends[f"max_v{i}"]
+        if low is None:
+            continue
+        start, step = (low - 0.5, 1.0 / bins) if low == high else (low, (high - low) / bins)
+        places.append(_bin_of(F.col(f"v{i}"), start, step, bins) + i * bins)
+        grid += [(i * bins + b, name, b, start + b * step, start + (b + 1) * step) for b in range(bins)]
+    counted = "place int, column_name string, bin int, lo double, hi double"
+    table = df.sparkSession.createDataFrame(grid, counted)
+    if not grid:
+        return table.select("column_name", "bin", "lo", "hi", F.lit(0).cast("long").alias("n"))
+    counts = values.select(F.explode(F.array(*places)).alias("place")).groupBy("place").agg(F.count("place").alias("n"))
+    return table.join(counts, "place", "left").select("column_name", "bin", "lo", "hi", F.coalesce("n", F.lit(0)).alias("n"))
+
+
+def _bin_of(value: Column, start: float, step: float, bins: int) -> Column:
+    """Number of the bin that holds a value; rounding in the division is put right by the edges."""
+    guess = F.floor((value - start) / step).cast("int")
+    edge = F.lit(start) + guess * F.lit(step)
+    after = F.lit(start) + (guess + 1) * F.lit(step)
+    fixed = F.when(edge > value, guess - 1).when(after <= value, guess + 1).otherwise(guess)
+    # greatest and least skip nulls, which must stay.
+    return F.when(value.isNotNull(), F.greatest(F.lit(0), F.least(F.lit(bins - 1), fixed)))
 
 
 def value_counts(df: DataFrame, cols: list[str], as_text: bool = False) -> DataFrame:

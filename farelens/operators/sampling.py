@@ -1,8 +1,12 @@
 """Repeatable random extracts of a table.
 
-Equal rows are counted first, and every copy of a row is then drawn by a hash of the
-seed, the row's values and the copy's number. So the same rows, fraction and seed give
-the same extract, in whatever files, order or partitions the rows come.
+Every copy of a row is drawn by a hash of the seed, the row's values and the copy's number.
+So the same rows, fraction and seed give the same extract, in whatever files, order or
+partitions the rows come.
+
+Rows that occur once are drawn while they are read. Repeated rows are found by a 128-bit
+digest, and only those of them that are drawn at all are looked up again. So whole rows are
+moved in proportion to the extract, not to the table.
 """
 
 from __future__ import annotations
@@ -10,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelens.session import settled
+
 _MANTISSA = 2**53
 #: Copies of a row that one task expands at once; more of them are spread over the cluster.
 CHUNK_COPIES = 4096
@@ -22,24 +28,44 @@ def row_uniform(seed: int, key: list[Column]) -> Column:
     return F.pmod(h, F.lit(_MANTISSA)).cast("double") / F.lit(float(_MANTISSA))
 
 
+def _with_digest(df: DataFrame) -> DataFrame:
+    """(digest, row): the row's values in one struct, beside two independent hashes of them."""
+    columns = [F.col(c) for c in df.columns]
+    digest = F.struct(*[F.xxhash64(F.lit(part), *columns, *[c.isNull() for c in columns]).alias(f"h{part}") for part in (1, 2)])
+    return df.select(digest.alias("digest"), F.struct(*columns).alias("row"))
+
+
+def _each_copy(counted: DataFrame) -> DataFrame:
+    """(digest, copy) for every copy from 1 to ``copies``; many copies of one row are spread over tasks."""
+    few = counted.where(F.col("copies") <= CHUNK_COPIES).withColumn("first", F.lit(0).cast("long"))
+    chunks = F.sequence(F.lit(0).cast("long"), F.col("copies") - 1, F.lit(CHUNK_COPIES).cast("long"))
+    many = counted.where(F.col("copies") > CHUNK_COPIES).withColumn("first", F.explode(chunks)).repartition("digest", "first")
+    last = F.least(F.col("first") + CHUNK_COPIES, F.col("copies"))
+    return few.unionByName(many).select("digest", F.explode(F.sequence(F.col("first") + 1, last)).alias("copy"))
+
+
 def sample_extracts(df: DataFrame, fractions: list[float], seed: int) -> DataFrame:
-    """One extract per fraction, in one pass: the kept rows with their ``fraction``.
+    """One extract per fraction: the kept rows with their ``fraction``.
 
     Each copy of a row is kept independently with the extract's probability.
     """
     if not all(0.0 <= f <= 1.0 for f in fractions):
         raise ValueError("a fraction must lie in [0, 1]")
-    columns = [F.col(c) for c in df.columns]
-    copies = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
-    few = copies.where(F.col("_copies") <= CHUNK_COPIES).withColumn("_first", F.lit(0).cast("long"))
-    chunks = F.sequence(F.lit(0).cast("long"), F.col("_copies") - 1, F.lit(CHUNK_COPIES).cast("long"))
-    many = copies.where(F.col("_copies") > CHUNK_COPIES).withColumn("_first", F.explode(chunks))
-    parts = few.unionByName(many.repartition("_first", *columns))
-    last = F.least(F.col("_first") + CHUNK_COPIES, F.col("_copies"))
-    each = parts.withColumn("_copy", F.explode(F.sequence(F.col("_first") + 1, last)))
-    drawn = each.withColumn("_draw", row_uniform(seed, [*columns, F.col("_copy")]))
-    kept = F.filter(F.array(*[F.lit(float(f)) for f in fractions]), lambda f: F.col("_draw") < f)
-    return drawn.select(F.explode(kept).alias("fraction"), *columns)
+    rows = _with_digest(df)
+    counted = rows.groupBy("digest").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    repeated = settled(counted, "repeated-rows")
+
+    def drawn(copies: DataFrame, copy: Column) -> DataFrame:
+        draw = row_uniform(seed, [F.col("digest.h1"), F.col("digest.h2"), copy])
+        kept = F.filter(F.array(*[F.lit(float(f)) for f in fractions]), lambda f: draw < f)
+        return copies.withColumn("fraction", F.explode(kept))
+
+    single = drawn(rows, F.lit(1).cast("long")).join(repeated, "digest", "left_anti")
+    copies = drawn(_each_copy(repeated), F.col("copy")).select("digest", "fraction")
+    # One row stands for all its copies, and is multiplied only where copies were drawn.
+    source = rows.join(copies.select("digest").distinct(), "digest", "left_semi").dropDuplicates(["digest"])
+    several = copies.join(source, "digest")
+    return single.select("fraction", "row.*").union(several.select("fraction", "row.*"))
 
 
 def sample_rows(df: DataFrame, fraction: float, seed: int) -> DataFrame:

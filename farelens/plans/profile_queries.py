@@ -8,9 +8,12 @@ positions, the most any offer has.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farelens.operators import prepare, profile, segments
 from farelens.operators.dictionary import category_dictionary as _category_dictionary
+from farelens.operators.fares import fare_cents
+from farelens.operators.ingest import extract_months
 from farelens.schema import (
     AIRPORT_COLUMNS,
     CORRELATION_COLUMNS,
@@ -44,11 +47,9 @@ def numeric_wide_columns(wide: DataFrame) -> list[str]:
 
 def histogram_wide_columns(wide: DataFrame) -> list[str]:
     """Numbers and timestamps; the duration and booleans are left out."""
-    return [
-        f.name
-        for f in wide.schema.fields
-        if f.dataType.simpleString() in ("int", "double", "timestamp") and f.name != "travelDuration"
-    ]
+    kept = set(prepare.exclude_columns(wide, ["travelDuration"]).columns)
+    kinds = prepare.wide_columns_of(wide, "numeric") + prepare.wide_columns_of(wide, "timestamp")
+    return [c for c in wide.columns if c in kept and c in kinds]
 
 
 def dictionary_columns() -> list[str]:
@@ -63,6 +64,15 @@ def prepare_itineraries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _wide(spark, tables_dir)
 
 
+def search_flight_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offers and average fare per calendar month of search and of flight: when trips of a season are looked for."""
+    offers = extract_months(_raw(spark, tables_dir)).where("searchMonth is not null and flightMonth is not null")
+    priced = F.when(F.abs("totalFare") < F.lit(float("inf")), fare_cents())
+    return offers.groupBy("searchMonth", "flightMonth").agg(
+        F.count(F.lit(1)).alias("n_offers"), (F.sum(priced).cast("double") / F.count(priced)).alias("avg_fare")
+    )
+
+
 def table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = _raw(spark, tables_dir)
     return profile.table_shape(raw, prepare.prepare_itineraries(raw, MAX_LEGS))
@@ -476,3 +486,10 @@ SELECT legId, searchDate, leg,
 FROM legs
 """
 
+SEARCH_FLIGHT_MONTHS_SQL = """
+SELECT CAST(month(searchDate) AS INTEGER) AS searchMonth, CAST(month(flightDate) AS INTEGER) AS flightMonth,
+       count(*) AS n_offers,
+       CAST(sum(CASE WHEN isfinite(totalFare) THEN CAST(totalFare AS DECIMAL(28, 2)) END) AS DOUBLE)
+         / count(*) FILTER (WHERE isfinite(totalFare)) AS avg_fare
+FROM itineraries WHERE searchDate IS NOT NULL AND flightDate IS NOT NULL GROUP BY ALL
+"""

@@ -60,6 +60,7 @@ CASES = [
     (PQ.top_segment_routes, PQ.TOP_SEGMENT_ROUTES_SQL),
     (PQ.segment_distance_duration, PQ.SEGMENT_DISTANCE_DURATION_SQL),
     (PQ.itinerary_legs, PQ.ITINERARY_LEGS_SQL),
+    (PQ.search_flight_months, PQ.SEARCH_FLIGHT_MONTHS_SQL),
     (SQ.incremental_offer_ingest, IQ.INGEST_OFFER_LINES_SQL),
     (SQ.streaming_monthly_volume, SQ.STREAMING_MONTHLY_VOLUME_SQL),
     (SQ.streaming_seasonal_fares, FQ.SEASONAL_FARES_SQL),
@@ -77,7 +78,7 @@ ODD_CASES = [c for c in CASES if c[0] in (
     IQ.ingest_offer_lines, IQ.valid_line_count_by_file, FQ.seasonal_fares, FQ.seasonal_fares_single_scan,
     FQ.seasonal_fares_itineraries, FQ.lead_time_fares, HQ.airline_fare_summary, HQ.flight_fare_history,
     HQ.split_ticket_fares, HQ.itinerary_audit, SQ.fare_drop_alerts, PQ.duplicate_count, PQ.null_counts, PQ.describe_columns, PQ.histograms,
-    PQ.correlation_matrix, PQ.value_shares, PQ.category_dictionary, PQ.segment_route_counts,
+    PQ.search_flight_months, PQ.correlation_matrix, PQ.value_shares, PQ.category_dictionary, PQ.segment_route_counts,
 )]
 
 

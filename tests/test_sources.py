@@ -119,6 +119,14 @@ def test_copies_of_a_row_are_drawn_separately(spark):
     assert 300 < sampling.sample_rows(copies, 0.2, 1).count() < 500
 
 
+def test_only_drawn_rows_are_shuffled(spark, sf_small):
+    src = read_itineraries(spark, sf_small)
+    plan = sampling.sample_rows(src, 0.02, 1)._jdf.queryExecution().optimizedPlan().toString()
+    # Rows that occur once are drawn in the scan, below the look-up of repeated ones.
+    single = plan[plan.index("LeftAnti") : plan.index("LeftSemi")]
+    assert "Generate explode" in single and "Aggregate" not in single
+
+
 @pytest.mark.parametrize("fraction", [0.0, 1.0])
 def test_sample_edges(spark, sf_tiny, fraction):
     src = read_itineraries(spark, sf_tiny)
