@@ -58,13 +58,14 @@ def sample_extracts(df: DataFrame, fractions: list[float], seed: int) -> DataFra
     def drawn(copies: DataFrame, copy: Column) -> DataFrame:
         draw = row_uniform(seed, [F.col("digest.h1"), F.col("digest.h2"), copy])
         kept = F.filter(F.array(*[F.lit(float(f)) for f in fractions]), lambda f: draw < f)
-        return copies.withColumn("fraction", F.explode(kept))
+        # The filter, unlike the generator, also runs before a join that follows.
+        return copies.where(draw < max(fractions)).withColumn("fraction", F.explode(kept))
 
     single = drawn(rows, F.lit(1).cast("long")).join(repeated, "digest", "left_anti")
     copies = drawn(_each_copy(repeated), F.col("copy")).select("digest", "fraction")
     # One row stands for all its copies, and is multiplied only where copies were drawn.
     source = rows.join(copies.select("digest").distinct(), "digest", "left_semi").dropDuplicates(["digest"])
-    several = copies.join(source, "digest")
+    several = copies.join(settled(source, "drawn-rows"), "digest")
     return single.select("fraction", "row.*").union(several.select("fraction", "row.*"))
 
 

@@ -122,9 +122,9 @@ def test_copies_of_a_row_are_drawn_separately(spark):
 def test_only_drawn_rows_are_shuffled(spark, sf_small):
     src = read_itineraries(spark, sf_small)
     plan = sampling.sample_rows(src, 0.02, 1)._jdf.queryExecution().optimizedPlan().toString()
-    # Rows that occur once are drawn in the scan, below the look-up of repeated ones.
-    single = plan[plan.index("LeftAnti") : plan.index("LeftSemi")]
-    assert "Generate explode" in single and "Aggregate" not in single
+    # Rows that occur once are drawn before they meet the table of repeated ones.
+    below = plan[plan.index("LeftAnti") :].splitlines()[1:4]
+    assert any("Filter" in line and "pmod(xxhash64" in line for line in below)
 
 
 @pytest.mark.parametrize("fraction", [0.0, 1.0])
