@@ -15,7 +15,7 @@ from farelens.sources.tables import read_itineraries
 # Searches from this day on are forecast from the earlier ones.
 FORECAST_FROM = "2022-09-01"
 
-def _priced(spark: SparkSession, tables_dir: str) -> DataFrame:
+def priced_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offers with a finite total fare."""
     prepare_session(spark)
     return read_itineraries(spark, tables_dir).where(F.abs("totalFare") < F.lit(float("inf")))
@@ -27,7 +27,7 @@ def airline_fare_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     An offer counts once, with its whole fare, for each distinct carrier among its legs.
     """
     codes = split_list("segmentsAirlineCode")
-    offers = _priced(spark, tables_dir).where("segmentsAirlineCode is not null")
+    offers = priced_offers(spark, tables_dir).where("segmentsAirlineCode is not null")
     carriers = offers.select(
         fare_cents().alias("fare"),
         "isBasicEconomy",
@@ -46,7 +46,7 @@ def airline_fare_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flight_fare_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cheapest fare of every flight on each day it was searched, beside earlier days."""
-    daily = _priced(spark, tables_dir).groupBy("legId", "flightDate", "searchDate").agg(
+    daily = priced_offers(spark, tables_dir).groupBy("legId", "flightDate", "searchDate").agg(
         F.count(F.lit(1)).alias("n_offers"), F.min("totalFare").alias("lowest_fare")
     )
     earlier = Window.partitionBy("legId", "flightDate").orderBy("searchDate")
@@ -60,12 +60,12 @@ def flight_fare_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def split_ticket_fares(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cheapest trip made of two separate tickets, beside the cheapest single ticket."""
-    return split_tickets.split_ticket_fares(_priced(spark, tables_dir))
+    return split_tickets.split_ticket_fares(priced_offers(spark, tables_dir))
 
 
 def fare_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every offer found from September 2022 on, with the fare predicted from all earlier searches."""
-    offers = _priced(spark, tables_dir)
+    offers = priced_offers(spark, tables_dir)
     earlier = offers.where(F.col("searchDate") < F.lit(FORECAST_FROM).cast("date"))
     later = offers.where(F.col("searchDate") >= F.lit(FORECAST_FROM).cast("date"))
     if earlier.isEmpty():
