@@ -1,9 +1,10 @@
 """Finding licence notices with a trained paragraph classifier.
 
 A softmax regression over sparse word n-grams assigns a passage to a licence family or
-to none. It is trained on known notices, cut and embedded in other text, and on ordinary
-paragraphs; its probabilities are calibrated on variants it has not seen. A family counts
-once the passage also resembles one of its notices. Passages are single lines and
+to none. It is trained on known notices, cut and embedded in other text, on notices of other
+licences and on ordinary paragraphs; its probabilities are calibrated on variants it has not
+seen. A family counts once the passage also resembles one of its notices, has the licence's
+whole name and none of the words that would make it another licence's name. Passages are single lines and
 overlapping windows of a paragraph's words, so that wrapped notices are found as well; a
 passage is read again without the names found in it, as it may cite several licences.
 """
@@ -39,6 +40,29 @@ NAMES = {
     "MIT": ("MIT License", "MIT license terms"),
     "MPL": ("Mozilla Public License, version 2.0", "MPL-2.0 license"),
 }
+#: Short identifiers, as source files state them.
+IDENTIFIERS = {
+    "AGPL": ("AGPL-3.0-only", "AGPL-3.0-or-later"), "Apache": ("Apache-2.0",),
+    "BSD": ("BSD-2-Clause", "BSD-3-Clause"), "CC-BY": ("CC-BY-4.0",), "CC-BY-NC": ("CC-BY-NC-4.0",),
+    "CC-BY-SA": ("CC-BY-SA-4.0",), "CC0": ("CC0-1.0",), "GPL": ("GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0-only", "GPL-3.0-or-later"),
+    "LGPL": ("LGPL-2.1-only", "LGPL-2.1-or-later", "LGPL-3.0-only"), "MIT": ("MIT",), "MPL": ("MPL-2.0",),
+}
+#: Licences of no listed family. Their notices count as none.
+OTHER_LICENSES = (
+    "Eclipse Public License 2.0", "EPL-2.0", "ISC License", "Unlicense", "zlib License", "Boost Software License 1.0",
+    "Artistic License 2.0", "European Union Public Licence 1.2", "Common Development and Distribution License 1.0",
+    "SIL Open Font License 1.1", "Academic Free License 3.0", "Server Side Public License",
+    "CC BY-ND 4.0", "CC BY-NC-ND 4.0", "CC BY-NC-SA 4.0",
+    "Creative Commons Attribution-NoDerivatives 4.0 International License",
+    "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
+    "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+)
+#: Words that turn one licence's name into another's.
+DISTINGUISHING = (
+    "affero lesser noncommercial nc sharealike sa noderivatives noderivs nd eclipse mozilla apache mit bsd isc boost "
+    "artistic zlib agpl lgpl gpl mpl epl cc0 zero gnu creative"
+)
+SPDX_PHRASE = "SPDX-License-Identifier: {}"
 #: How a text usually cites its licence.
 PHRASES = (
     "Licensed under the {}.", "Licensed under {}.", "Released under the {}.", "This work is licensed under the {}.",
@@ -50,8 +74,13 @@ OPENINGS = {
                "distributed on an AS IS BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND",),
     "BSD": ("Redistribution and use in source and binary forms, with or without modification, are permitted provided "
             "that the following conditions are met",),
+    "AGPL": ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+             "Affero General Public License as published by the Free Software Foundation",),
     "GPL": ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
             "General Public License as published by the Free Software Foundation",),
+    "LGPL": ("This library is free software: you can redistribute it and/or modify it under the terms of the GNU "
+             "Lesser General Public License as published by the Free Software Foundation",),
+    "MPL": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",),
     "MIT": ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files",),
 }
@@ -72,6 +101,7 @@ class LicenseModel(NamedTuple):
     weights: np.ndarray
     bias: np.ndarray
     notices: list[list[np.ndarray]]  # per family, the word pairs of each notice
+    names: list[list[np.ndarray]]  # per family, the distinguishing words of each notice
     known: np.ndarray  # the word pairs of all notices
     naming: np.ndarray  # those that are more than a usual phrase
     least: np.ndarray  # per naming pair, the number of pairs in the shortest notice that has it
@@ -115,7 +145,9 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
 def notices() -> dict[str, list[str]]:
     """All known notices per family."""
     return {
-        family: [p.format(name) for p in PHRASES for name in names] + list(OPENINGS.get(family, ()))
+        family: [p.format(name) for p in PHRASES for name in names]
+        + [SPDX_PHRASE.format(name) for name in IDENTIFIERS[family]]
+        + list(OPENINGS.get(family, ()))
         for family, names in NAMES.items()
     }
 
@@ -128,7 +160,9 @@ def learn_licenses(background: list[str]) -> LicenseModel:
     pairs = {f: [np.unique(runs_of_words(hash_words(pa.array([t])), 2)[0]) for t in texts] for f, texts in known.items()}
     every = np.unique(np.concatenate([p for family in pairs.values() for p in family]))
     plain = [t for t in background if not np.isin(runs_of_words(hash_words(pa.array([t])), 2)[0], every).any()]
-    texts, labels = [*plain, *OTHER_USES], [0] * (len(plain) + len(OTHER_USES))
+    others = [p.format(name) for name in OTHER_LICENSES for p in (*PHRASES, SPDX_PHRASE)]
+    texts = [*plain, *OTHER_USES, *others]
+    labels = [0] * len(texts)
     filler = " ".join(plain[:200]).split() or ["text"]
     for label, family in enumerate(families[1:], 1):
         for notice in known[family]:
@@ -142,7 +176,7 @@ def learn_licenses(background: list[str]) -> LicenseModel:
                 labels.append(label)
     target = np.array(labels)
     grams = _ngrams(pa.array(texts, pa.string()))
-    notice_grams = _ngrams(pa.array([t for ts in known.values() for t in ts], pa.string()))
+    notice_grams = _ngrams(pa.array([*others, *(t for ts in known.values() for t in ts)], pa.string()))
     features = np.unique(np.concatenate([hashes for hashes, _ in notice_grams]))
     rows, columns = _present(grams, features)
     matrix = np.zeros((len(texts), len(features) + 1), np.float32)
@@ -166,12 +200,14 @@ def learn_licenses(background: list[str]) -> LicenseModel:
         for heat in (0.5, 0.7, 1.0, 1.4, 2.0, 3.0)
     }
     weights /= max(likelihood, key=likelihood.get)
-    phrases = np.concatenate([runs_of_words(hash_words(pa.array([p.format("\n")])), 2)[0] for p in PHRASES])
+    phrases = np.concatenate([runs_of_words(hash_words(pa.array([p.format("\n")])), 2)[0] for p in (*PHRASES, SPDX_PHRASE)])
     naming = np.setdiff1d(every, phrases)
     least = np.full(len(naming), len(every))
     for notice in (n for family in pairs.values() for n in family):
         least[np.isin(naming, notice)] = np.minimum(least[np.isin(naming, notice)], len(notice))
-    return LicenseModel(families, features, weights[:-1], weights[-1], [[], *pairs.values()], every, naming, least)
+    telling = _word_set((DISTINGUISHING,))
+    names = [[np.intersect1d(hash_words(pa.array([t])).hashes, telling) for t in ts] for ts in known.values()]
+    return LicenseModel(families, features, weights[:-1], weights[-1], [[], *pairs.values()], [[], *names], every, naming, least)
 
 
 def _among(values: np.ndarray, ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -185,11 +221,24 @@ def _word_set(texts: tuple[str, ...]) -> np.ndarray:
     return np.unique(hash_words(pa.array(texts)).hashes)
 
 
+def _is_whole_name(
+    hashes: np.ndarray, name: np.ndarray, names: list[np.ndarray], known: int, telling: np.ndarray, joining: np.ndarray
+) -> bool:
+    """Whether a passage has all distinguishing words of a notice, and near its name none of another licence's."""
+    low, high = max(0, int(name[0]) - 2), int(name[-1]) + 3
+    joints = np.flatnonzero(np.isin(hashes[low:high], joining)) + low
+    low = max([low, *joints[joints < name[0]]])
+    high = min([high, *joints[joints > name[-1]]])
+    found = np.intersect1d(hashes[low:high], telling)
+    return bool(np.isin(names[known], found).all() and np.isin(found, np.concatenate(names)).all())
+
+
 def _notices_in(
     hashes: np.ndarray, model: LicenseModel, min_probability: float, min_resemblance: float
 ) -> list[Notice]:
     """The licences that a passage cites, each with its words' places in the passage."""
-    usual, joining = _word_set(PHRASES), _word_set(("and", "or"))
+    usual, joining = _word_set((*PHRASES, SPDX_PHRASE)), _word_set(("and", "or"))
+    telling = _word_set((DISTINGUISHING,))
     found: list[Notice] = []
     places = np.arange(len(hashes))
     while len(places) > 1:
@@ -211,7 +260,7 @@ def _notices_in(
                 at = np.flatnonzero(shared & names)
                 name = np.union1d(at, at + 1)
                 own = np.flatnonzero(~np.isin(words.hashes[name], usual))
-                if len(own):
+                if len(own) and _is_whole_name(words.hashes, name[own], model.names[family], known, telling, joining):
                     at = np.flatnonzero(shared)
                     confirmed = Notice(int(family), probability, alike, places[np.union1d(at, at + 1)], places[name[own[0] :]])
                     break

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from functools import cache
 
 import pyarrow as pa
@@ -24,6 +25,8 @@ from farelens.sources.tables import table_path
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SPAN = 1024
+# White space (as the split pattern means it) that is too long for the pattern's look-ahead.
+_LONG_SPACE = re.compile(r"(?<![^\S\x1c-\x1f])[^\S\x1c-\x1f]{100000,}")
 
 
 @cache
@@ -37,6 +40,21 @@ def _encoding(ranks: bytes) -> tiktoken.Encoding:
     )
 
 
+def count_tokens(encoding: tiktoken.Encoding, text: str) -> int:
+    """Encoded length of a text.
+
+    The split pattern takes all but the last character of a run of white space as one piece.
+    It fails on very long runs, so their pieces are cut out and encoded without it.
+    """
+    total = start = 0
+    for run in _LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        total += len(encoding.encode_ordinary(text[start : run.start()]))
+        total += len(encoding._encode_single_piece(text[run.start() : end]))
+        start = end
+    return total + len(encoding.encode_ordinary(text[start:]))
+
+
 def with_token_counts(docs: DataFrame, ranks_path: str, text: str = "text", keep_text: bool = True) -> DataFrame:
     """``docs`` with ``n_tokens``, the encoded length of the whole text; null texts have none.
 
@@ -48,7 +66,7 @@ def with_token_counts(docs: DataFrame, ranks_path: str, text: str = "text", keep
 
     def compute(texts: pa.Array) -> list[pa.Array]:
         encoding = _encoding(shared.value)
-        return [pa.array([len(encoding.encode_ordinary(t)) for t in texts.to_pylist()], pa.int64())]
+        return [pa.array([count_tokens(encoding, t) for t in texts.to_pylist()], pa.int64())]
 
     return add_from_text(docs, text, [T.StructField("n_tokens", T.LongType())], compute, keep_text)
 
