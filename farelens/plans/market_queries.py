@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelens.operators import combinations, competition, repricing, route_chains, traffic
+from farelens.operators import combinations, competition, importance, repricing, route_chains, traffic
 from farelens.operators.fares import fare_cents
 from farelens.plans.flight_queries import flight_fare_history, priced_offers
 from farelens.session import prepare_session
@@ -46,6 +46,12 @@ def carrier_combinations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return combinations.carrier_combinations(read_itineraries(spark, tables_dir))
 
 
+def airport_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of the flight network hangs on each airport."""
+    prepare_session(spark)
+    return importance.airport_importance(importance.flight_links(read_itineraries(spark, tables_dir)))
+
+
 # Reference SQL (DuckDB) for the queries above.
 
 _TIMES_SQL = """

@@ -4,9 +4,11 @@ import os
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from conftest import data_root
+from farelens.operators.importance import airport_importance
 from farelens.operators.repricing import cut_history
 from farelens.plans import market_queries as MQ
 from oracle import assert_same_rows, duckdb_rows
@@ -70,3 +72,29 @@ def test_stretches_cover_every_search(spark):
     found = MQ.fare_change_points(spark, tables).collect()
     assert {tuple(row) for row in found} == expected and len(found) == len(expected)
     assert len(found) > len(flights)
+
+
+def test_importance_agrees_with_a_dense_solution(spark):
+    draw = random.Random(2)
+    # Airport 0 is never left, 1 is never reached.
+    links = {(a, b): draw.randrange(1, 9) for a in range(1, 12) for b in range(12) if b not in (a, 1) and draw.random() < 0.4}
+    names = sorted({x for pair in links for x in pair})
+    n = len(names)
+    system = np.eye(n)
+    for a in names:
+        total = sum(w for (x, _), w in links.items() if x == a)
+        for b in names:
+            system[names.index(b), names.index(a)] -= 0.85 * (links.get((a, b), 0) / total if total else 1 / n)
+    expected = np.linalg.solve(system, np.full(n, 0.15 / n))
+    rows = [(f"A{a:02}", f"A{b:02}", w) for (a, b), w in links.items()]
+    found = airport_importance(spark.createDataFrame(rows, "origin string, destination string, weight long")).orderBy("airport").collect()
+    assert [r.airport for r in found] == [f"A{x:02}" for x in names]
+    assert [r.score for r in found] == pytest.approx(expected.tolist(), abs=1e-7)
+    assert sum(r.score for r in found) == pytest.approx(1)
+
+
+def test_importance_of_all_airports(spark):
+    found = MQ.airport_importance(spark, os.path.join(data_root(), "odd")).collect()
+    assert found and min(r.score for r in found) > 0
+    none = spark.createDataFrame([], "origin string, destination string, weight long")
+    assert airport_importance(none).count() == 0
