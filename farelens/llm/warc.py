@@ -174,7 +174,9 @@ def read_records(data: bytes) -> Iterator[dict[str, object]]:
         except (EOFError, ValueError, KeyError, zlib.error) as problem:
             yield {"valid": False, "error": f"at byte {at}: {problem}"}
             return
-        http, _, payload = block.partition(b"\r\n\r\n")
+        http, payload = b"", block
+        if head.get("content-type", "").lower().startswith("application/http"):
+            http, _, payload = block.partition(b"\r\n\r\n")
         stated = [v for k, _, v in (x.partition(b":") for x in http.split(b"\r\n")) if k.lower() == b"content-length"]
         is_revisit = head.get("warc-type") == "revisit"
         digest = head.get("warc-payload-digest", "").removeprefix("sha1:")
@@ -197,7 +199,8 @@ def read_archives(spark: SparkSession, folder: str, with_payload: bool = True) -
 
     ``valid`` says whether the digests agree with the content. A damaged record gives
     a row with ``error``, and its archive is read no further. An empty archive has no
-    records. Each archive is held by one task, inflated record by record.
+    records. Each archive is held by one task, inflated record by record. Records of other
+    kinds than HTTP traffic, such as extracted texts, are all payload.
     """
     files = spark.read.format("binaryFile").load(folder).select("path", "content")
     schema = [f for f in RECORD_SCHEMA.split(", ") if with_payload or not f.startswith("payload binary")]
@@ -227,15 +230,18 @@ def read_archives(spark: SparkSession, folder: str, with_payload: bool = True) -
 
 
 def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Archives the whole ``pages`` table and lists the records as read back from the archives."""
+    """Archives the whole ``pages`` table and lists the records as read back from the archives.
+
+    Pages without an id keep a null one.
+    """
     pages = spark.read.parquet(table_path(tables_dir, "pages"))
     folder = fresh_folder(spark, "archives")
     write_archives(pages, folder)
     return read_archives(spark, folder, with_payload=False).select(
-        F.col("record_id").cast("long").alias("page_id"),
+        F.col("record_id").try_cast("long").alias("page_id"),
         "payload_bytes",
         "payload_digest",
         "record_type",
-        F.col("refers_to").cast("long").alias("refers_to"),
+        F.col("refers_to").try_cast("long").alias("refers_to"),
         "valid",
     )

@@ -1,6 +1,7 @@
 """Mixing, chat formatting and web archives. All texts and turns are invented for these tests."""
 
 import base64
+import gzip
 import hashlib
 import zlib
 
@@ -130,3 +131,23 @@ def test_damaged_archives(damage):
     assert first["valid"] and first["payload"] == b"payload one"
     assert not second["valid"]
     assert list(warc.read_records(b"")) == []
+
+
+def test_records_of_extracted_text_are_all_payload():
+    # An invented record, as archives of extracted text hold them.
+    text = b"Title\r\n\r\nfirst line"
+    head = [
+        "WARC/1.0", "WARC-Type: conversion", "WARC-Record-ID: <urn:page:7>", "Content-Type: text/plain",
+        f"WARC-Payload-Digest: sha1:{warc.sha1_base32(text)}", f"Content-Length: {len(text)}", "", "",
+    ]
+    (record,) = warc.read_records(gzip.compress("\r\n".join(head).encode() + text + b"\r\n\r\n"))
+    assert (record["record_type"], record["payload"], record["payload_bytes"], record["valid"]) == ("conversion", text, len(text), True)
+
+
+def test_pages_without_an_id_are_archived(spark, tmp_dir):
+    pages = [(None, "u", "alone"), (None, "u", "same"), (3, "u", "same"), (4, None, None)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{tmp_dir}/pages.parquet")
+    found = warc.archive_pages(spark, tmp_dir).collect()
+    assert sorted((r.page_id or 0, r.record_type, r.refers_to or 0, r.valid) for r in found) == [
+        (0, "response", 0, True), (0, "revisit", 3, True), (3, "response", 0, True), (4, "response", 0, True),
+    ]
