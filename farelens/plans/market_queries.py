@@ -3,10 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from farelens.operators import combinations, competition, importance, repricing, route_chains, traffic
+from pyspark.sql import functions as F
+
+from farelens.operators import (
+    combinations,
+    competition,
+    importance,
+    price_index,
+    repricing,
+    route_chains,
+    traffic,
+    wait_model,
+)
 from farelens.operators.fares import fare_cents
-from farelens.plans.flight_queries import flight_fare_history, priced_offers
+from farelens.plans.flight_queries import FORECAST_FROM, flight_fare_history, priced_offers
 from farelens.session import prepare_session
 from farelens.sources.tables import read_itineraries
 
@@ -52,6 +62,17 @@ def airport_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return importance.airport_importance(importance.flight_links(read_itineraries(spark, tables_dir)))
 
 
+def fare_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly price index of fares, free of changes in what is searched and how early."""
+    return price_index.weekly_fare_index(priced_offers(spark, tables_dir))
+
+
+def buy_or_wait(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every flight searched from September 2022 on, with the chance that it gets cheaper within two weeks."""
+    chances = wait_model.fall_chances(priced_offers(spark, tables_dir), F.lit(FORECAST_FROM).cast("date"))
+    return chances.select("legId", "flightDate", "searchDate", "lowest_fare", "fell", wait_model.FALL_PROBABILITY)
+
+
 # Reference SQL (DuckDB) for the queries above.
 
 _TIMES_SQL = """
@@ -156,3 +177,16 @@ SELECT array_to_string(combo, ' + ') AS combination, CAST(len(combo) AS INTEGER)
        count(*) / (SELECT count(*) FROM sets) AS share
 FROM parts GROUP BY combo HAVING count(*) * 1000 >= (SELECT count(*) FROM sets)
 """
+
+FARE_INDEX_SQL = """
+WITH offers AS (
+  SELECT *, CAST(totalFare AS DECIMAL(28, 2)) AS fare, (flightDate - searchDate) // 7 AS ahead,
+         CAST(date_trunc('week', searchDate) AS DATE) AS week
+  FROM itineraries WHERE isfinite(totalFare) AND searchDate <= flightDate
+), beside AS (
+  SELECT week, fare, CAST(sum(fare) OVER alike AS DOUBLE) / count(*) OVER alike AS usual
+  FROM offers WINDOW alike AS (PARTITION BY startingAirport, destinationAirport, ahead)
+)
+SELECT week, count(*) AS n_offers, CAST(sum(fare) AS DOUBLE) / count(*) AS avg_fare,
+       CASE WHEN sum(usual) <> 0 THEN 100 * CAST(sum(fare) AS DOUBLE) / sum(usual) END AS fare_index
+FROM beside GROUP BY week"""

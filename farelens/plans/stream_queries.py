@@ -15,6 +15,7 @@ from farelens.session import fresh_folder, prepare_session
 from farelens.sources.tables import table_path
 from farelens.streaming import jobs
 from farelens.streaming.alerts import read_fare_drops
+from farelens.streaming.coverage import read_sessions
 from farelens.streaming.publishing import read_published
 
 
@@ -59,6 +60,21 @@ def fare_drop_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_fare_drops(spark.read.parquet(out))
 
 
+def current_route_fares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each route costs now per month of flight, by its flights' latest known fares."""
+    out, ckpt = fresh_folder(spark, "current-fares"), fresh_folder(spark, "current-fares-checkpoint")
+    jobs.start_current_fares(_landed(spark, tables_dir), out, ckpt).awaitTermination()
+    return read_published(spark, out)
+
+
+def search_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The periods in which each route was searched without a break, the open ones too."""
+    out, late = fresh_folder(spark, "search-sessions"), fresh_folder(spark, "late-lines")
+    ckpt = fresh_folder(spark, "search-sessions-checkpoint")
+    jobs.start_search_sessions(_landed(spark, tables_dir), out, late, ckpt).awaitTermination()
+    return read_sessions(spark, out)
+
+
 # Reference SQL (DuckDB): the final result of each stream equals a batch query.
 
 STREAMING_MONTHLY_VOLUME_SQL = f"""WITH {VALID_LINES_SQL}
@@ -78,3 +94,27 @@ landings AS (
   FROM landings
 )
 SELECT * FROM beside WHERE new_fare < previous_fare"""
+
+CURRENT_ROUTE_FARES_SQL = f"""WITH {VALID_LINES_SQL},
+searches AS (
+  SELECT t[1] AS legId, flightDate, t[4] AS a, t[5] AS b, searchDate, min(CAST(totalFare AS DECIMAL(28, 2))) AS fare
+  FROM valid GROUP BY ALL
+), flights AS (
+  SELECT legId, flightDate, a, b, arg_max(fare, searchDate) AS fare FROM searches GROUP BY ALL
+)
+SELECT a AS startingAirport, b AS destinationAirport, CAST(year(flightDate) AS INTEGER) AS year,
+       CAST(month(flightDate) AS INTEGER) AS month, count(*) AS n_flights, CAST(sum(fare) AS DOUBLE) / count(*) AS avg_fare
+FROM flights GROUP BY ALL"""
+
+SEARCH_SESSIONS_SQL = f"""WITH {VALID_LINES_SQL},
+days AS (
+  SELECT t[4] AS a, t[5] AS b, searchDate AS day, count(*) AS n FROM valid
+  WHERE CAST(timezone('UTC', landed_at) AS DATE) - searchDate <= 7 GROUP BY ALL
+), opened AS (
+  SELECT *, coalesce(day - lag(day) OVER (PARTITION BY a, b ORDER BY day) > 3, true) AS opens FROM days
+), numbered AS (
+  SELECT *, count(*) FILTER (WHERE opens) OVER (PARTITION BY a, b ORDER BY day) AS session FROM opened
+)
+SELECT a AS startingAirport, b AS destinationAirport, min(day) AS first_day, max(day) AS last_day,
+       count(*) AS n_days, CAST(sum(n) AS BIGINT) AS n_offers
+FROM numbered GROUP BY a, b, session"""

@@ -8,13 +8,16 @@ other.
 """
 
 from farelens.streaming.alerts import read_fare_drops
+from farelens.streaming.coverage import read_late_lines, read_sessions
 from farelens.streaming.jobs import (
     daily_landed_counts,
     landed_lines_stream,
+    start_current_fares,
     start_daily_landed_counts,
     start_fare_drop_alerts,
     start_monthly_volume,
     start_offer_ingest,
+    start_search_sessions,
     start_seasonal_fares,
 )
 from farelens.streaming.publishing import read_published
@@ -23,10 +26,14 @@ __all__ = [
     "daily_landed_counts",
     "landed_lines_stream",
     "read_fare_drops",
+    "read_late_lines",
     "read_published",
+    "read_sessions",
+    "start_current_fares",
     "start_daily_landed_counts",
     "start_fare_drop_alerts",
     "start_monthly_volume",
     "start_offer_ingest",
+    "start_search_sessions",
     "start_seasonal_fares",
 ]

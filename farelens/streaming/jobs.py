@@ -9,9 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from farelens.functions.time import year_month
 from farelens.operators import fares
 from farelens.operators.ingest import VALID, ingest_offer_lines, line_validity
-from farelens.schema import LANDED_LINES_SCHEMA, LINE_KEY
+from farelens.schema import FARE, LANDED_LINES_SCHEMA, LINE_KEY, ROUTE_COLUMNS
 from farelens.session import temporary_tables
 from farelens.streaming.alerts import FLIGHT, fare_drops
+from farelens.streaming.coverage import SEARCH_FIELDS, CoverageWriter
 from farelens.streaming.publishing import Publisher
 
 
@@ -148,6 +149,64 @@ def start_seasonal_fares(
     return _start(writer, available_now, processing_time)
 
 
+def start_current_fares(
+    lines: DataFrame,
+    result_uri: str,
+    checkpoint_uri: str,
+    available_now: bool = True,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Keeps what each route costs now: the mean of its flights' latest known fares per month of flight.
+
+    The state holds one row per flight, the lowest fare of its latest search, so a newer
+    search replaces an older fare in whatever order files land, and repeated lines change
+    nothing. Each batch adds up the flights where their state lies, without shuffling them,
+    and publishes the averages anew for ``read_published``.
+    """
+    flight = ["legId", "flightDate", *ROUTE_COLUMNS]
+    offers = ingest_offer_lines(lines, [], [*flight, "searchDate", FARE])
+    # The greatest of (day, -fare) is the cheapest fare of the last day.
+    latest = F.max(F.struct("searchDate", (-fares.fare_cents()).alias("negated"))).alias("latest")
+    publisher = Publisher(result_uri)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        month = [F.year("flightDate").alias("year"), F.month("flightDate").alias("month")]
+        averages = batch.groupBy(*ROUTE_COLUMNS, *month).agg(
+            F.count(F.lit(1)).alias("n_flights"),
+            (-F.sum("latest.negated").cast("double") / F.count(F.lit(1))).alias("avg_fare"),
+        )
+        publisher.publish(averages)
+
+    writer = (
+        offers.groupBy(*flight).agg(latest).writeStream.outputMode("complete")
+        .option("checkpointLocation", checkpoint_uri)
+        .foreachBatch(publish)
+    )
+    return _start(writer, available_now, processing_time)
+
+
+def start_search_sessions(
+    lines: DataFrame,
+    sessions_uri: str,
+    late_uri: str,
+    checkpoint_uri: str,
+    available_now: bool = True,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Publishes each period in which a route was searched without a break, once it is final.
+
+    Lines must come in order of landing. Those that land more than a week after their
+    search are set aside under ``late_uri``. ``coverage.read_sessions`` and
+    ``coverage.read_late_lines`` read the tables.
+    """
+    searches = ingest_offer_lines(lines, LANDED_LINES_SCHEMA.names, SEARCH_FIELDS)
+    writer = (
+        searches.writeStream.option("checkpointLocation", checkpoint_uri)
+        .foreachBatch(CoverageWriter(sessions_uri, late_uri).add)
+    )
+    return _start(writer, available_now, processing_time)
+
+
 def start_daily_landed_counts(
     lines: DataFrame,
     partials_uri: str,

@@ -12,7 +12,7 @@ from farelens.session import hadoop_path
 KEPT_VERSIONS = 3
 
 
-def _versions(spark: SparkSession, result_uri: str) -> list[str]:
+def complete_versions(spark: SparkSession, result_uri: str) -> list[str]:
     """Folder names of the complete versions, oldest first."""
     marks, files = hadoop_path(spark, f"{result_uri.rstrip('/')}/*/_SUCCESS")
     return sorted(status.getPath().getParent().getName() for status in files.globStatus(marks) or [])
@@ -31,7 +31,7 @@ class Publisher:
 
     def publish(self, result: DataFrame) -> None:
         spark = result.sparkSession
-        earlier = _versions(spark, self.result_uri)
+        earlier = complete_versions(spark, self.result_uri)
         number = int(earlier[-1].split("-")[0]) + 1 if earlier else 0
         folder = f"{self.result_uri}/{number:012d}-{uuid.uuid4().hex}"
         result.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
@@ -43,7 +43,7 @@ class Publisher:
 
 def read_published(spark: SparkSession, result_uri: str) -> DataFrame:
     """The latest complete version of a published result."""
-    versions = _versions(spark, result_uri)
+    versions = complete_versions(spark, result_uri)
     if not versions:
         raise FileNotFoundError(f"nothing has been published under {result_uri} yet")
     return spark.read.parquet(f"{result_uri.rstrip('/')}/{versions[-1]}")

@@ -1,17 +1,23 @@
 """Ticket chains, rivals, repricing and traffic against reference SQL and brute force."""
 
+import datetime as dt
 import os
 import random
 from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_root
 from farelens.operators.importance import airport_importance
+from farelens.operators.price_index import weekly_fare_index
 from farelens.operators.repricing import cut_history
+from farelens.operators.wait_model import fall_chances
 from farelens.plans import market_queries as MQ
+from farelens.schema import OFFER_SCHEMA
 from oracle import assert_same_rows, duckdb_rows
+from rows import offer_row
 
 CASES = [
     (MQ.cheapest_route_chains, MQ.CHEAPEST_ROUTE_CHAINS_SQL),
@@ -19,6 +25,7 @@ CASES = [
     (MQ.offer_skyline, MQ.OFFER_SKYLINE_SQL),
     (MQ.concurrent_flights, MQ.CONCURRENT_FLIGHTS_SQL),
     (MQ.carrier_combinations, MQ.CARRIER_COMBINATIONS_SQL),
+    (MQ.fare_index, MQ.FARE_INDEX_SQL),
 ]
 
 
@@ -98,3 +105,54 @@ def test_importance_of_all_airports(spark):
     assert found and min(r.score for r in found) > 0
     none = spark.createDataFrame([], "origin string, destination string, weight long")
     assert airport_importance(none).count() == 0
+
+
+def test_index_ignores_what_is_on_offer(spark):
+    # Two invented routes at constant fares; the dear one is offered more and more.
+    offers = [
+        offer_row(searchDate=day, flightDate=day + dt.timedelta(3), destinationAirport=stop, totalFare=fare)
+        for week in range(4)
+        for stop, fare, n in (("ATL", 100.0, 3), ("SEA", 400.0, 1 + week))
+        for day in [dt.date(2022, 5, 2 + 7 * week)] * n
+    ]
+    weeks = weekly_fare_index(spark.createDataFrame(offers, OFFER_SCHEMA)).orderBy("week").collect()
+    assert [w.fare_index for w in weeks] == pytest.approx([100] * 4)
+    assert weeks[0].avg_fare < weeks[3].avg_fare
+
+
+def test_waiting_is_judged_better_than_by_the_usual_share(spark):
+    tables = os.path.join(data_root(), "sf0.1")
+    columns, searches = duckdb_rows(
+        tables,
+        "SELECT legId, flightDate, searchDate, min(totalFare) FROM itineraries WHERE isfinite(totalFare) GROUP BY ALL",
+    )
+    border = dt.date(2022, 9, 1)
+
+    def outcomes(rows):
+        flights = {}
+        for leg, flight, day, fare in rows:
+            flights.setdefault((leg, flight), []).append((day, fare))
+        found = {}
+        for flight, days in flights.items():
+            for day, fare in days:
+                later = [f for d, f in days if 1 <= (d - day).days <= 14]
+                found[*flight, day] = min(later) < fare if later else None
+        return found
+
+    earlier = [o for o in outcomes(r for r in searches if r[2] < border).values() if o is not None]
+    share = sum(earlier) / len(earlier)
+    expected = {k: o for k, o in outcomes(searches).items() if k[2] >= border}
+    found = MQ.buy_or_wait(spark, tables).collect()
+    assert {(r.legId, r.flightDate, r.searchDate): r.fell for r in found} == expected and len(found) == len(expected)
+    assert all(0 <= r.fall_probability <= 1 for r in found)
+    known = [r for r in found if r.fell is not None]
+    error = sum((r.fall_probability - r.fell) ** 2 for r in known)
+    assert error < 0.85 * sum((share - r.fell) ** 2 for r in known)
+
+
+def test_chances_without_known_outcomes(spark):
+    day = F.lit("2022-04-17").cast("date")
+    rows = [offer_row(), offer_row(searchDate=dt.date(2022, 4, 17), totalFare=150.0)]
+    offers = spark.createDataFrame(rows, OFFER_SCHEMA)
+    assert [(r.fell, r.fall_probability) for r in fall_chances(offers, day).collect()] == [(None, 0.5)]
+    assert fall_chances(offers.where("totalFare = 150"), day).count() == 0

@@ -66,6 +66,8 @@ CASES = [
     (SQ.streaming_seasonal_fares, FQ.SEASONAL_FARES_SQL),
     (SQ.daily_landed_counts, SQ.DAILY_LANDED_COUNTS_SQL),
     (SQ.fare_drop_alerts, SQ.FARE_DROP_ALERTS_SQL),
+    (SQ.current_route_fares, SQ.CURRENT_ROUTE_FARES_SQL),
+    (SQ.search_sessions, SQ.SEARCH_SESSIONS_SQL),
 ]
 
 
@@ -77,7 +79,8 @@ def test_query_matches_reference_sql(spark, sf_small, query, sql):
 ODD_CASES = [c for c in CASES if c[0] in (
     IQ.ingest_offer_lines, IQ.valid_line_count_by_file, FQ.seasonal_fares, FQ.seasonal_fares_single_scan,
     FQ.seasonal_fares_itineraries, FQ.lead_time_fares, HQ.airline_fare_summary, HQ.flight_fare_history,
-    HQ.split_ticket_fares, HQ.itinerary_audit, SQ.fare_drop_alerts, PQ.duplicate_count, PQ.null_counts, PQ.describe_columns, PQ.histograms,
+    HQ.split_ticket_fares, HQ.itinerary_audit, SQ.fare_drop_alerts, SQ.current_route_fares, SQ.search_sessions,
+    PQ.duplicate_count, PQ.null_counts, PQ.describe_columns, PQ.histograms,
     PQ.search_flight_months, PQ.correlation_matrix, PQ.value_shares, PQ.category_dictionary, PQ.segment_route_counts,
 )]
 

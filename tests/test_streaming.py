@@ -14,6 +14,7 @@ from farelens.session import settled, temporary_tables
 from farelens.sources.tables import read_offer_lines
 from farelens.streaming import jobs
 from farelens.streaming.alerts import read_fare_drops
+from farelens.streaming.coverage import CoverageWriter, read_late_lines, read_sessions
 from farelens.streaming.publishing import KEPT_VERSIONS, Publisher, read_published
 
 LABELS = ["short", "medium", "long"]
@@ -95,6 +96,51 @@ def test_fare_drops_do_not_depend_on_batches_and_restarts(spark, tmp_dir):
     assert got == [(VALID_FIELDS[0], 2, 180.0, 200.0), (VALID_FIELDS[0], 5, 150.0, 180.0)]
 
 
+def _land_searches(spark, landing, number, landed, searches):
+    """One landed file of invented searches (day of May, fare) of the same flight."""
+    fields = [VALID_FIELDS[:1] + [f"2022-05-{day:02}"] + VALID_FIELDS[2:12] + [str(fare)] + VALID_FIELDS[13:] for day, fare in searches]
+    lines = [(f"file-{number}", i, dt.datetime(2022, 5, landed, 12), ",".join(f)) for i, f in enumerate(fields, 1)]
+    spark.createDataFrame(lines, LANDED_LINES_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, str(number)))
+
+
+def test_sessions_are_published_once_final(spark, tmp_dir):
+    landing, out, late, ckpt = (os.path.join(tmp_dir, name) for name in ("landing", "sessions", "late", "ckpt"))
+    batches = [(3, [1, 2, 2]), (8, [7, 8]), (9, [4, 1]), (20, [20, 12, 13]), (24, [24])]
+    final = []
+    for number, (landed, days) in enumerate(batches):
+        _land_searches(spark, landing, number, landed, [(day, 200.0) for day in days])
+        _run(jobs.start_search_sessions, spark, landing, out, late, ckpt)
+        final.append([(r.first_day.day, r.last_day.day) for r in read_sessions(spark, out, with_open=False).collect()])
+    # The fourth of May joins two sessions; they are final once a week and three days have passed.
+    assert [sorted(f) for f in final] == [[], [], [], [(1, 8)], [(1, 8), (13, 13)]]
+    found = sorted((r.first_day.day, r.last_day.day, r.n_days, r.n_offers) for r in read_sessions(spark, out).collect())
+    assert found == [(1, 8, 5, 6), (13, 13, 1, 1), (20, 20, 1, 1), (24, 24, 1, 1)]
+    assert sorted((r.file_name, r.line_no) for r in read_late_lines(spark, late).collect()) == [("file-2", 2), ("file-3", 2)]
+
+
+def test_a_repeated_batch_changes_no_session(spark, tmp_dir):
+    out, late = os.path.join(tmp_dir, "sessions"), os.path.join(tmp_dir, "late")
+    lines = [("f", i, dt.datetime(2022, 5, 4), "", "BOS", "ATL", dt.date(2022, 5, i)) for i in (1, 2, 3)]
+    searches = spark.createDataFrame(
+        lines, "file_name string, line_no long, landed_at timestamp, value string, "
+        "startingAirport string, destinationAirport string, searchDate date"
+    )
+    for batch in (0, 0, 1):
+        CoverageWriter(out, late).add(searches, batch)
+    assert [(r.n_days, r.n_offers) for r in read_sessions(spark, out).collect()] == [(3, 6)]
+
+
+def test_current_fares_follow_the_latest_search_in_any_order(spark, tmp_dir):
+    searches = [(1, [(1, 200.0), (1, 190.0)]), (6, [(5, 300.0), (5, 300.0)]), (7, [(3, 100.0)]), (8, [(5, 290.0)])]
+    for order in (searches, searches[::-1]):
+        place = os.path.join(tmp_dir, str(order[0][0]))
+        landing, out, ckpt = (os.path.join(place, name) for name in ("landing", "fares", "ckpt"))
+        for number, (landed, fares) in enumerate(order):
+            _land_searches(spark, landing, number, landed, fares)
+            _run(jobs.start_current_fares, spark, landing, out, ckpt)
+        assert [(r.n_flights, r.avg_fare) for r in read_published(spark, out).collect()] == [(1, 290.0)]
+
+
 def test_readers_find_the_last_complete_version(spark, tmp_dir):
     out = os.path.join(tmp_dir, "published")
     publisher = Publisher(out)
