@@ -7,10 +7,12 @@ match that ends at each word tells which words lie inside a benchmark window.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +25,7 @@ from farelens.sources.tables import table_path
 
 WINDOW_WORDS = 13
 MAX_BENCHMARK_CHARS = 50_000_000
+_WORD = re.compile(rb"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
 FOUND = (
     T.StructField("n_words", T.LongType()),
@@ -226,12 +229,10 @@ def find_benchmark_passages(
     return add_from_text(docs, text, FOUND, compute, keep_text, clean)
 
 
-def remove_passages(text: str, hit_words: list[list[int]]) -> str:
+def remove_passages(text: str, hit_words: Iterable[tuple[int, int]]) -> str:
     """The text without the given ranges of words, for one document."""
-    import re
-
     data = text.encode()
-    words = [m.span() for m in re.finditer(rb"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", data)]
+    words = [m.span() for m in _WORD.finditer(data)]
     at, kept = 0, []
     for start, end in hit_words:
         kept.append(data[at : words[start][0]])
@@ -239,6 +240,38 @@ def remove_passages(text: str, hit_words: list[list[int]]) -> str:
     return b"".join([*kept, data[at:]]).decode()
 
 
+def cut_benchmark_passages(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    text: str = "text",
+    item: str = "item_id",
+    item_text: str = "text",
+    window: int = WINDOW_WORDS,
+    min_words: int = 0,
+    max_share: float = 0.5,
+) -> DataFrame:
+    """``docs`` with benchmark passages of at least ``min_words`` words cut out of their texts.
+
+    A document of which more than ``max_share`` of all words is benchmark text goes whole,
+    since little of use would be left. Everything between the cut words stays as it is, other
+    columns and texts without a passage too; null texts stay null.
+    """
+    rows = docs.select(F.struct(*[F.col(quoted(c)) for c in docs.columns]).alias("row"), F.col(quoted(text)).alias("text"))
+    found = find_benchmark_passages(rows, benchmark, "text", item, item_text, window)
+    spans = F.filter("hit_words", lambda span: span[1] - span[0] >= min_words)
+
+    @F.pandas_udf("string")
+    def cut(texts: pd.Series, ranges: pd.Series) -> pd.Series:
+        return pd.Series([t and remove_passages(t, r) for t, r in zip(texts, ranges, strict=True)], dtype=object)
+
+    left = found.where(F.col("n_hit") <= max_share * F.col("n_words")).withColumn("spans", spans)
+    touched = F.when(F.size("spans") > 0, F.col("text"))
+    cleaned = left.withColumn("text", F.coalesce(cut(touched, "spans"), "text"))
+    return cleaned.select(
+        *[F.col("text").alias(c) if c == text else F.col("row").getField(c).alias(c) for c in docs.columns]
+    )
+
+
 def label_document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark overlap of every document of the ``documents`` table."""
     docs = spark.read.parquet(table_path(tables_dir, "documents")).select("doc_id", "text")

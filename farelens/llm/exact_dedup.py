@@ -23,14 +23,20 @@ from farelens.llm.columns import quoted
 from farelens.session import settled
 from farelens.sources.tables import table_path
 
-FILTER_SCHEMA = "shard int, remainder_bits int, occupieds binary, runends binary, remainders binary, counts binary"
+FILTER_SCHEMA = (
+    "shard int, remainder_bits int, occupieds binary, runends binary, "
+    "remainders binary, repeated binary, counts binary"
+)
+# Fingerprints that one task merges at a time.
+SHARD_VALUES = 1 << 20
 
 
 class QuotientFilter(NamedTuple):
     """A multiset of integers: the high bits (quotient) choose a slot, the rest is stored.
 
     Remainders of one quotient form a sorted run at or after its slot. One bit per
-    quotient says whether it has a run, one bit per slot whether a run ends there.
+    quotient says whether it has a run, one bit per slot whether a run ends there. These
+    bits tell which slots are in use, so only the used ones are kept, in slot order.
     """
 
     remainder_bits: int
@@ -49,21 +55,40 @@ class QuotientFilter(NamedTuple):
         slots = np.maximum.accumulate(quotients - order) + order
         size = max(1 << quotient_bits, int(slots[-1]) + 1 if len(slots) else 0)
         occupieds, runends = np.zeros(1 << quotient_bits, bool), np.zeros(size, bool)
-        remainders, held = np.zeros(size, np.uint64), np.zeros(size, np.int64)
         occupieds[quotients] = True
         runends[slots[np.diff(quotients, append=-1) != 0]] = True
-        remainders[slots] = values & np.uint64((1 << remainder_bits) - 1)
-        held[slots] = counts
-        return QuotientFilter(remainder_bits, occupieds, runends, remainders, held)
+        return QuotientFilter(remainder_bits, occupieds, runends, values & np.uint64((1 << remainder_bits) - 1), counts)
 
     def items(self) -> tuple[np.ndarray, np.ndarray]:
         """The distinct values in ascending order and their counts."""
         quotients, ends = np.flatnonzero(self.occupieds), np.flatnonzero(self.runends)
         starts = np.maximum(quotients, np.concatenate([[-1], ends[:-1]]) + 1)[: len(ends)]
-        lengths = ends - starts + 1
-        slots = np.repeat(ends + 1 - np.cumsum(lengths), lengths) + np.arange(lengths.sum())
-        high = np.repeat(quotients, lengths).astype(np.uint64) << np.uint64(self.remainder_bits)
-        return high | self.remainders[slots], self.counts[slots]
+        high = np.repeat(quotients, ends - starts + 1).astype(np.uint64) << np.uint64(self.remainder_bits)
+        return high | self.remainders, self.counts
+
+    def packed(self) -> dict[str, int | bytes]:
+        """The filter in fewer bytes than its values: whole bytes per remainder, counts only where above one."""
+        width = max(1, -(-self.remainder_bits // 8))
+        repeated = self.counts > 1
+        return {
+            "remainder_bits": self.remainder_bits,
+            "occupieds": np.packbits(self.occupieds).tobytes(), "runends": np.packbits(self.runends).tobytes(),
+            "remainders": self.remainders.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].tobytes(),
+            "repeated": np.packbits(repeated).tobytes(), "counts": self.counts[repeated].astype("<i8").tobytes(),
+        }
+
+    @staticmethod
+    def unpacked(
+        remainder_bits: int, occupieds: bytes, runends: bytes, remainders: bytes, repeated: bytes, counts: bytes
+    ) -> QuotientFilter:
+        bits = [np.unpackbits(np.frombuffer(b, np.uint8)).astype(bool) for b in (occupieds, runends, repeated)]
+        width = max(1, -(-remainder_bits // 8))
+        size = len(remainders) // width
+        wide = np.zeros((size, 8), np.uint8)
+        wide[:, :width] = np.frombuffer(remainders, np.uint8).reshape(size, width)
+        held = np.ones(size, np.int64)
+        held[bits[2][:size]] = np.frombuffer(counts, "<i8")
+        return QuotientFilter(remainder_bits, bits[0], bits[1], wide.view("<u8").reshape(size), held)
 
 
 def count_values(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -86,12 +111,8 @@ def _build_filters(shard_bits: int):
         for shard in np.flatnonzero(np.diff(cuts)):
             own = slice(cuts[shard], cuts[shard + 1])
             built = QuotientFilter.build(low[own], counts[own], 64 - shard_bits)
-            row = {
-                "shard": int(shard), "remainder_bits": built.remainder_bits,
-                "occupieds": np.packbits(built.occupieds).tobytes(), "runends": np.packbits(built.runends).tobytes(),
-                "remainders": built.remainders.tobytes(), "counts": built.counts.tobytes(),
-            }
-            types = [pa.int32(), pa.int32(), *[pa.binary()] * 4]
+            row = {"shard": int(shard)} | built.packed()
+            types = [pa.int32(), pa.int32(), *[pa.binary()] * 5]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([v], t) for v, t in zip(row.values(), types, strict=True)], list(row)
             )
@@ -101,12 +122,8 @@ def _build_filters(shard_bits: int):
 
 def _merge_filters(shard_bits: int):
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        parts = []
-        for row in rows.itertuples():
-            remainders = np.frombuffer(row.remainders, np.uint64)
-            bits = [np.unpackbits(np.frombuffer(b, np.uint8)).astype(bool) for b in (row.occupieds, row.runends)]
-            counts = np.frombuffer(row.counts, np.int64)
-            parts.append(QuotientFilter(row.remainder_bits, *bits, remainders, counts).items())
+        packed = rows.drop(columns="shard").itertuples(index=False)
+        parts = [QuotientFilter.unpacked(*row).items() for row in packed]
         values, counts = count_values(*(np.concatenate(x) for x in zip(*parts, strict=True)))
         high = np.uint64(int(rows["shard"].iloc[0]) << (64 - shard_bits))
         return pd.DataFrame({"fingerprint": (values[counts > 1] | high).view(np.int64)})
@@ -117,7 +134,8 @@ def _merge_filters(shard_bits: int):
 def repeated_fingerprints(fingerprints: DataFrame) -> DataFrame:
     """The values that occur more than once in a table of one long column."""
     partitions = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shard_bits = max(1, (partitions - 1).bit_length())
+    shards = max(partitions, fingerprints.count() // SHARD_VALUES + 1)
+    shard_bits = max(1, (shards - 1).bit_length())
     filters = fingerprints.mapInArrow(_build_filters(shard_bits), FILTER_SCHEMA)
     return filters.groupBy("shard").applyInPandas(_merge_filters(shard_bits), "fingerprint long")
 

@@ -24,6 +24,7 @@ TRAINING_TEXTS = 20_000  # per language
 UNKNOWN = "und"
 _SYMBOLS = 128
 _TEXTS_AT_ONCE = 256
+_GRAMS_AT_ONCE = 1 << 14
 
 
 @cache
@@ -58,14 +59,19 @@ def profiles(texts: list[str], dimensions: int = DIMENSIONS) -> tuple[np.ndarray
     number[grams] = 1
     distinct = np.flatnonzero(number)
     number[distinct] = np.arange(len(distinct))
-    counts = np.bincount(owner * len(distinct) + number[grams], minlength=len(texts) * len(distinct))
+    grams = number[grams]
     base = _letter_vectors(dimensions)
-    bound = (
-        np.roll(base, 2, axis=1)[distinct // _SYMBOLS**2]
-        * np.roll(base, 1, axis=1)[distinct // _SYMBOLS % _SYMBOLS]
-        * base[distinct % _SYMBOLS]
-    )
-    return counts.reshape(len(texts), len(distinct)).astype(np.float32) @ bound, letters
+    bundled = np.zeros((len(texts), dimensions), np.float32)
+    # A long text in a script of many letters has millions of different trigrams.
+    for start in range(0, len(distinct), _GRAMS_AT_ONCE):
+        part = distinct[start : start + _GRAMS_AT_ONCE]
+        here = (grams >= start) & (grams < start + len(part))
+        counts = np.bincount(owner[here] * len(part) + grams[here] - start, minlength=len(texts) * len(part))
+        bound = np.roll(base, 2, axis=1)[part // _SYMBOLS**2]
+        bound *= np.roll(base, 1, axis=1)[part // _SYMBOLS % _SYMBOLS]
+        bound *= base[part % _SYMBOLS]
+        bundled += counts.reshape(len(texts), len(part)).astype(np.float32) @ bound
+    return bundled, letters
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -151,7 +157,7 @@ def identify_language(
 def label_document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of every document; a fifth of the documents is never learnt from."""
     docs = spark.read.parquet(table_path(tables_dir, "documents"))
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 0
     prototypes = learn_prototypes(docs.where(~held_out))
     rows = docs.select("doc_id", held_out.alias("held_out"), "text")
     return identify_language(rows, prototypes, keep_text=False)

@@ -102,7 +102,8 @@ def _text_classes(docs: DataFrame, key: str, text: str) -> tuple[DataFrame, Data
         .groupBy("words")
         .agg(
             F.min("row").alias("node"), F.count(F.lit(1)).alias("members"),
-            F.min("id").alias("first_id"), F.min("signature").alias("signature"),
+            F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row")).alias("first"),
+            F.min("signature").alias("signature"),
         )
     )
     return signed.select("id", "row", "words"), settled(classes, "text-classes")
@@ -271,7 +272,7 @@ def _with_runs(texts: DataFrame) -> DataFrame:
 
 
 def _label_rows(docs: DataFrame, key: str, text: str, similarity: float) -> DataFrame:
-    """(id, row, node, class_id, class_node, links, members) for every document."""
+    """(id, row, words, node, members, links, class_id, kept_row, class_size) for every document."""
     rows, classes = _text_classes(docs, key, text)
     groups = settled(_candidate_groups(classes), "candidate-groups")
     blocks = groups.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / _BLOCK).cast("int").alias("blocks"))
@@ -293,20 +294,21 @@ def _label_rows(docs: DataFrame, key: str, text: str, similarity: float) -> Data
     components = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     placed = (
-        classes.select("words", "node", "members", "first_id")
+        classes.select("words", "node", "members", "first")
         .join(links, "node", "left")
         .join(components, "node", "left")
         .withColumn("root", F.coalesce("root", "node"))
     )
-    names = placed.groupBy("root").agg(F.min("first_id").alias("class_id"), F.sum("members").alias("class_size"))
-    labelled = settled(placed.join(names, "root").drop("first_id"), "text-groups")
+    names = placed.groupBy("root").agg(F.min("first").alias("kept"), F.sum("members").alias("class_size"))
+    names = names.select("root", F.col("kept.id").alias("class_id"), F.col("kept.row").alias("kept_row"), "class_size")
+    labelled = settled(placed.join(names, "root").drop("first"), "text-groups")
     return rows.join(labelled, "words", "left")
 
 
 def label_near_duplicates(
     docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY
 ) -> DataFrame:
-    """One row per document: its id, class_id, n_links, class_size and text_id.
+    """One row per document: its id, class_id, n_links, class_size and text_node.
 
     Documents are linked when the Jaccard similarity of their sets of five-word runs is
     at least ``similarity`` (0.8 or more); a text of one to four words is one run. A
@@ -329,9 +331,10 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The documents of which one per class stays, the one with the smallest id, in all their columns.
 
-    Texts without words all stay. A row that is repeated whole counts as one document.
+    A null id comes last, and of several texts with the smallest id one stays. Texts
+    without words all stay. Rows with the same id and text are one document: they stay or go together.
     """
-    labels = _label_rows(docs, key, text, similarity).where("class_size > 1 and not (id <=> class_id)")
+    labels = _label_rows(docs, key, text, similarity).where("class_size > 1 and row <> kept_row")
     dropped = settled(labels.select(F.col("row").alias("_row")).distinct(), "near-duplicates")
     marked = docs.withColumn("_row", F.xxhash64(F.col(quoted(key)), F.col(quoted(text))))
     return marked.join(dropped, "_row", "left_anti").drop("_row")

@@ -209,7 +209,7 @@ def score_toxicity(
 
 def held_out(key: str = "doc_id"):
     """A quarter of the documents, never learnt from."""
-    return F.crc32(F.col(key).cast("string").cast("binary")) % 4 == 2
+    return F.crc32(F.coalesce(F.col(key).cast("string"), F.lit("")).cast("binary")) % 4 == 2
 
 
 def learn_from_tables(spark: SparkSession, tables_dir: str) -> ToxicityModel:
