@@ -15,7 +15,6 @@ CLASS_SIZE = 48
 _WINDOW = 32
 _SCORED_LANES = 2048
 _SCORED_AT_ONCE = 16384
-_TRAINED_LANES = 128
 _TRAINED_PIECE = 1024
 
 
@@ -167,9 +166,11 @@ class Recurrent:
                     read, held = [], 0
         return scores
 
-    def train(self, texts: Iterable[np.ndarray], rate: float = 0.01) -> int:
+    def train(self, texts: Iterable[np.ndarray], rate: float = 0.01, n_lanes: int = 128) -> int:
         """One pass of gradient steps over the texts; returns the number of symbols seen.
 
+        ``n_lanes`` texts are read side by side; more take less time a word, in fewer steps.
+
         Slopes go back through one window and stop there (truncated backpropagation), while
         the state goes on. Texts are taken as places become free. One of more than
         _TRAINED_PIECE words is read in several pieces, so that no place runs on alone.
@@ -178,13 +179,13 @@ class Recurrent:
         source = (piece for text in texts for piece in self._pieces(text))
         first, second = ({k: np.zeros_like(v) for k, v in weights.items()} for _ in range(2))
         width = weights["carry"].shape[0]
-        state = np.zeros((_TRAINED_LANES, width), np.float32)
-        lanes: list[Iterator[np.ndarray] | None] = [None] * _TRAINED_LANES
-        before = np.full(_TRAINED_LANES, self.n_words + 1, np.int64)
+        state = np.zeros((n_lanes, width), np.float32)
+        lanes: list[Iterator[np.ndarray] | None] = [None] * n_lanes
+        before = np.full(n_lanes, self.n_words + 1, np.int64)
         seen = rounds = 0
         while True:
-            wanted = np.full((_WINDOW, _TRAINED_LANES), -1, np.int64)
-            for lane in range(_TRAINED_LANES):
+            wanted = np.full((_WINDOW, n_lanes), -1, np.int64)
+            for lane in range(n_lanes):
                 piece = next(lanes[lane], None) if lanes[lane] is not None else None
                 if piece is None:
                     before[lane], lanes[lane] = next(source, (0, None))

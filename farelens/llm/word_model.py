@@ -30,9 +30,11 @@ from farelens.sources.tables import table_path
 
 NETWORK_WORDS = 2048
 FREQUENT_WORDS = 1 << 18
-TRAINING_TEXTS = 4096
+STARTING_TEXTS = 4096
 _WORKERS = 8
-_RATES = (0.02, 0.02, 0.006)
+_STARTING_RATES = (0.02, 0.02)
+_RATE = 0.006
+_WEIGHED = "seen long, weights binary"
 # The end of a text is counted as a word of its own.
 _END = b""
 _ADDED = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
@@ -92,45 +94,41 @@ def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 sums[name] = sums.get(name, 0) + value.astype(np.float64) * seen
     if total:
         mean = {name: (value / total).astype(np.float32) for name, value in sums.items()}
-        yield pa.RecordBatch.from_arrays([pa.array([_packed(mean)], pa.binary())], ["weights"])
+        yield pa.RecordBatch.from_arrays([pa.array([total]), pa.array([_packed(mean)], pa.binary())], ["seen", "weights"])
 
 
-def _train(network: Recurrent, words: dict[bytes, int], sample: DataFrame) -> Recurrent:
+def _train(network: Recurrent, words: dict[bytes, int], texts: DataFrame, rate: float, n_lanes: int = 128) -> Recurrent:
     """Trains copies of the network side by side, each on its share of the texts, and averages them."""
-    n_words, context = network.n_words, sample.sparkSession.sparkContext
-    for rate in _RATES:
-        shared = context.broadcast((words, network.weights))
-
-        def train(batches: Iterator[pa.RecordBatch], shared=shared, rate=rate) -> Iterator[pa.RecordBatch]:
-            numbers, weights = shared.value
-            copy = Recurrent(n_words, {name: value.copy() for name, value in weights.items()})
-            texts = (
-                np.array([numbers.get(word, n_words) for word in words_of(text.as_py())], np.int64)
-                for batch in batches
-                for text in batch.column(0)
-            )
-            if seen := copy.train(texts, rate):
-                yield pa.RecordBatch.from_arrays([pa.array([seen]), pa.array([_packed(copy.weights)])], ["seen", "weights"])
-
-        trained = settled(sample.mapInArrow(train, "seen long, weights binary"), "trained-networks")
-        mean = trained.coalesce(1).mapInArrow(_average, "weights binary").first()
-        if mean is None:
-            break
-        network = Recurrent(n_words, _unpacked(mean.weights))
-    return network
+    n_words = network.n_words
+    shared = texts.sparkSession.sparkContext.broadcast((words, network.weights))
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers, weights = shared.value
+        copy = Recurrent(n_words, {name: value.copy() for name, value in weights.items()})
+        found = (words_of(text.as_py()) for batch in batches for text in batch.column(0))
+        symbols = (np.fromiter(map(numbers.get, text, repeat(n_words)), np.int64, len(text)) for text in found)
+        if seen := copy.train(symbols, rate, n_lanes):
+            yield pa.RecordBatch.from_arrays([pa.array([seen]), pa.array([_packed(copy.weights)])], ["seen", "weights"])
+
+    trained = settled(texts.mapInArrow(train, _WEIGHED), "trained-networks")
+    # Averaged in steps, so that no task reads all of them.
+    for n_tasks in (16, 1):
+        trained = trained.mapInArrow(_average, _WEIGHED).repartition(n_tasks)
+    mean = trained.mapInArrow(_average, _WEIGHED).first()
+    return network if mean is None else Recurrent(n_words, _unpacked(mean.weights))
 
 
 def learn_word_model(
     training: DataFrame,
     text: str = "text",
     network_words: int = NETWORK_WORDS,
-    max_texts: int = TRAINING_TEXTS,
+    starting_texts: int = STARTING_TEXTS,
 ) -> WordModel:
     """Counts all words of the training texts and trains the network.
 
-    Counts and output shares come from every text. The network's other weights are fitted
-    on about ``max_texts`` different whole texts at most, chosen by a hash. Null texts are
-    empty. Without any training text all texts get the score 0 per word.
+    Counts and weights come from every text. The network first learns quickly from about
+    ``starting_texts`` different ones, chosen by a hash, and then goes through all of them.
+    Null texts are empty. Without any training text all texts get the score 0 per word.
     """
     texts = training.select(F.coalesce(F.col(quoted(text)), F.lit("")).alias("text"))
     counts = settled(count_words(texts, "text", lambda t: [*words_of(t), _END]), "word-counts")
@@ -141,11 +139,13 @@ def learn_word_model(
     frequent_counts = np.array([n for _, n in found], np.float64)
     inner = frequent_counts[:network_words]
     network = Recurrent.fresh(inner, tokens - ends - inner.sum(), ends)
-    share = min(1.0, max_texts / max(1, ends))
-    chosen = texts.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30))).dropDuplicates()
-    sample = settled(chosen, "language-model-sample")
     numbers = dict(list(frequent.items())[:network_words])
-    network = _train(network, numbers, sample.repartition(_WORKERS, F.xxhash64("text")))
+    share = min(1.0, starting_texts / max(1, ends))
+    chosen = texts.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30))).dropDuplicates()
+    first = settled(chosen, "first-training-texts").repartition(_WORKERS, F.xxhash64("text"))
+    for rate in _STARTING_RATES:
+        network = _train(network, numbers, first, rate)
+    network = _train(network, numbers, texts, _RATE, n_lanes=256)
     return WordModel(counts, tokens, distinct, ends, frequent, frequent_counts, network)
 
 

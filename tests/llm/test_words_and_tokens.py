@@ -106,6 +106,15 @@ def test_scores_count_every_word_and_learn_what_follows(spark, monkeypatch):
     assert rows[5].score == pytest.approx(rows[6].score)
 
 
+def test_the_network_learns_from_all_texts(spark):
+    # Every word is followed by its successor; hardly any text is among those that training begins with.
+    texts = [" ".join(f"w{(first + i) % 10}" for i in range(400)) for first in range(2000)]
+    docs = table(spark, texts).coalesce(1)
+    model = word_model.learn_word_model(docs, "text", 10, 1)
+    scores = word_model.score_texts(docs, model).agg({"score": "sum", "base_score": "sum"}).first()
+    assert scores["sum(score)"] > 0.8 * scores["sum(base_score)"]
+
+
 def test_an_empty_training_table_gives_defined_scores(spark):
     none = table(spark, ["x"]).where("false")
     model = word_model.learn_word_model(none)
