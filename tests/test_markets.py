@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import random
+import time
 from itertools import combinations
 
 import numpy as np
@@ -13,6 +14,7 @@ from conftest import data_root
 from farelens.operators.importance import airport_importance
 from farelens.operators.price_index import weekly_fare_index
 from farelens.operators.repricing import cut_history
+from farelens.operators.route_chains import cheapest_chains
 from farelens.operators.wait_model import fall_chances
 from farelens.plans import market_queries as MQ
 from farelens.schema import OFFER_SCHEMA
@@ -38,6 +40,34 @@ def test_query_matches_reference_sql(spark, folder, query, sql):
     assert assert_same_rows(query(spark, tables), tables, sql) > 0
 
 
+def invented_tickets(spark, n, fare):
+    """Offers of one search day between eight airports, leaving over two days."""
+    draw = [F.pmod(F.xxhash64("id", F.lit(i)), F.lit(size)) for i, size in enumerate((8, 7, 2 * 86400, 50))]
+    known = {
+        "startingAirport": F.concat(F.lit("A"), draw[0]),
+        "destinationAirport": F.concat(F.lit("A"), (draw[0] + draw[1] + 1) % 8),
+        "segmentsDepartureTimeEpochSeconds": (draw[2] + 1_650_000_000).cast("string"),
+        "segmentsArrivalTimeEpochSeconds": (draw[2] + 1_650_007_200).cast("string"),
+        "totalFare": ((draw[3] + 1) * fare).cast("double"),
+    }
+    day = F.lit("2022-04-15").cast("date")
+    return spark.range(n).select(day.alias("searchDate"), day.alias("flightDate"), *(v.alias(k) for k, v in known.items()))
+
+
+def test_chains_of_a_busy_day_take_no_time_by_their_combinations(spark):
+    started = time.monotonic()
+    trips = cheapest_chains(invented_tickets(spark, 60_000, 1)).collect()
+    assert time.monotonic() - started < 60
+    assert len(trips) == 56 and all((t.total_fare, t.n_tickets) == (1, 1) for t in trips)
+
+
+def test_chains_add_very_high_fares_exactly(spark):
+    usual = {r[:4]: r[4:] for r in cheapest_chains(invented_tickets(spark, 40, 1)).collect()}
+    high = {r[:4]: r[4:] for r in cheapest_chains(invented_tickets(spark, 40, 10**12)).collect()}
+    assert high == {trip: (fare * 10**12, *rest) for trip, (fare, *rest) in usual.items()}
+    assert {n for _, n, _ in usual.values()} == {1, 2, 3, 4}
+
+
 def every_cut(fares, penalty):
     """(cost, stretches, starts) of the best of all cuts, tried one by one."""
     found = []
