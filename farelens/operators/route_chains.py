@@ -25,7 +25,7 @@ _MIN_CHANGE, _MAX_CHANGE, _DAY = 2 * 3600, 24 * 3600, 86400
 # Flight days whose trips are built together.
 _DAYS = 4
 # Values held at once for one table of minima.
-_HELD = 1 << 21
+_HELD = 1 << 20
 _TRIPS = (
     "searchDate date, flightDate date, startingAirport string, destinationAirport string, "
     "total_fare double, n_tickets int, route string"
@@ -105,12 +105,15 @@ class _Timetable:
         high = np.searchsorted(self.times, arrival + _MAX_CHANGE, "right")
         first, last = np.searchsorted(self.routes, end * n), np.searchsorted(self.routes, end * n + n)
         counts = np.where(known & (low < high), last - first, 0)
-        ticket = np.repeat(np.arange(len(end)), counts)
+        # Places in 32 bits, as there are many changes.
+        ticket = np.repeat(np.arange(len(end), dtype=np.int32), counts)
         route = self.routes[np.arange(len(ticket)) + np.repeat(first - np.cumsum(counts) + counts, counts)]
         base = route * (len(self.times) + 1)
-        low, high = np.searchsorted(self.keys, base + low[ticket]), np.searchsorted(self.keys, base + high[ticket])
-        usable = (low < high) & (route % n != start[ticket])
-        return _Changes(ticket[usable], route[usable] % n, low[usable], high[usable])
+        low, high = (np.searchsorted(self.keys, base + edge[ticket]).astype(np.int32) for edge in (low, high))
+        to = (route % n).astype(np.int32)
+        del base, route
+        usable = (low < high) & (to != start[ticket])
+        return _Changes(ticket[usable], to[usable], low[usable], high[usable])
 
 
 def _lowest(values: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
