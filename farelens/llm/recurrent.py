@@ -14,8 +14,10 @@ import numpy as np
 CLASS_SIZE = 48
 _WINDOW = 32
 _SCORED_LANES = 2048
-_SCORED_AT_ONCE = 16384
+_SCORED_AT_ONCE = 1 << 15
 _TRAINED_PIECE = 1024
+# States that meet a softmax at once; their logits stay in the cache.
+_BLOCK = 1024
 
 
 def _squash(values: np.ndarray) -> np.ndarray:
@@ -27,6 +29,35 @@ def _squash_slope(squashed: np.ndarray) -> np.ndarray:
     return np.square(1 - np.abs(squashed))
 
 
+def _add_choices(states, out, choices, found, back=None, slopes=None) -> None:
+    """Adds the log-probability (base e) of each state's choice under a softmax to ``found``.
+
+    The last row of ``out`` is the bias, and the last column of ``states`` is one. With ``slopes``,
+    adds the loss's slopes by ``out`` to them, and those by state to ``back``.
+    """
+    for start in range(0, len(states), _BLOCK):
+        part = slice(start, start + _BLOCK)
+        inner, at = states[part], (choices[part], np.arange(len(states[part])))
+        # Choices come first, so that sums over them run along unbroken memory.
+        shares = out.T @ inner.T
+        log_chosen = shares[at]
+        np.exp(shares, out=shares)
+        total = shares.sum(axis=0)
+        if not (total.min() > 1e-30 and total.max() < 1e30):
+            # Beyond what floats hold, all are taken relative to the largest.
+            shares = out.T @ inner.T
+            shares -= shares.max(axis=0)
+            log_chosen = shares[at]
+            np.exp(shares, out=shares)
+            total = shares.sum(axis=0)
+        found[part] += log_chosen - np.log(total)
+        if slopes is not None:
+            shares /= total
+            shares[at] -= 1
+            slopes += (shares @ inner).T
+            back[part] += shares.T @ out[:-1].T
+
+
 class Recurrent:
     """Weights of one model.
 
@@ -72,9 +103,12 @@ class Recurrent:
         return np.where(symbols < self.n_words, symbols // CLASS_SIZE, n_classes + symbols - self.n_words)
 
     def _step(self, entered: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The next state, and what its slope needs; ``entered`` is the symbol's share of the gates."""
+        """The next state, and what its slope needs; ``entered`` is the symbol's share of the gates.
+
+        Fastest where both lie column by column in memory, as the gates are then unbroken.
+        """
         width = state.shape[1]
-        carried = state @ self.weights["carry"]
+        carried = (self.weights["carry"].T @ state.T).T
         gates = _squash(entered[:, : 2 * width] + carried[:, : 2 * width]) * np.float32(0.5) + np.float32(0.5)
         keep, reset = gates[:, :width], gates[:, width:]
         offer = _squash(entered[:, 2 * width :] + reset * carried[:, 2 * width :])
@@ -86,42 +120,35 @@ class Recurrent:
         Returns the slope by state too, which is None without ``slopes``.
         """
         weights = self.weights
-        rows = np.arange(len(symbols))
-        classes = self._class_of(symbols)
-        logits = states @ weights["class_out"] + weights["class_bias"]
-        logits -= logits.max(axis=1, keepdims=True)
-        found = logits[rows, classes]
-        np.exp(logits, out=logits)
-        total = logits.sum(axis=1, keepdims=True)
-        found = found - np.log(total[:, 0])
-        back = None
-        if slopes is not None:
-            logits /= total
-            logits[rows, classes] -= 1
-            slopes["class_out"] += states.T @ logits
-            slopes["class_bias"] += logits.sum(axis=0)
-            back = logits @ weights["class_out"].T
         # Words of one class are handled together.
-        order = np.argsort(classes, kind="stable")
-        cuts = np.searchsorted(classes[order], np.arange(len(weights["word_bias"]) + 1))
-        for number in np.flatnonzero(np.diff(cuts)):
-            chosen = order[cuts[number] : cuts[number + 1]]
-            place = symbols[chosen] % CLASS_SIZE
-            inner = states[chosen]
-            logits = inner @ weights["word_out"][number] + weights["word_bias"][number]
-            logits -= logits.max(axis=1, keepdims=True)
-            at = np.arange(len(chosen)), place
-            log_word = logits[at]
-            np.exp(logits, out=logits)
-            total = logits.sum(axis=1, keepdims=True)
-            found[chosen] += log_word - np.log(total[:, 0])
-            if slopes is not None:
-                logits /= total
-                logits[at] -= 1
-                slopes["word_out"][number] += inner.T @ logits
-                slopes["word_bias"][number] += logits.sum(axis=0)
-                back[chosen] += logits @ weights["word_out"][number].T
-        return found, back
+        classes = self._class_of(symbols)
+        order = np.argsort(classes.astype(np.min_scalar_type(len(weights["class_bias"]))), kind="stable")
+        classes, places = classes[order], symbols[order] % CLASS_SIZE
+        inner = np.ones((len(order), states.shape[1] + 1), np.float32)
+        inner[:, :-1] = np.take(states, order, axis=0)
+        class_out = np.vstack([weights["class_out"], weights["class_bias"]])
+        word_out = np.concatenate([weights["word_out"], weights["word_bias"][:, None]], axis=1)
+        found = np.zeros(len(order), np.float32)
+        cuts = np.searchsorted(classes, np.arange(len(word_out) + 1))
+        parts = [(number, slice(cuts[number], cuts[number + 1])) for number in np.flatnonzero(np.diff(cuts))]
+        returned = np.empty_like(order)
+        returned[order] = np.arange(len(order))
+        with np.errstate(over="ignore"):
+            if slopes is None:
+                _add_choices(inner, class_out, classes, found)
+                for number, part in parts:
+                    _add_choices(inner[part], word_out[number], places[part], found[part])
+                return found[returned], None
+            back = np.zeros_like(states)
+            by_class, by_word = np.zeros_like(class_out), np.zeros_like(word_out)
+            _add_choices(inner, class_out, classes, found, back, by_class)
+            for number, part in parts:
+                _add_choices(inner[part], word_out[number], places[part], found[part], back[part], by_word[number])
+        slopes["class_out"] += by_class[:-1]
+        slopes["class_bias"] += by_class[-1]
+        slopes["word_out"] += by_word[:, :-1]
+        slopes["word_bias"] += by_word[:, -1]
+        return found[returned], np.take(back, returned, axis=0)
 
     def log_likelihoods(self, texts: Sequence[np.ndarray]) -> np.ndarray:
         """Natural logarithm of the probability of every text, its end included.
@@ -151,7 +178,7 @@ class Recurrent:
                 state, before = state[:live], before[:live]
                 states = np.empty((steps, live, state.shape[1]), np.float32)
                 for step in range(steps):
-                    state = self._step(np.take(table, before, axis=0), state)[0]
+                    state = self._step(np.asfortranarray(np.take(table, before, axis=0)), state)[0]
                     states[step] = state
                     before = np.maximum(wanted[step], 0)
                 real = wanted >= 0
@@ -159,10 +186,8 @@ class Recurrent:
                 held += len(read[-1][1])
                 if held >= _SCORED_AT_ONCE or start + steps == lengths[lanes[0]]:
                     states, symbols, owners = (np.concatenate(part) for part in zip(*read, strict=True))
-                    for at in range(0, held, _SCORED_AT_ONCE):
-                        part = slice(at, at + _SCORED_AT_ONCE)
-                        found, _ = self._output(states[part], symbols[part])
-                        scores += np.bincount(owners[part], weights=found, minlength=len(texts))
+                    found, _ = self._output(states, symbols)
+                    scores += np.bincount(owners, weights=found, minlength=len(texts))
                     read, held = [], 0
         return scores
 
@@ -201,49 +226,60 @@ class Recurrent:
             rounds += 1
             slopes = {name: np.zeros_like(value) for name, value in weights.items()}
             state, before = self._train_window(wanted, real, state, before, slopes)
+            step = rate / (1 - 0.9**rounds) * (1 - 0.99**rounds) ** 0.5
             for name, slope in slopes.items():
-                slope /= real.sum()
-                first[name] += 0.1 * (slope - first[name])
-                second[name] += 0.01 * (slope * slope - second[name])
-                step = rate / (1 - 0.9**rounds) * (1 - 0.99**rounds) ** 0.5
-                weights[name] -= step * first[name] / (np.sqrt(second[name]) + 1e-6)
+                slope /= int(real.sum())
+                first[name] *= 0.9
+                first[name] += 0.1 * slope
+                slope *= slope
+                second[name] *= 0.99
+                second[name] += 0.01 * slope
+                np.sqrt(second[name], out=slope)
+                slope += 1e-6
+                np.divide(first[name], slope, out=slope)
+                slope *= step
+                weights[name] -= slope
 
     def _pieces(self, text: np.ndarray) -> Iterator[tuple[int, Iterator[np.ndarray]]]:
         """Pieces of a text, each as the symbol before it and its windows."""
         text = np.append(text, self.n_words + 1)
         for start in range(0, len(text), _TRAINED_PIECE):
             piece = text[start : start + _TRAINED_PIECE]
-            windows = (piece[at : at + _WINDOW] for at in range(0, len(piece), _WINDOW))
-            yield int(text[start - 1]), windows
+            yield int(text[start - 1]), iter([piece[at : at + _WINDOW] for at in range(0, len(piece), _WINDOW)])
 
     def _train_window(self, wanted, real, state, before, slopes):
         """Adds the slopes of one window, and returns the state and symbols that the next one begins with."""
         weights, width = self.weights, state.shape[1]
         inputs = np.vstack([before, np.maximum(wanted[:-1], 0)])
-        embedded = weights["embed"][inputs]
-        entered = embedded @ weights["enter"] + weights["gate_bias"]
+        table = weights["embed"] @ weights["enter"] + weights["gate_bias"]
         trace, states = [], np.empty((*wanted.shape, width), np.float32)
+        state = np.asfortranarray(state)
         for step in range(len(wanted)):
-            after, *rest = self._step(entered[step], state)
+            after, *rest = self._step(np.asfortranarray(np.take(table, inputs[step], axis=0)), state)
             trace.append((state, *rest))
             states[step] = state = after
         _, back = self._output(states[real], wanted[real], slopes)
         slope_out = np.zeros_like(states)
         slope_out[real] = back
-        slope_in = np.empty_like(entered)
-        slope = np.zeros_like(state)
+        by_input = np.empty_like(states)
+        through = np.empty((3 * width, wanted.shape[1]), np.float32)
+        slope = np.zeros((width, wanted.shape[1]), np.float32)
         for step in range(len(wanted) - 1, -1, -1):
-            earlier, keep, reset, offer, carried = trace[step]
-            slope = slope + slope_out[step]
+            earlier, keep, reset, offer, carried = (part.T for part in trace[step])
+            slope += slope_out[step].T
             by_offer = slope * (1 - keep) * _squash_slope(offer)
-            by_keep = slope * (earlier - offer) * _squash_slope(2 * keep - 1) * 0.5
-            by_reset = by_offer * carried * _squash_slope(2 * reset - 1) * 0.5
-            through = np.hstack([by_keep, by_reset, by_offer * reset])
-            slope_in[step] = np.hstack([by_keep, by_reset, by_offer])
-            slopes["carry"] += earlier.T @ through
-            slope = slope * keep + through @ weights["carry"].T
-        flat = slope_in.reshape(-1, 3 * width)
-        slopes["enter"] += embedded.reshape(-1, width).T @ flat
-        slopes["gate_bias"] += flat.sum(axis=0)
-        np.add.at(slopes["embed"], inputs.ravel(), flat @ weights["enter"].T)
+            through[:width] = slope * (earlier - offer) * _squash_slope(2 * keep - 1) * 0.5
+            through[width : 2 * width] = by_offer * carried * _squash_slope(2 * reset - 1) * 0.5
+            through[2 * width :] = by_offer
+            slopes["enter"] += np.take(weights["embed"], inputs[step], axis=0).T @ through.T
+            slopes["gate_bias"] += through.sum(axis=1)
+            by_input[step] = (weights["enter"] @ through).T
+            through[2 * width :] *= reset
+            slopes["carry"] += earlier @ through.T
+            slope = slope * keep + weights["carry"] @ through
+        # Slopes of equal symbols are added up together.
+        inputs = inputs.ravel()
+        order = np.argsort(inputs.astype(np.min_scalar_type(self.n_words + 1)), kind="stable")
+        symbols, starts = np.unique(inputs[order], return_index=True)
+        slopes["embed"][symbols] += np.add.reduceat(np.take(by_input.reshape(-1, width), order, axis=0), starts, axis=0)
         return state, np.maximum(wanted[-1], 0)

@@ -41,6 +41,30 @@ def test_word_probabilities_add_up_to_one():
     assert np.exp(found).sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_word_probabilities_add_up_to_one_however_far_apart_they_are():
+    network = small_network()
+    for name in ("class_out", "word_out"):
+        network.weights[name] *= 300
+    states = np.random.default_rng(0).normal(0, 1, (1, 6)).astype(np.float32)
+    found, _ = network._output(np.repeat(states, 72, axis=0), np.arange(72))
+    assert np.exp(found).sum() == pytest.approx(1, abs=1e-5)
+
+
+def test_training_reads_every_word_of_long_texts_once(monkeypatch):
+    draw, read = np.random.default_rng(6), []
+
+    def train_window(self, wanted, real, state, before, slopes):
+        read.append(wanted[real])
+        return state, before
+
+    monkeypatch.setattr(Recurrent, "_train_window", train_window)
+    texts = [draw.integers(0, 71, n) for n in (3000, 5, 1023, 1024, 2500, 0)]
+    seen = small_network().train(texts, n_lanes=4)
+    every = np.concatenate([*texts, np.full(len(texts), 71)])
+    assert seen == len(every)
+    assert np.bincount(np.concatenate(read)).tolist() == np.bincount(every).tolist()
+
+
 def test_state_is_carried_over_windows_whatever_stands_beside_a_text():
     network, draw = small_network(), np.random.default_rng(4)
     texts = [draw.integers(0, 71, n) for n in (0, 1, 31, 32, 33, 500, 64)]
