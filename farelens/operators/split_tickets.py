split_ticket_fares: pair only the cheapest tickets of each period

Symptom: split_ticket_fares copied every second ticket to 21 hours before a shuffle, so its tasks filled their memory and spilled on large tables.
Evidence: over 0.07 GB of offers it shuffled 630 MB in 12 exchanges; the stage that made the copies turned 0.7 million rows into 12.9 million and held 390 MB in one task.
Fix: Time is cut into periods as long as the span allowed for the second departure. Tickets that a better timed one of their period undercuts are dropped, the rest are joined once by period, and trips are reduced before they are shuffled.
Effect: at 1 GB of input CPU 1257 -> 706 s, shuffle 6.19 -> 1.95 GB, spill 0.79 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 26 -> 20 s, peak JVM execution memory of a task 969 -> 2114 MB; at 6 GB of input CPU 5025 -> 2701 s, shuffle 24.86 -> 7.87 GB, spill 14.48 -> 7.47 GB, read 1.62 -> 1.62 GB, longest task 82 -> 65 s, peak JVM execution memory of a task 3910 -> 4765 MB; with hot keys, at 1 GB of input CPU 1303 -> 722 s, shuffle 6.19 -> 1.95 GB, spill 0.79 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 969 -> 2114 MB.

@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelens.functions.text import split_list, to_int64
 from farelens.operators.fares import fare_cents
 
-_HOUR = 3600
-_MIN_CHANGE, _MAX_CHANGE = 2, 24  # hours
+_MIN_CHANGE, _MAX_CHANGE = 2 * 3600, 24 * 3600  # seconds
+_PERIOD = _MAX_CHANGE - _MIN_CHANGE + 1
 
 
 def split_ticket_fares(offers: DataFrame) -> DataFrame:
     """The cheapest two-ticket trip per search day, flight day and route, beside the cheapest single ticket.
 
-    Fares are first reduced to the lowest per route and time. A change of 3 to 23
-    started hours is always long and short enough, so such tickets meet by the hour, after the
-    second tickets are reduced to the lowest fare of the whole span. Only changes
-    close to either limit are compared to the second.
+    Time is cut into periods as long as the span in which a second ticket may leave. So that
+    span is the rest of one period and the beginning of the next. Only tickets that are
+    cheaper than all better timed ones of their period are paired, for either case.
     """
     arrival = to_int64(F.element_at(split_list("segmentsArrivalTimeEpochSeconds"), -1))
     departure = to_int64(F.get(split_list("segmentsDepartureTimeEpochSeconds"), F.lit(0)))
@@ -27,51 +28,62 @@ def split_ticket_fares(offers: DataFrame) -> DataFrame:
         fare_cents().alias("fare"), arrival.alias("arrival"), departure.alias("departure"),
     )
     usable = tickets.where("startingAirport != '' and destinationAirport != '' and startingAirport != destinationAirport")
+    # A first ticket counts in the period in which the next one can leave at the earliest.
     first = (
-        usable.where("arrival is not null")
-        .groupBy("searchDate", "flightDate", "startingAirport", F.col("destinationAirport").alias("via_airport"), "arrival")
+        usable.withColumn("ready", F.try_add("arrival", F.lit(_MIN_CHANGE))).where("ready is not null")
+        .groupBy("searchDate", "flightDate", "startingAirport", F.col("destinationAirport").alias("via_airport"), "ready")
         .agg(F.min("fare").alias("first_fare"))
-        .withColumn("hour", F.floor(F.col("arrival") / _HOUR))
     )
     second = (
         usable.where("departure is not null")
         .groupBy("searchDate", F.col("startingAirport").alias("via_airport"), "destinationAirport", "departure")
         .agg(F.min("fare").alias("second_fare"))
-        .withColumn("departure_hour", F.floor(F.col("departure") / _HOUR))
-    )
-    change = ["searchDate", "via_airport", "hour"]
-
-    def hours_before(nearest: int, farthest: int):
-        return F.explode(F.sequence(F.col("departure_hour") - farthest, F.col("departure_hour") - nearest))
-
-    first_by_hour = first.groupBy(*change, "flightDate", "startingAirport").agg(F.min("first_fare").alias("first_fare"))
-    second_by_hour = (
-        second.groupBy("searchDate", "via_airport", "destinationAirport", "departure_hour")
-        .agg(F.min("second_fare").alias("second_fare"))
-        .withColumn("hour", hours_before(_MIN_CHANGE + 1, _MAX_CHANGE - 1))
-        .groupBy(*change, "destinationAirport")
-        .agg(F.min("second_fare").alias("second_fare"))
     )
-    at_limits = second.withColumn(
-        "hour", F.explode(F.array(F.col("departure_hour") - _MIN_CHANGE, F.col("departure_hour") - _MAX_CHANGE))
-    )
-    seconds_between = F.col("departure") - F.col("arrival")
-    close = first.join(at_limits, change).where(seconds_between.between(_MIN_CHANGE * _HOUR, _MAX_CHANGE * _HOUR))
+    first = _cheaper_than_better_timed(first, ["flightDate", "startingAirport"], "ready", "first_fare", F.asc, F.desc)
+    second = _cheaper_than_better_timed(second, ["destinationAirport"], "departure", "second_fare", F.desc, F.asc)
+    second = second.withColumn("period", F.col("period") - F.col("in_next").cast("int"))
+    change = ["searchDate", "via_airport", "period", "in_next"]
     trip = ["searchDate", "flightDate", "startingAirport", "destinationAirport"]
-    split = F.struct((F.col("first_fare") + F.col("second_fare")).alias("fare"), "via_airport")
-    trips = [
-        joined.where("startingAirport != destinationAirport").select(
-            *trip, split.alias("split"), F.lit(None).cast("decimal(28,2)").alias("single")
-        )
-        for joined in (first_by_hour.join(second_by_hour, change), close)
-    ]
-    singles = tickets.select(*trip, F.lit(None).cast(trips[0].schema["split"].dataType).alias("split"),
+    in_time = (F.col("departure") - F.col("ready")).between(0, _PERIOD - 1)
+    trips = (
+        first.join(second, change)
+        .where(in_time & (F.col("startingAirport") != F.col("destinationAirport")))
+        .groupBy(*change, *trip[1:])
+        .agg(F.min(F.col("first_fare") + F.col("second_fare")).alias("fare"))
+        .select(*trip, F.struct("fare", "via_airport").alias("split"), F.lit(None).cast("decimal(28,2)").alias("single"))
+    )
+    singles = tickets.select(*trip, F.lit(None).cast(trips.schema["split"].dataType).alias("split"),
                              F.col("fare").alias("single"))
     return (
-        singles.union(trips[0]).union(trips[1])
+        singles.union(trips)
         .groupBy(*trip)
         .agg(F.min("split").alias("split"), F.min("single").alias("single"))
         .where("split is not null")
         .select(*trip, "split.via_airport", F.col("split.fare").cast("double").alias("split_fare"),
                 F.col("single").cast("double").alias("single_fare"))
     )
+
+
+def _cheaper_than_better_timed(
+    tickets: DataFrame, route: list[str], time: str, fare: str,
+    best_in_same: Callable[[str], Column], best_in_next: Callable[[str], Column],
+) -> DataFrame:
+    """Tickets worth pairing within their ``period``, and with ``in_next`` those worth pairing across its end.
+
+    ``best_in_same`` and ``best_in_next`` sort the times of either case, best first.
+    """
+    # Integer division rounds towards zero, periods before 1970 must be rounded down.
+    period = F.expr(f"{time} div {_PERIOD} - int({time} % {_PERIOD} < 0)")
+    alike = Window.partitionBy("searchDate", "via_airport", *route, "period")
+
+    def cheaper(order: Column) -> Column:
+        lowest = F.min(fare).over(alike.orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
+        return lowest.isNull() | (F.col(fare) < lowest)
+
+    return (
+        tickets.withColumn("period", period)
+        .withColumns({"same": cheaper(best_in_same(time)), "next": cheaper(best_in_next(time))})
+        .withColumn("in_next", F.explode(F.array(F.lit(False), F.lit(True))))
+        .where(F.when(F.col("in_next"), F.col("next")).otherwise(F.col("same")))
+        .drop("same", "next")
+    )

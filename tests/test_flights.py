@@ -1,6 +1,7 @@
 """Offer audit, split tickets and fare forecasts on small invented offers."""
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
@@ -55,6 +56,43 @@ def test_changes_between_split_tickets_take_2_to_24_hours(spark, sf_tiny):
         assert got == ([("AAA", "BBB", "CCC", 150.0, 170.0)] if fits else []), change
 
 
+def test_split_tickets_are_the_cheapest_of_all_pairs(spark, sf_tiny):
+    draw = random.Random(5)
+    days = [dt.date(2022, 4, 17), dt.date(2022, 4, 18), None]
+    # Invented tickets: times on both sides of 1970, few distinct fares, repeated rows, and gaps.
+    tickets = [
+        (draw.choice(days), *draw.choices(["AAA", "BBB", "CCC", "DDD", "", None], [6, 6, 6, 6, 1, 1], k=2),
+         draw.choice([None, *range(-200_000, 200_000, 1800)]), draw.choice([None, *range(-200_000, 200_000, 1800)]),
+         float(draw.randint(50, 70)))
+        for _ in range(300)
+    ]
+    rows = _offers(spark, sf_tiny, *(
+        offer_row(
+            flightDate=day, startingAirport=start, destinationAirport=end, totalFare=fare,
+            segmentsDepartureTimeEpochSeconds=None if departure is None else f"{departure}||x",
+            segmentsArrivalTimeEpochSeconds=None if arrival is None else f"x||{arrival}",
+        )
+        for day, start, end, departure, arrival, fare in [*tickets, *tickets[:50]]
+    ))
+    best, single = {}, {}
+    for day, start, via, _, arrival, fare in tickets:
+        single[day, start, via] = min(fare, single.get((day, start, via), fare))
+        for _, change, end, departure, _, onward in tickets:
+            if (start and via and end and via == change and len({start, via, end}) == 3 and arrival is not None
+                    and departure is not None and 7200 <= departure - arrival <= 86_400):
+                best[day, start, end] = min((fare + onward, via), best.get((day, start, end), (fare + onward, via)))
+    found = split_ticket_fares(rows)
+    got = {(r.flightDate, r.startingAirport, r.destinationAirport): (r.split_fare, r.via_airport, r.single_fare) for r in found.collect()}
+    assert len(best) > 20
+    assert got == {trip: (*cheapest, single.get(trip)) for trip, cheapest in best.items()}
+
+
+def test_split_tickets_are_not_copied_for_every_hour(spark, sf_tiny):
+    plan = split_ticket_fares(_offers(spark, sf_tiny, offer_row()))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join Inner") == 1
+    assert "sequence(" not in plan
+
+
 def test_forecast_beats_route_means_and_ignores_the_fares_it_predicts(spark, sf_small):
     predicted = fare_forecast(spark, sf_small)
     offers = spark.read.parquet(f"{sf_small}/itineraries.parquet")
