fare_drop_alerts: compare prices in Spark instead of a Python call per flight

Symptom: fare_drop_alerts spent nearly all its time in Python, with one call and several small pandas frames for every flight of a batch.
Evidence: over 0.03 GB of landed lines it took 3531 Python CPU seconds per GB, beside 160 in the JVM; one stage, the stateful pandas function, had 122 of 126 task seconds.
Fix: Each micro-batch is compared with the known prices in one window over flights, and the prices are stored beside the alerts for the next batch. A job begun with an earlier version needs a new table and checkpoint.
Effect: at 1 GB of input CPU 2070 -> 225 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.37 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 35 -> 42 MB; at 6 GB of input CPU 9650 -> 434 s, shuffle 0.51 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 2.06 -> 2.22 GB, longest task 56 -> 12 s, peak JVM execution memory of a task 38 -> 134 MB; with hot keys, at 1 GB of input CPU 1817 -> 246 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.37 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 35 -> 42 MB.

@@ -2,53 +2,91 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from farelens.session import hadoop_path
+from farelens.streaming.publishing import complete_versions
 
 FLIGHT = ["legId", "flightDate"]
-_ALERT = "legId string, flightDate date, landed long, new_fare double, previous_fare double"
-# The newest landing, its lowest fare so far, and the lowest fare of all landings before it.
-_PRICES = "landing long, lowest double, before double"
-_NO_FARE = float("inf")
-
-
-def _flight_alerts(flight: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    lowest_of: dict[int, float] = {}
-    for chunk in chunks:
-        for landing, fare in chunk.groupby("landed")["totalFare"].min().items():
-            lowest_of[landing] = min(fare, lowest_of.get(landing, _NO_FARE))
-    newest, lowest, before = state.get if state.exists else (min(lowest_of), _NO_FARE, _NO_FARE)
-    alerts = []
-    for landing, fare in sorted(lowest_of.items()):
-        if landing < newest:
-            before = min(before, fare)
-            continue
-        if landing > newest:
-            newest, lowest, before = landing, _NO_FARE, min(before, lowest)
-        if fare < lowest:
-            lowest = fare
-            if fare < before < _NO_FARE:
-                alerts.append((*flight, landing, fare, before))
-    state.update((int(newest), float(lowest), float(before)))
-    yield pd.DataFrame(alerts, columns=[*FLIGHT, "landed", "new_fare", "previous_fare"])
-
-
-def fare_drops(offers: DataFrame) -> DataFrame:
-    """Alerts of a stream of offers (legId, flightDate, totalFare, landed_at) that comes in order of landing.
-
-    The state keeps three numbers per flight. If a landing is spread over several
-    micro-batches, a still lower fare in a later one gives the alert again; ``read_fare_drops``
-    keeps the last. An offer that comes out of order lowers the known price without an alert.
+_ALERT = [*FLIGHT, "landed_at", "new_fare", "previous_fare"]
+
+
+def fare_drops(offers: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Newest prices and alerts of offers (legId, flightDate, totalFare, landed_at) that land after the ``known`` prices.
+
+    A row is a landing of a flight, with its lowest fare and the lowest of all landings before
+    it. ``is_newest`` marks one row per flight, to be given as ``known`` with the next offers,
+    and ``is_alert`` the landings that made a flight cheaper than ever before. An offer
+    that comes out of order lowers the known price without an alert.
     """
-    prices = offers.select(*FLIGHT, "totalFare", F.unix_micros("landed_at").alias("landed"))
-    alerts = prices.groupBy(*FLIGHT).applyInPandasWithState(
-        _flight_alerts, _ALERT, _PRICES, "append", GroupStateTimeout.NoTimeout
+    fares = offers.where("landed_at is not null").select(
+        *FLIGHT, "landed_at", F.col("totalFare").alias("new_fare"), F.lit(False).alias("is_known")
     )
-    return alerts.select(*FLIGHT, F.timestamp_micros("landed").alias("landed_at"), "new_fare", "previous_fare")
+    if known is not None:
+        newest = F.struct("landed_at", "new_fare")
+        # All that landed before: without a time, it sorts first.
+        before = F.struct(F.lit(None).cast("timestamp").alias("landed_at"), F.col("previous_fare").alias("new_fare"))
+        known_fares = known.where("is_newest").select(*FLIGHT, F.inline(F.array(newest, before)), F.lit(True).alias("is_known"))
+        fares = fares.union(known_fares.where("new_fare is not null"))
+    # The first row of a landing has its lowest fare, and is a known one if no new one is lower.
+    by_time = Window.partitionBy(*FLIGHT).orderBy("landed_at", "new_fare", F.desc("is_known"))
+    earlier = by_time.rowsBetween(Window.unboundedPreceding, -1)
+    all_times = by_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    last_known = F.max(F.when(F.col("is_known"), F.col("landed_at"))).over(all_times)
+    in_order = last_known.isNull() | (F.col("landed_at") >= last_known)
+    is_drop = F.col("new_fare") < F.min("new_fare").over(earlier)
+    return (
+        fares.select(
+            *FLIGHT, "landed_at", "new_fare", F.min("new_fare").over(earlier).alias("previous_fare"),
+            (~F.equal_null(F.lag("landed_at").over(by_time), F.col("landed_at"))).alias("is_first"),
+            (F.col("landed_at") == F.max("landed_at").over(all_times)).alias("is_newest"),
+            F.coalesce(~F.col("is_known") & in_order & is_drop, F.lit(False)).alias("is_alert"),
+        )
+        .where("is_first and (is_newest or is_alert)")
+        .drop("is_first")
+    )
+
+
+class FareDropWriter:
+    """Appends the alerts of each micro-batch to a table.
+
+    The prices of all flights known so far are stored beside them, in a new folder for each
+    batch, hidden from readers of the table. A batch that is repeated after a stop starts
+    again from the same prices and skips what is complete.
+    """
+
+    def __init__(self, table_uri: str):
+        self.table_uri = table_uri.rstrip("/")
+        self.prices_uri = f"{self.table_uri}/_prices"
+        self.written: list[str] = []
+
+    def add(self, offers: DataFrame, batch_id: int) -> None:
+        spark = offers.sparkSession
+        prices = _batches(spark, self.prices_uri)
+        name = f"{batch_id:012d}-{uuid.uuid4().hex}"
+        if batch_id not in prices:
+            known = spark.read.parquet(prices[max(prices)]) if prices else None
+            prices[batch_id] = f"{self.prices_uri}/batch={name}"
+            _write(fare_drops(offers, known), prices[batch_id])
+            self.written.append(prices[batch_id])
+        if batch_id not in _batches(spark, self.table_uri):
+            alerts = spark.read.parquet(prices[batch_id]).where("is_alert")
+            _write(alerts.select(*_ALERT), f"{self.table_uri}/batch={name}")
+        while len(self.written) > 1:
+            path, files = hadoop_path(spark, self.written.pop(0))
+            files.delete(path, True)
+
+
+def _write(rows: DataFrame, folder: str) -> None:
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+
+
+def _batches(spark: SparkSession, uri: str) -> dict[int, str]:
+    """The complete folder of every batch."""
+    return {int(name.removeprefix("batch=").split("-")[0]): f"{uri}/{name}" for name in complete_versions(spark, uri)}
 
 
 def read_fare_drops(alerts: DataFrame) -> DataFrame:

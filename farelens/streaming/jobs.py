@@ -11,7 +11,7 @@ from farelens.operators import fares
 from farelens.operators.ingest import VALID, ingest_offer_lines, line_validity
 from farelens.schema import FARE, LANDED_LINES_SCHEMA, LINE_KEY, ROUTE_COLUMNS
 from farelens.session import temporary_tables
-from farelens.streaming.alerts import FLIGHT, fare_drops
+from farelens.streaming.alerts import FLIGHT, FareDropWriter
 from farelens.streaming.coverage import SEARCH_FIELDS, CoverageWriter
 from farelens.streaming.publishing import Publisher
 
@@ -74,16 +74,11 @@ def start_fare_drop_alerts(
 ) -> StreamingQuery:
     """Appends an alert to a Parquet table whenever a flight lands cheaper than in all earlier landings.
 
-    ``read_fare_drops`` reads the table. Prices live in the state store and the file sink
-    logs each micro-batch, so a restarted job neither loses nor repeats an alert.
+    ``read_fare_drops`` reads the table. Each micro-batch reads and writes the prices of all
+    flights once, so a restarted job neither loses nor repeats an alert.
     """
     offers = ingest_offer_lines(lines, ["landed_at"], [*FLIGHT, "totalFare"])
-    writer = (
-        fare_drops(offers).writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint_uri)
-        .option("path", table_uri)
-    )
+    writer = offers.writeStream.option("checkpointLocation", checkpoint_uri).foreachBatch(FareDropWriter(table_uri).add)
     return _start(writer, available_now, processing_time)
 
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from farelens.schema import LANDED_LINES_SCHEMA, LINE_KEY
 from farelens.session import settled, temporary_tables
 from farelens.sources.tables import read_offer_lines
 from farelens.streaming import jobs
-from farelens.streaming.alerts import read_fare_drops
+from farelens.streaming.alerts import FareDropWriter, fare_drops, read_fare_drops
 from farelens.streaming.coverage import CoverageWriter, read_late_lines, read_sessions
 from farelens.streaming.publishing import KEPT_VERSIONS, Publisher, read_published
 
@@ -96,6 +97,45 @@ def test_fare_drops_do_not_depend_on_batches_and_restarts(spark, tmp_dir):
     assert got == [(VALID_FIELDS[0], 2, 180.0, 200.0), (VALID_FIELDS[0], 5, 150.0, 180.0)]
 
 
+def test_fare_drops_of_many_flights_in_any_order(spark, tmp_dir):
+    draw = random.Random(3)
+    table, seen, want = os.path.join(tmp_dir, "alerts"), {}, []
+    for batch in range(4):
+        # Invented offers of twelve flights: most land in order, some late, some in two batches, some twice.
+        rows = [
+            (f"leg{draw.randrange(12)}", dt.date(2022, 6, 1), float(draw.randint(100, 130)), 3 * batch + draw.choice([-2, 1, 2, 2, 3, 4]))
+            for _ in range(40)
+        ]
+        rows += rows[:5]
+        lowest = {}
+        for leg, _, fare, day in rows:
+            lowest[leg, day] = min(fare, lowest.get((leg, day), fare))
+        newest = {leg: max(days) for leg, days in seen.items()}
+        for (leg, day), fare in sorted(lowest.items()):
+            days = seen.setdefault(leg, {})
+            before = [f for d, f in days.items() if d < day]
+            if day >= newest.get(leg, day) and fare < days.get(day, fare + 1) and before and fare < min(before):
+                want.append((leg, day + 3, fare, min(before)))
+            days[day] = min(fare, days.get(day, fare))
+        offers = spark.createDataFrame(
+            [(leg, flight, fare, dt.datetime(2022, 5, day + 3)) for leg, flight, fare, day in rows]
+            + [("leg0", dt.date(2022, 6, 1), 1.0, None)],
+            "legId string, flightDate date, totalFare double, landed_at timestamp",
+        )
+        FareDropWriter(table).add(offers, batch)
+        FareDropWriter(table).add(offers, batch)
+    got = [(r.legId, r.landed_at.day, r.new_fare, r.previous_fare) for r in spark.read.parquet(table).collect()]
+    assert len(want) > 10
+    assert sorted(got) == sorted(want)
+
+
+def test_fare_drops_take_one_shuffle_and_no_python(spark):
+    offers = spark.createDataFrame([], "legId string, flightDate date, totalFare double, landed_at timestamp")
+    plan = fare_drops(offers, fare_drops(offers))._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "Pandas" not in plan
+    assert fare_drops(offers)._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 def _land_searches(spark, landing, number, landed, searches):
     """One landed file of invented searches (day of May, fare) of the same flight."""
     fields = [VALID_FIELDS[:1] + [f"2022-05-{day:02}"] + VALID_FIELDS[2:12] + [str(fare)] + VALID_FIELDS[13:] for day, fare in searches]
