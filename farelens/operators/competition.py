fare_in_force: bring a market's fares together once

Symptom: fare_in_force shuffled about twice what it read, because every carrier's days were listed from a second scan and the growing table was dealt out again for each step.
Evidence: over 0.07 GB of offers it wrote 138 MB in 5 exchanges and read the table twice; the last two exchanges moved 1.5 million rows each, for a result of 0.6 million.
Fix: After the lowest fare per carrier and day is found, rows are shuffled by market once. Each fare is then listed on the days it stays in force, and all comparisons happen where the market lies.
Effect: at 1 GB of input CPU 473 -> 316 s, shuffle 1.40 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.06 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 503 -> 285 MB; at 6 GB of input CPU 1069 -> 711 s, shuffle 3.50 -> 1.00 GB, spill 0.22 -> 0.00 GB, read 0.72 -> 0.36 GB, longest task 27 -> 33 s, peak JVM execution memory of a task 885 -> 537 MB; with hot keys, at 1 GB of input CPU 482 -> 294 s, shuffle 1.40 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.06 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 503 -> 285 MB.

@@ -15,34 +15,39 @@ _ROUTE = ["startingAirport", "destinationAirport"]
 def fares_in_force(offers: DataFrame) -> DataFrame:
     """Each carrier's lowest fare per market and search day, beside its rivals' lowest fare in force.
 
-    Offers are first reduced to one fare per carrier and day. Every carrier's last fare is
-    then carried to all search days of its market, where the two lowest answer for all
-    carriers; so the table grows by the number of carriers of a market, never by pairs of
-    offers.
+    Offers are first reduced to one fare per carrier and day. Such a fare stays in force on
+    all search days of its market until the carrier's next one. On each day, the two lowest
+    answer for all carriers; so the table grows by the number of carriers of a market, never
+    by pairs of offers.
     """
     carrier = F.get(split_list("segmentsAirlineCode"), F.lit(0))
     daily = (
         offers.select(*_MARKET, carrier.alias("airline_code"), "searchDate", "totalFare")
         .where("airline_code != ''")
         .groupBy(*_MARKET, "airline_code", "searchDate")
-        .agg(F.min("totalFare").alias("lowest_fare"))
+        .agg(F.min("totalFare").alias("fare"))
     )
-    # Every carrier of a market on each of the market's search days.
-    days = daily.groupBy(*_MARKET).agg(F.collect_set("airline_code").alias("codes"), F.collect_set("searchDate").alias("dates"))
-    grid = days.select(*_MARKET, F.explode("codes").alias("airline_code"), "dates").select(
-        *_MARKET, "airline_code", F.explode("dates").alias("searchDate"), F.lit(None).cast("double").alias("lowest_fare")
+    # As structs, days without a date count as well and come first.
+    day = F.struct("searchDate")
+    in_turn = Window.partitionBy(*_MARKET, "airline_code").orderBy("searchDate")
+    days = F.collect_set(day).over(Window.partitionBy(*_MARKET))
+    lasts = F.filter("days", lambda d: (d >= day) & (F.col("next_day").isNull() | (d < F.col("next_day"))))
+    # Once a market's fares are together, no later step has to shuffle them again.
+    in_force = (
+        daily.repartition(*_MARKET)
+        .withColumn("next_day", F.lead(day).over(in_turn))
+        .withColumn("days", days)
+        .select(*_MARKET, F.struct("fare", "airline_code", "searchDate").alias("force"), F.explode(lasts).alias("day"))
+    )
+    all_day = Window.partitionBy(*_MARKET, "day").orderBy("force").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing
     )
-    every = daily.union(grid).groupBy(*_MARKET, "airline_code", "searchDate").agg(F.max("lowest_fare").alias("lowest_fare"))
-    own = F.when(F.col("lowest_fare").isNotNull(), F.struct(F.col("lowest_fare").alias("fare"), "airline_code", "searchDate"))
-    so_far = Window.partitionBy(*_MARKET, "airline_code").orderBy("searchDate")
-    carried = every.withColumn("force", F.last(own, ignorenulls=True).over(so_far))
-    same_day = Window.partitionBy(*_MARKET, "searchDate").orderBy(F.col("force").asc_nulls_last())
-    all_day = same_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     best, second = (F.nth_value("force", place).over(all_day) for place in (1, 2))
-    rival = F.when(best["airline_code"] == F.col("airline_code"), second).otherwise(best)
-    return carried.withColumn("rival", rival).where("lowest_fare is not null").select(
-        *_MARKET, "airline_code", "searchDate", "lowest_fare", F.col("rival.fare").alias("rival_fare"),
-        F.col("rival.airline_code").alias("rival_code"), F.col("rival.searchDate").alias("rival_date"),
+    rival = F.when(best["airline_code"] == F.col("force.airline_code"), second).otherwise(best)
+    return in_force.withColumn("rival", rival).where(F.equal_null("force.searchDate", "day.searchDate")).select(
+        *_MARKET, "force.airline_code", "force.searchDate", F.col("force.fare").alias("lowest_fare"),
+        F.col("rival.fare").alias("rival_fare"), F.col("rival.airline_code").alias("rival_code"),
+        F.col("rival.searchDate").alias("rival_date"),
     )
 
 

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_root
+from farelens.operators.competition import fares_in_force
 from farelens.operators.importance import airport_importance
 from farelens.operators.price_index import weekly_fare_index
 from farelens.operators.repricing import cut_history
@@ -40,6 +41,25 @@ def test_query_matches_reference_sql(spark, folder, query, sql):
     assert assert_same_rows(query(spark, tables), tables, sql) > 0
 
 
+def test_fares_in_force_shuffle_a_market_once_and_keep_unknown_days(spark):
+    # Invented fares of one market: repeated rows, carriers that come later, and a search without a day.
+    offers = [("AA", 1, 90.0), ("AA", 1, 80.0), ("AA", 4, 120.0), ("BB", 2, 100.0), ("BB", 2, 100.0), ("CC", 4, 100.0), ("CC", None, 70.0)]
+    rows = spark.createDataFrame(
+        [(None, "ATL", None, f"{code}||ZZ", day and dt.date(2022, 5, day), fare) for code, day, fare in offers],
+        "startingAirport string, destinationAirport string, flightDate date, segmentsAirlineCode string, searchDate date, totalFare double",
+    )
+    found = fares_in_force(rows)
+    got = {
+        (r.airline_code, r.searchDate and r.searchDate.day): (r.lowest_fare, r.rival_fare, r.rival_code, r.rival_date and r.rival_date.day)
+        for r in found.collect()
+    }
+    assert got == {
+        ("CC", None): (70.0, None, None, None), ("AA", 1): (80.0, 70.0, "CC", None), ("BB", 2): (100.0, 70.0, "CC", None),
+        ("AA", 4): (120.0, 100.0, "BB", 2), ("CC", 4): (100.0, 100.0, "BB", 2),
+    }
+    assert fares_in_force(rows)._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+
+
 def invented_tickets(spark, n, fare):
     """Offers of one search day between eight airports, leaving over two days."""
     draw = [F.pmod(F.xxhash64("id", F.lit(i)), F.lit(size)) for i, size in enumerate((8, 7, 2 * 86400, 50))]
